@@ -117,21 +117,39 @@ def series_entries(body: Column) -> Column:
     return F.map_entries(F.from_json(body, SERIES_SCHEMA)[SERIES_KEY])
 
 
-def last_entry_per_date(entries: Column) -> Column:
-    """Keeps the last entry of each key, ordered by key.
-
-    Entries are tagged with their position and sorted by (key, position); an
-    entry survives when the next one has another key. This is O(n log n) per
-    body, so a full-history response costs no more than its sort.
-    """
+def sort_entries(entries: Column) -> Column:
+    """Entries tagged with their position and sorted by (key, position)."""
     tagged = F.transform(
         entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("pos"), e["value"].alias("value"))
     )
-    ordered = F.array_sort(tagged)
-    return F.filter(
+    return F.array_sort(tagged)
+
+
+def last_of_each_key(ordered: Column) -> Column:
+    """From entries sorted by (key, position), keeps the last entry of each key.
+
+    Each entry is paired with its successor; it survives when the successor has
+    another key. This is O(n) after the O(n log n) sort, so a full-history
+    response costs little more than a compact one per entry. ``ordered``
+    should be a column reference, so the sort runs once per row.
+    """
+    nxt = F.slice(ordered, 2, F.greatest(F.size(ordered) - 1, F.lit(0)))
+    kept = F.zip_with(
         ordered,
-        lambda e, i: F.coalesce(F.try_element_at(ordered, i + 2)["key"] != e["key"], F.lit(True)),
+        nxt,
+        lambda a, b: F.when(b.isNull() | (b["key"] != a["key"]), F.struct(a["key"].alias("key"), a["value"].alias("value"))),
     )
+    return F.filter(kept, lambda e: e.isNotNull())
+
+
+def unique_entries(entries: Column) -> Column:
+    """The entries with a repeated date kept once, as its last entry.
+
+    Most bodies repeat no date, so the sort only runs for those that do.
+    ``entries`` should be a column reference.
+    """
+    repeated = F.size(F.array_distinct(entries["key"])) < F.size(entries)
+    return F.when(repeated, last_of_each_key(sort_entries(entries))).otherwise(entries)
 
 
 def typed_entries(entries: Column) -> Column:

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed around a typed symbol: the characters Python's
-# str.strip() treats as space (ASCII controls 9-13 and 28-31, space, NEL,
-# no-break space and the Unicode space separators).
-WHITE_SPACE = (
-    "\\t\\n\\x0B\\f\\r\\x1C\\x1D\\x1E\\x1F \\x{85}\\x{A0}\\x{1680}"
-    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
+# White space removed around a typed symbol: the code points Python's
+# str.strip() treats as space (tab to carriage return, the four information
+# separators, space, next line, no-break space, ogham space, the en quad to
+# hair space range, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space).
+WHITE_SPACE_CODE_POINTS = (
+    9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760,
+    8192, 8193, 8194, 8195, 8196, 8197, 8198, 8199, 8200, 8201, 8202,
+    8232, 8233, 8239, 8287, 12288,
 )
+WHITE_SPACE = "".join(f"\\x{{{c:X}}}" for c in WHITE_SPACE_CODE_POINTS)
 _SURROUNDING_SPACE = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 
 
@@ -35,3 +39,9 @@ def clean_symbol(col: Column | str) -> Column:
 def symbol_argument(symbol: str) -> str:
     """A symbol passed to a query: upper-cased, not trimmed, matched exactly."""
     return symbol.upper()
+
+
+def duckdb_clean_symbol(column: str) -> str:
+    """The same cleaning as :func:`clean_symbol`, as a DuckDB SQL expression."""
+    chars = " || ".join(f"chr({c})" for c in WHITE_SPACE_CODE_POINTS)
+    return f"upper(trim({column}, {chars}))"

@@ -37,6 +37,7 @@ __all__ = [
     "moving_averages",
     "volatility_21",
     "COMPUTE_METRICS_SQL",
+    "metrics_sql",
 ]
 
 #: Trailing moving-average lengths, in bars.
@@ -164,17 +165,18 @@ def volatility_21(
     )
 
 
-#: The same metrics in DuckDB SQL over a ``daily_prices`` view, used as an
-#: independent check. Averages use integer arithmetic, which rounds half up
-#: exactly for non-negative prices; a symbol with an unstorable value is dropped.
-COMPUTE_METRICS_SQL = """
+#: The metrics in DuckDB SQL over a relation of bars named by ``{source}``,
+#: an independent statement of the same rules. Averages use integer
+#: arithmetic, rounding half away from zero exactly; a symbol with an
+#: unstorable value is dropped.
+METRICS_SQL_TEMPLATE = """
 WITH r AS (
   SELECT symbol, date, close, CAST(close * 10000 AS HUGEINT) AS u,
          CASE WHEN LAG(close::DOUBLE) OVER w <> 0
               THEN close::DOUBLE / LAG(close::DOUBLE) OVER w - 1 END AS ret,
          CASE WHEN ROW_NUMBER() OVER w > 1 AND FIRST_VALUE(close::DOUBLE) OVER w <> 0
               THEN close::DOUBLE / FIRST_VALUE(close::DOUBLE) OVER w - 1 END AS cum
-  FROM daily_prices
+  FROM {source}
   WINDOW w AS (PARTITION BY symbol ORDER BY date)
 ), s AS (
   SELECT symbol, date, close, ret, cum,
@@ -208,3 +210,16 @@ WHERE symbol NOT IN (
      OR (cum IS NOT NULL AND cumulative_return IS NULL)
 )
 """
+
+
+def metrics_sql(source: str) -> str:
+    """The metrics SQL over the bars relation ``source``."""
+    return METRICS_SQL_TEMPLATE.replace("{source}", source)
+
+
+#: Metrics of every stored bar.
+COMPUTE_METRICS_SQL = metrics_sql("daily_prices")
+DAILY_RETURN_SQL = f"SELECT symbol, date, daily_return FROM ({COMPUTE_METRICS_SQL}) m"
+CUMULATIVE_RETURN_SQL = f"SELECT symbol, date, cumulative_return FROM ({COMPUTE_METRICS_SQL}) m"
+MOVING_AVERAGES_SQL = f"SELECT symbol, date, ma_7, ma_21, ma_50 FROM ({COMPUTE_METRICS_SQL}) m"
+VOLATILITY_21_SQL = f"SELECT symbol, date, volatility_21 FROM ({COMPUTE_METRICS_SQL}) m"

@@ -38,6 +38,22 @@ LANDED_BAR_COLUMNS = [
 ]
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spreads a small landing batch over every core before parsing.
+
+    Parsing costs far more per row than reading, and a batch of a few files
+    (or one file with one row group) would otherwise parse in a single task.
+    Inputs that already span the cluster's parallelism, as large landings do,
+    are left alone, so no shuffle is added at scale.
+    """
+    if payloads.isStreaming:
+        return payloads
+    target = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= target:
+        return payloads
+    return payloads.repartition(target)
+
+
 def payload_verdicts(payloads: DataFrame) -> DataFrame:
     """One verdict per landed row (copies included), without the body.
 
@@ -48,7 +64,7 @@ def payload_verdicts(payloads: DataFrame) -> DataFrame:
     optimizer evaluates every parse once per row.
     """
     body = F.col("body")
-    p = payloads.select(
+    p = spread(payloads).select(
         "fetch_id",
         requested_symbol("symbol").alias("symbol"),
         "fetched_at",
@@ -72,9 +88,16 @@ def payload_verdicts(payloads: DataFrame) -> DataFrame:
         "landed_at",
         "status",
         P.message(body, status).alias("message"),
-        F.when(status == P.OK, P.typed_entries(P.last_entry_per_date(P.series_entries(body)))).alias(
-            "typed"
-        ),
+        F.when(status == P.OK, P.series_entries(body)).alias("raw_entries"),
+    )
+    p = p.select(
+        "fetch_id",
+        "symbol",
+        "fetched_at",
+        "landed_at",
+        "status",
+        "message",
+        P.typed_entries(P.unique_entries(F.col("raw_entries"))).alias("typed"),
     )
     reason = P.rejection_reason(status, F.col("symbol"), F.col("typed"))
     p = p.select(
@@ -114,20 +137,36 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
     return quarantine_verdicts(payload_verdicts(payloads))
 
 
+def rejected_rows(verdicts: DataFrame, *columns: str) -> DataFrame:
+    """Verdict rows that carry a rejection reason.
+
+    The reason is an expensive column. A ``where`` on it would be pushed below
+    the projections and re-run the whole parse inside the filter, so the row
+    goes through an outer generator first and is filtered on the generated
+    column, which the optimizer cannot move below the generator.
+    """
+    keep = F.array(F.struct(*columns, "reason"))
+    return verdicts.select(F.inline_outer(keep)).where(F.col("reason").isNotNull())
+
+
 def quarantine_verdicts(verdicts: DataFrame) -> DataFrame:
     """``fetch_id, symbol, reason`` of rejected responses, one row per ``fetch_id``."""
-    return verdicts.where(F.col("reason").isNotNull()).select("fetch_id", "symbol", "reason").distinct()
+    return rejected_rows(verdicts, "fetch_id", "symbol").distinct()
 
 
 def landed_bars(verdicts: DataFrame) -> DataFrame:
-    """Bars of accepted responses, one row per landed row and date (copies included)."""
-    return verdicts.where(F.col("entries").isNotNull()).select(
-        "fetch_id",
-        "fetched_at",
-        "landed_at",
-        "symbol",
-        F.inline("entries"),
-    ).select(*LANDED_BAR_COLUMNS)
+    """Bars of accepted responses, one row per landed row and date (copies included).
+
+    The entries are expanded with an *outer* generator and rows without a date
+    are dropped afterwards. A plain ``inline`` makes the optimizer infer an
+    ``entries IS NOT NULL`` filter and push it below the projections, which
+    would evaluate the whole parse again inside that filter.
+    """
+    return (
+        verdicts.select("fetch_id", "fetched_at", "landed_at", "symbol", F.inline_outer("entries"))
+        .where(F.col("date").isNotNull())
+        .select(*LANDED_BAR_COLUMNS)
+    )
 
 
 def parse_daily_bars(payloads: DataFrame) -> DataFrame:
