@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.schemas import BAR_COLUMNS, BAR_VALUES, KEY
 from barsmith.functions.time import timestamp_literal
+from barsmith.operators.payloads import PAYLOAD_CTES
 
 __all__ = [
     "dedupe_landed_bars",
@@ -110,3 +111,39 @@ def backfilled_symbols(new_bars: DataFrame, stored: DataFrame) -> DataFrame:
     return earlier.groupBy("symbol", "old_first_date").agg(
         F.min("date").alias("new_first_date"), F.count(F.lit(1)).alias("bars_before")
     )
+
+
+#: DuckDB statements over ``price_payloads`` and ``daily_prices`` views.
+#: ``BAR_CTES`` extends the payload expressions with ``first_landed`` (the
+#: deduplicated bars, with the landing time of the chosen response) and
+#: ``new_bars`` (those whose key is not stored).
+BAR_CTES = PAYLOAD_CTES + """, first_landed AS (
+  SELECT symbol, date, open, high, low, close, volume, fetch_id, landed_at FROM landed
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at, fetched_at, fetch_id) = 1
+), new_bars AS (
+  SELECT f.* FROM first_landed f
+  WHERE NOT EXISTS (SELECT 1 FROM daily_prices b WHERE b.symbol = f.symbol AND b.date = f.date)
+)"""
+
+DEDUPE_LANDED_BARS_SQL = (
+    f"WITH {BAR_CTES} SELECT symbol, date, open, high, low, close, volume, fetch_id FROM first_landed"
+)
+INSERT_NEW_BARS_SQL = f"WITH {BAR_CTES} SELECT symbol, date, open, high, low, close, volume FROM new_bars"
+PARTIAL_BARS_SQL = f"""WITH {PAYLOAD_CTES}
+SELECT fetch_id, symbol, date, close, fetched_at FROM landed
+WHERE date = CAST(fetched_at AS DATE) AND hour(fetched_at) < 21"""
+IGNORED_CORRECTIONS_SQL = f"""WITH {PAYLOAD_CTES}, differing AS (
+  SELECT l.*, b.close AS stored_close FROM landed l JOIN daily_prices b USING (symbol, date)
+  WHERE l.open <> b.open OR l.high <> b.high OR l.low <> b.low OR l.close <> b.close OR l.volume <> b.volume
+)
+SELECT symbol, date, any_value(stored_close) AS stored_close,
+       count(DISTINCT (open, high, low, close, volume)) AS landed_versions,
+       first(close ORDER BY fetched_at DESC, fetch_id DESC) AS latest_close
+FROM differing GROUP BY symbol, date"""
+BACKFILLED_SYMBOLS_SQL = f"""WITH {BAR_CTES}, firsts AS (
+  SELECT symbol, min(date) AS old_first_date FROM daily_prices GROUP BY symbol
+)
+SELECT n.symbol, f.old_first_date, min(n.date) AS new_first_date, count(*) AS bars_before
+FROM new_bars n JOIN firsts f USING (symbol)
+WHERE n.date < f.old_first_date
+GROUP BY n.symbol, f.old_first_date"""

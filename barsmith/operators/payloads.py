@@ -176,3 +176,76 @@ def parse_daily_bars(payloads: DataFrame) -> DataFrame:
     with those of valid responses. ``distinct`` removes repeated landed files.
     """
     return landed_bars(payload_verdicts(payloads)).distinct()
+
+
+#: The same rules stated in DuckDB SQL over a ``price_payloads`` view, as
+#: common table expressions: ``verdicts`` (one row per distinct response, with
+#: status, message and reason) and ``landed`` (the bars of accepted responses).
+#: Entries come from ``json_each``, which keeps a repeated date; the last one wins.
+PAYLOAD_CTES = r"""
+payload_rows AS (
+  SELECT DISTINCT fetch_id, symbol, fetched_at, landed_at, body FROM price_payloads
+), classified AS (
+  SELECT fetch_id, upper(symbol) AS symbol, fetched_at, landed_at, body,
+         CASE WHEN NOT json_valid(body) THEN 'malformed'
+              WHEN json_type(body) <> 'OBJECT' THEN 'malformed'
+              WHEN list_contains(json_keys(body), 'Error Message') THEN 'error'
+              WHEN list_contains(json_keys(body), 'Note') THEN 'rate_limit'
+              WHEN list_contains(json_keys(body), 'Information') THEN 'api_limit'
+              WHEN NOT list_contains(json_keys(body), 'Time Series (Daily)') THEN 'empty'
+              ELSE 'ok' END AS status
+  FROM payload_rows
+), typed_series AS (
+  SELECT *, CASE WHEN status = 'ok' THEN json_type(body, '$."Time Series (Daily)"') END AS series_type,
+         CASE status WHEN 'error' THEN body ->> '$."Error Message"'
+                     WHEN 'rate_limit' THEN body ->> '$."Note"'
+                     WHEN 'api_limit' THEN body ->> '$."Information"' END AS message
+  FROM classified
+), raw_entries AS (
+  SELECT o.fetch_id, j.key, j.value, j.type AS value_type, j.id AS pos
+  FROM (SELECT fetch_id, body FROM typed_series WHERE series_type = 'OBJECT') o,
+       json_each(o.body, '$."Time Series (Daily)"') j
+), entries AS (
+  SELECT fetch_id, key, value_type,
+         value ->> '$."1. open"' AS o, value ->> '$."2. high"' AS h, value ->> '$."3. low"' AS l,
+         value ->> '$."4. close"' AS c, value ->> '$."5. volume"' AS v
+  FROM raw_entries
+  QUALIFY row_number() OVER (PARTITION BY fetch_id, key ORDER BY pos DESC) = 1
+), checked AS (
+  SELECT *, coalesce(
+           value_type = 'OBJECT'
+           AND regexp_full_match(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(key AS DATE) IS NOT NULL
+           AND regexp_full_match(o, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND try_cast(o AS DECIMAL(12, 4)) IS NOT NULL
+           AND regexp_full_match(h, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND try_cast(h AS DECIMAL(12, 4)) IS NOT NULL
+           AND regexp_full_match(l, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND try_cast(l AS DECIMAL(12, 4)) IS NOT NULL
+           AND regexp_full_match(c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND try_cast(c AS DECIMAL(12, 4)) IS NOT NULL
+           AND regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL, false) AS valid
+  FROM entries
+), entry_counts AS (
+  SELECT fetch_id, count(*) AS n, bool_and(valid) AS all_valid FROM checked GROUP BY fetch_id
+), verdicts AS (
+  SELECT t.fetch_id, t.symbol, t.fetched_at, t.landed_at, t.status, t.message,
+         CASE WHEN t.status IN ('malformed', 'error', 'rate_limit', 'api_limit') THEN t.status
+              WHEN t.status <> 'ok' THEN NULL
+              WHEN t.series_type = 'OBJECT' AND coalesce(n.n, 0) = 0 THEN NULL
+              WHEN length(t.symbol) > 10 THEN 'symbol_too_long'
+              WHEN t.series_type IS DISTINCT FROM 'OBJECT' OR NOT n.all_valid THEN 'bad_entry'
+         END AS reason
+  FROM typed_series t LEFT JOIN entry_counts n USING (fetch_id)
+), landed AS (
+  SELECT v.fetch_id, v.fetched_at, v.landed_at, v.symbol, CAST(c.key AS DATE) AS date,
+         CAST(c.o AS DECIMAL(12, 4)) AS open, CAST(c.h AS DECIMAL(12, 4)) AS high,
+         CAST(c.l AS DECIMAL(12, 4)) AS low, CAST(c.c AS DECIMAL(12, 4)) AS close,
+         CAST(c.v AS BIGINT) AS volume
+  FROM verdicts v JOIN checked c USING (fetch_id)
+  WHERE v.status = 'ok' AND v.reason IS NULL
+)"""
+
+SCAN_PAYLOADS_SQL = (
+    "SELECT DISTINCT fetch_id, symbol, outputsize, fetched_at, landed_at, body FROM price_payloads"
+)
+CLASSIFY_PAYLOADS_SQL = f"WITH {PAYLOAD_CTES} SELECT fetch_id, symbol, status, message FROM verdicts"
+PAYLOAD_QUARANTINE_SQL = (
+    f"WITH {PAYLOAD_CTES} SELECT fetch_id, symbol, reason FROM verdicts WHERE reason IS NOT NULL"
+)
+PARSE_DAILY_BARS_SQL = f"WITH {PAYLOAD_CTES} SELECT * FROM landed"

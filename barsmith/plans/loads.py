@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import utc_now
-from barsmith.operators.bars import dedupe_landed_bars, insert_new_bars
-from barsmith.operators.metrics import compute_metrics
-from barsmith.operators.payloads import landed_bars, payload_verdicts, rejected_rows
-from barsmith.operators.universe import named_symbols
+from barsmith.operators.bars import BAR_CTES, dedupe_landed_bars, insert_new_bars
+from barsmith.operators.metrics import compute_metrics, metrics_sql
+from barsmith.operators.payloads import PAYLOAD_CTES, landed_bars, payload_verdicts, rejected_rows
+from barsmith.operators.universe import NAMED_SYMBOLS_SQL, named_symbols
 from barsmith.plans.store import Store
 
 __all__ = [
@@ -310,3 +310,86 @@ def replay_landing_days(
         )
         store.append_side("replay_days", summary)
     return store.read_side("replay_days").where(F.col("run_ts") == tag).drop("run_ts")
+
+
+# DuckDB statements of the loads' results, over views named after the tables.
+# They state each load declaratively, as what the tables hold afterwards.
+_UNIVERSE = f"({NAMED_SYMBOLS_SQL})"
+_MERGE = """
+SELECT symbol, date, close, ma_7, ma_21, ma_50, volatility_21, daily_return, cumulative_return
+FROM price_metrics o
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = o.symbol AND f.date = o.date)
+UNION ALL
+SELECT symbol, date, close, ma_7, ma_21, ma_50, volatility_21, daily_return, cumulative_return FROM fresh
+"""
+
+LOAD_REPORT_SQL = f"""WITH {BAR_CTES}, requested AS (
+  SELECT symbol, count(*) AS payloads FROM verdicts GROUP BY symbol
+), parsed AS (
+  SELECT symbol, count(DISTINCT fetch_id) AS accepted, count(*) AS bars_fetched FROM landed GROUP BY symbol
+), inserted AS (
+  SELECT symbol, count(*) AS bars_inserted FROM new_bars GROUP BY symbol
+), history AS (
+  SELECT symbol, date, close FROM daily_prices WHERE symbol IN (SELECT symbol FROM requested)
+  UNION ALL SELECT symbol, date, close FROM new_bars
+), fresh AS ({metrics_sql("history")}), metric_rows AS (
+  SELECT symbol, count(*) AS metric_rows FROM fresh GROUP BY symbol
+)
+SELECT r.symbol, r.payloads, coalesce(p.accepted, 0) AS accepted, coalesce(p.bars_fetched, 0) AS bars_fetched,
+       coalesce(i.bars_inserted, 0) AS bars_inserted, coalesce(m.metric_rows, 0) AS metric_rows
+FROM requested r LEFT JOIN parsed p USING (symbol) LEFT JOIN inserted i USING (symbol)
+LEFT JOIN metric_rows m USING (symbol)"""
+
+LANDED_KEYS_SQL = f"""WITH {PAYLOAD_CTES}, k AS (SELECT DISTINCT symbol, date FROM landed)
+SELECT count(*) AS distinct_keys,
+       count(*) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM daily_prices b WHERE b.symbol = k.symbol AND b.date = k.date)) AS new_keys
+FROM k"""
+
+STAMP_AUDIT_SQL = f"""WITH {BAR_CTES}
+SELECT symbol, date, ingested_at FROM daily_prices
+UNION ALL SELECT symbol, date, TIMESTAMP '2027-01-04 18:00:00' FROM new_bars"""
+
+INGEST_BARS_SQL = f"""WITH {BAR_CTES}
+SELECT symbol, date, open, high, low, close, volume FROM daily_prices
+UNION ALL
+SELECT symbol, date, open, high, low, close, volume FROM new_bars WHERE symbol IN {_UNIVERSE}"""
+
+DAILY_REFRESH_SQL = f"""WITH {BAR_CTES}, run AS (
+  SELECT DISTINCT symbol FROM landed WHERE symbol IN {_UNIVERSE}
+), history AS (
+  SELECT symbol, date, close FROM daily_prices WHERE symbol IN (SELECT symbol FROM run)
+  UNION ALL SELECT symbol, date, close FROM new_bars WHERE symbol IN (SELECT symbol FROM run)
+), fresh AS ({metrics_sql("history")})
+{_MERGE}"""
+
+REFRESH_METRICS_SQL = f"""WITH history AS (
+  SELECT symbol, date, close FROM daily_prices WHERE symbol IN {_UNIVERSE}
+), fresh AS ({metrics_sql("history")})
+{_MERGE}"""
+
+SEED_FROM_BATCH_SQL = f"""WITH {BAR_CTES}, batch AS (
+  SELECT symbol, date, close FROM first_landed WHERE symbol IN {_UNIVERSE}
+), fresh AS ({metrics_sql("batch")})
+{_MERGE}"""
+
+BOOTSTRAP_STORE_SQL = f"""WITH {BAR_CTES}, batch AS (
+  SELECT symbol, date, close FROM first_landed WHERE symbol IN {_UNIVERSE}
+), fresh AS ({metrics_sql("batch")}),
+stored AS (SELECT symbol, count(*) AS bars_stored FROM batch GROUP BY symbol),
+computed AS (SELECT symbol, count(*) AS metric_rows FROM fresh GROUP BY symbol)
+SELECT u.symbol, coalesce(s.bars_stored, 0) AS bars_stored, coalesce(c.metric_rows, 0) AS metric_rows
+FROM {_UNIVERSE} u LEFT JOIN stored s USING (symbol) LEFT JOIN computed c USING (symbol)"""
+
+REPLAY_LANDING_DAYS_SQL = f"""WITH {BAR_CTES}, days AS (
+  SELECT CAST(landed_at AS DATE) AS day, count(DISTINCT fetch_id) AS payloads FROM payload_rows GROUP BY 1
+), inserted AS (
+  SELECT CAST(landed_at AS DATE) AS day, count(*) AS bars_inserted
+  FROM new_bars WHERE symbol IN {_UNIVERSE} GROUP BY 1
+), refreshed AS (
+  SELECT CAST(landed_at AS DATE) AS day, count(DISTINCT symbol) AS symbols_refreshed
+  FROM landed WHERE symbol IN {_UNIVERSE} GROUP BY 1
+)
+SELECT d.day, d.payloads, coalesce(i.bars_inserted, 0) AS bars_inserted,
+       coalesce(r.symbols_refreshed, 0) AS symbols_refreshed
+FROM days d LEFT JOIN inserted i USING (day) LEFT JOIN refreshed r USING (day)"""

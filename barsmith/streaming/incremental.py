@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import utc_now
-from barsmith.operators.payloads import payload_verdicts
+from barsmith.operators.payloads import PAYLOAD_CTES, payload_verdicts
 from barsmith.plans import loads as L
 from barsmith.plans.store import Store
 from barsmith.sources.landing import stream_landing
@@ -142,3 +142,9 @@ def stream_status_counts(
     if once:
         query.awaitTermination()
     return query
+
+
+#: DuckDB statement of the final status counts over a ``price_payloads`` view.
+STATUS_COUNTS_SQL = (
+    f"WITH {PAYLOAD_CTES} SELECT symbol, status, count(*) AS payloads FROM verdicts GROUP BY symbol, status"
+)
