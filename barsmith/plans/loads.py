@@ -126,7 +126,7 @@ def _ingest(
     run_symbols = landed.select("symbol").distinct()
     new = insert_new_bars(dedupe_landed_bars(landed), store.bars())
     appended = store.append_bars(new, run_ts)
-    return appended, run_symbols
+    return appended.rows(), run_symbols
 
 
 def _history(store: Store, symbols: DataFrame) -> DataFrame:
@@ -262,7 +262,7 @@ def seed_from_batch(
     universe = None if watchlist is None else named_symbols(watchlist)
     landed = _in_universe(landed_bars(verdicts), universe)
     batch = dedupe_landed_bars(landed).checkpoint()
-    new = store.append_bars(insert_new_bars(batch, store.bars()), run_ts)
+    new = store.append_bars(insert_new_bars(batch, store.bars()), run_ts).rows()
     upsert = store.upsert_metrics(compute_metrics(batch), run_ts)
     inserted = new.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_inserted"))
     report = batch.select("symbol").distinct().join(inserted, "symbol", "left").join(
@@ -284,32 +284,44 @@ def replay_landing_days(
 ) -> DataFrame:
     """Runs the scheduled load once per landing day, in order.
 
-    Each day's run sees the stores the earlier days left. The landing is parsed
-    once; each day then filters the parsed verdicts to its own responses. The
-    list of days is bounded by the calendar. Returns ``day, payloads,
-    bars_inserted, symbols_refreshed``, also kept in the ``replay_days`` side table.
+    Each day's run sees the stores the earlier days left: its unseen bars are
+    appended, then its run's symbols get their metrics recomputed over their
+    full stored history and upserted. The landing is parsed once and
+    checkpointed; each day reads its own slice of the parsed responses. The
+    number of days is bounded by the calendar. Returns ``day, payloads,
+    bars_inserted, symbols_refreshed``, also kept in the ``replay_days`` side
+    table.
     """
     base = run_ts or utc_now()
     verdicts = payload_verdicts(payloads).withColumn("day", F.to_date("landed_at")).checkpoint()
     universe = None if watchlist is None else named_symbols(watchlist).checkpoint()
-    days = [r["day"] for r in verdicts.select("day").distinct().orderBy("day").collect()]
-    tag = base.isoformat(sep=" ")
-    for i, day in enumerate(days):
-        day_ts = base + dt.timedelta(microseconds=i)
-        todays = verdicts.where(F.col("day") == F.lit(day)).drop("day")
-        new, run_symbols = _ingest(store, todays, universe, day_ts)
-        n_run = run_symbols.count()
+    store.append_quarantine(rejected_rows(verdicts, "fetch_id", "symbol", "landed_at").distinct(), base)
+    landed = _in_universe(landed_bars(verdicts).join(verdicts.select("fetch_id", "day").distinct(), "fetch_id"), universe)
+    per_day = (
+        verdicts.groupBy("day")
+        .agg(F.count_distinct("fetch_id").alias("payloads"))
+        .join(landed.groupBy("day").agg(F.count_distinct("symbol").alias("symbols_refreshed")), "day", "left")
+        .orderBy("day")
+        .collect()
+    )
+    summaries = []
+    for i, row in enumerate(per_day):
+        day, day_ts = row["day"], base + dt.timedelta(microseconds=i)
+        todays = landed.where(F.col("day") == F.lit(day)).drop("day")
+        n_run = row["symbols_refreshed"] or 0
+        inserted = 0
         if n_run:
-            store.upsert_metrics(compute_metrics(_history(store, run_symbols)), day_ts)
-        summary = todays.agg(F.count_distinct("fetch_id").alias("payloads")).select(
-            F.lit(day).alias("day"),
-            "payloads",
-            F.lit(new.count()).cast("bigint").alias("bars_inserted"),
-            F.lit(n_run).cast("bigint").alias("symbols_refreshed"),
-            F.lit(tag).alias("run_ts"),
-        )
-        store.append_side("replay_days", summary)
-    return store.read_side("replay_days").where(F.col("run_ts") == tag).drop("run_ts")
+            new = insert_new_bars(dedupe_landed_bars(todays), store.bars())
+            inserted = store.append_bars(new, day_ts).count
+            run_symbols = todays.select("symbol").distinct()
+            store.upsert_metrics(compute_metrics(_history(store, run_symbols)), day_ts, count=False)
+        summaries.append((day, row["payloads"], inserted, n_run))
+    spark = payloads.sparkSession
+    result = spark.createDataFrame(
+        summaries, "day date, payloads bigint, bars_inserted bigint, symbols_refreshed bigint"
+    ).withColumn("run_ts", F.lit(base.isoformat(sep=" ")))
+    store.append_side("replay_days", result)
+    return store.read_side("replay_days").where(F.col("run_ts") == base.isoformat(sep=" ")).drop("run_ts")
 
 
 # DuckDB statements of the loads' results, over views named after the tables.

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,20 @@ def bucket_of(symbol: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
 
+class Appended:
+    """Bars one append wrote: their count and, lazily, the rows themselves."""
+
+    def __init__(self, store: "Store", count: int, first_id: int, last_id: int | None):
+        self.store, self.count, self.first_id, self.last_id = store, count, first_id, last_id
+
+    def rows(self) -> DataFrame:
+        """The appended rows, read back from the bar layer by their id range."""
+        bars = self.store.bars()
+        if self.last_id is None:
+            return bars.limit(0)
+        return bars.where(F.col("id").between(self.first_id, self.last_id))
+
+
 @dataclass(frozen=True)
 class UpsertResult:
     """What an upsert wrote: row counts and the upserted rows per symbol."""
@@ -60,6 +74,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        # Next free ids, learned from one scan and then advanced by this writer.
+        self._next_ids: dict[str, int] = {}
 
     # -- locations ---------------------------------------------------------
     @property
@@ -137,40 +153,55 @@ class Store:
         out = df.withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets))
         return out.repartition(BUCKET).sortWithinPartitions(*KEY)
 
-    def next_id(self, path_reader: DataFrame) -> int:
-        top = path_reader.agg(F.max("id")).first()[0]
-        return 0 if top is None else int(top) + 1
+    def _first_free_id(self, layer: str, reader: DataFrame) -> int:
+        """The next unused id of ``layer``: one scan, then this writer's own counter."""
+        if layer not in self._next_ids:
+            top = reader.agg(F.max("id")).first()[0]
+            self._next_ids[layer] = 0 if top is None else int(top) + 1
+        return self._next_ids[layer]
 
-    def append_bars(self, new_bars: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    def append_bars(self, new_bars: DataFrame, run_ts: dt.datetime | None = None) -> "Appended":
         """Appends bars of unseen keys with fresh ids and ``ingested_at = run_ts``.
 
-        The rows are checkpointed first: their ids are then fixed, the append
-        cannot change what a later count sees, and a lost executor cannot make
-        a retried task recompute them against the grown layer. Returns the
-        appended rows.
+        One job: rows are clustered by bucket and each writing task numbers its
+        own rows, so a retried task rewrites its whole file with the same ids
+        and no id is used twice. Row count and id range are observed during
+        the write itself.
         """
         run_ts = run_ts or utc_now()
-        start = self.next_id(self.bars().select("id"))
-        rows = new_bars.select(
+        start = self._first_free_id("bars", self.bars().select("id"))
+        clustered = new_bars.select(*BAR_COLUMNS).withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets))
+        clustered = clustered.repartition(BUCKET).sortWithinPartitions(*KEY)
+        rows = clustered.select(
             (F.monotonically_increasing_id() + F.lit(start)).alias("id"),
             *BAR_COLUMNS,
             timestamp_literal(run_ts).alias("ingested_at"),
-        ).select(*BARS.fieldNames())
-        rows = rows.checkpoint()
-        self._partitioned(rows).write.mode("append").partitionBy(BUCKET).parquet(self.bars_path)
-        return rows
-
-    def upsert_metrics(self, new_metrics: DataFrame, run_ts: dt.datetime | None = None) -> UpsertResult:
+            BUCKET,
+        )
+        seen = Observation()
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("n"), F.max("id").alias("last"))
+        rows.write.mode("append").partitionBy(BUCKET).parquet(self.bars_path)
+        n, last = seen.get["n"], seen.get["last"]
+        if last is not None:
+            self._next_ids["bars"] = int(last) + 1
+        return Appended(self, int(n), start, None if last is None else int(last))
+
+    def upsert_metrics(
+        self, new_metrics: DataFrame, run_ts: dt.datetime | None = None, count: bool = True
+    ) -> UpsertResult:
         """Last write wins on (symbol, date); only touched buckets are rewritten.
 
         Every upserted row gets ``calculated_at = run_ts``, even when no value
-        changed; all other rows keep theirs.
+        changed; all other rows keep theirs. Two jobs: the merged buckets are
+        checkpointed (which cuts the lineage to the files about to be replaced,
+        and fixes the new rows' local numbering), then written over their buckets.
         """
         run_ts = run_ts or utc_now()
         checkpoint_root(self.spark)
         new = new_metrics.select(*METRIC_COLUMNS).withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets))
         touched = new.select(BUCKET).distinct()
         old = self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path)
+        start = self._first_free_id("metrics", old.select("id"))
         old_touched = old.join(touched, on=BUCKET, how="left_semi")
         kept = old_touched.join(new.select(*KEY), on=KEY, how="left_anti").withColumn(
             "upserted", F.lit(False)
@@ -182,29 +213,41 @@ class Store:
             BUCKET,
             F.lit(True).alias("upserted"),
         )
-        merged = kept.unionByName(fresh)
-        start = self.next_id(old.select("id"))
-        merged = merged.withColumn(
-            "id", F.coalesce(F.col("id"), F.monotonically_increasing_id() + F.lit(start))
-        ).checkpoint()
+        seen = Observation()
+        merged = (
+            kept.unionByName(fresh)
+            .withColumn("local_id", F.monotonically_increasing_id())
+            .observe(seen, F.count_if(F.col("upserted")).alias("n"), F.max("local_id").alias("last"))
+            .checkpoint()
+        )
+        n, last = seen.get["n"], seen.get["last"]
+        if last is not None:
+            self._next_ids["metrics"] = start + int(last) + 1
+        merged = merged.withColumn("id", F.coalesce(F.col("id"), F.col("local_id") + F.lit(start))).drop(
+            "local_id"
+        )
         merged.drop("upserted").repartition(BUCKET).sortWithinPartitions(*KEY).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.metrics_path)
-        per_symbol = (
-            merged.where("upserted").groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows"))
-        )
-        return UpsertResult(merged.where("upserted").count(), per_symbol)
+        per_symbol = merged.where("upserted").groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows"))
+        return UpsertResult(int(n or 0), per_symbol)
 
     def replace_metrics(self, metrics: DataFrame, run_ts: dt.datetime | None = None) -> int:
         """Replaces the whole metrics layer; every row gets ``calculated_at = run_ts``."""
         run_ts = run_ts or utc_now()
-        rows = metrics.select(
+        clustered = self._partitioned(metrics.select(*METRIC_COLUMNS))
+        rows = clustered.select(
             F.monotonically_increasing_id().alias("id"),
             *METRIC_COLUMNS,
             timestamp_literal(run_ts).alias("calculated_at"),
-        ).checkpoint()
-        self._partitioned(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(self.metrics_path)
-        return rows.count()
+            BUCKET,
+        )
+        seen = Observation()
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("n"), F.max("id").alias("last"))
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(self.metrics_path)
+        last = seen.get["last"]
+        self._next_ids["metrics"] = 0 if last is None else int(last) + 1
+        return int(seen.get["n"])
 
     def append_quarantine(self, rejected: DataFrame, run_ts: dt.datetime | None = None) -> None:
         """Sets rejected responses aside with their reason."""
