@@ -97,3 +97,20 @@ def test_rebuild_equals_compute(spark, sf0001):
     expected = sorted(compute_metrics(tables.read_bars(spark, sf0001)).collect())
     assert sorted(store.metrics().select(*METRIC_COLUMNS).collect()) == expected
     assert n == len(expected)
+
+
+def test_replay_by_landing_day_equals_one_load(spark, sf0001):
+    from compare import diff_rows, duck_rows
+
+    payloads, wl = tables.read_payloads(spark, sf0001), tables.read_watchlist(spark, sf0001)
+    replayed = store_from(spark, sf0001, buckets=1)
+    per_day = loads.replay_landing_days(replayed, payloads, wl, RUN1).collect()
+    assert not diff_rows(per_day, duck_rows(loads.REPLAY_LANDING_DAYS_SQL, sf0001))
+    once = store_from(spark, sf0001, buckets=1)
+    loads.daily_refresh(once, payloads, wl, RUN1)
+    assert sorted(replayed.metrics().select(*METRIC_COLUMNS).collect()) == sorted(
+        once.metrics().select(*METRIC_COLUMNS).collect()
+    )
+    assert sorted(replayed.bars().select("symbol", "date", "close").collect()) == sorted(
+        once.bars().select("symbol", "date", "close").collect()
+    )
