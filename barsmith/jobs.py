@@ -24,7 +24,7 @@ from barsmith.operators import reports as R
 from barsmith.operators import universe as U
 from barsmith.plans import loads as L
 from barsmith.plans.scratch import new_folder
-from barsmith.plans.store import Store
+from barsmith.plans.store import Store, suggested_buckets
 from barsmith.schemas import BAR_COLUMNS, METRIC_COLUMNS
 from barsmith.sources import tables as T
 from barsmith.streaming import incremental as S
@@ -68,8 +68,9 @@ SELECT * FROM ({X.COMPUTE_METRICS_SQL}) m WHERE date BETWEEN DATE '2026-06-01' A
 
 def _store_copy(spark: SparkSession, folder: str, name: str, with_metrics: bool = True) -> Store:
     """A new store under the checkpoint folder, holding copies of the stored layers."""
-    store = Store(spark, new_folder(spark, name))
-    return store.load(T.read_bars(spark, folder), T.read_metrics(spark, folder) if with_metrics else None)
+    bars = T.read_bars(spark, folder)
+    store = Store(spark, new_folder(spark, name), buckets=suggested_buckets(bars.count()))
+    return store.load(bars, T.read_metrics(spark, folder) if with_metrics else None)
 
 
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,7 +319,7 @@ def rebuild_all_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def bootstrap_store(spark: SparkSession, folder: str) -> DataFrame:
     """Creates empty stores and loads every listed symbol; returns per-symbol counts."""
-    store = Store(spark, new_folder(spark, "bootstrap"))
+    store = Store(spark, new_folder(spark, "bootstrap"), buckets=suggested_buckets(T.read_payloads(spark, folder).count() * 100))
     return L.bootstrap_store(store, T.read_payloads(spark, folder), T.read_watchlist(spark, folder))
 
 

@@ -35,3 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder this process created under the checkpoint folder.
+
+    Only paths below the checkpoint folder are accepted, so nothing that came
+    from a caller's argument or the data can be removed.
+    """
+    root = checkpoint_root(spark).rstrip("/")
+    if not path.startswith(root + "/"):
+        raise ValueError(f"refusing to remove {path!r}: not under the checkpoint folder")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

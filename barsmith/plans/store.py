@@ -22,16 +22,26 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.functions.time import timestamp_literal, utc_now
-from barsmith.plans.scratch import checkpoint_root
+from barsmith.plans.scratch import checkpoint_root, new_folder, remove_own_folder
 from barsmith.schemas import BAR_COLUMNS, BARS, KEY, METRIC_COLUMNS, METRICS, QUARANTINE
 
 #: Partition folders per layer unless the store is created with another count.
 DEFAULT_BUCKETS = 32
+#: Rows per bucket aimed at when sizing a store from existing data (about
+#: 100 MB of Parquet), so one bucket is one reasonably sized write task.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
+
+
+def suggested_buckets(rows: int) -> int:
+    """A bucket count for a layer of ``rows`` rows: one per ~2M rows, at least 1."""
+    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 BUCKET = "bucket"
 
@@ -94,31 +104,44 @@ class Store:
         return f"{self.root}/{name}"
 
     # -- creation ----------------------------------------------------------
-    def create(self) -> "Store":
-        """Creates both layers and the quarantine table if absent; safe to repeat."""
-        for path, schema in (
-            (self.bars_path, BARS),
-            (self.metrics_path, METRICS),
-            (self.quarantine_path, QUARANTINE),
-        ):
-            empty = self.spark.createDataFrame([], with_bucket(schema) if path != self.quarantine_path else schema)
-            writer = empty.write.mode("ignore")
-            if path != self.quarantine_path:
+    def create(self, layers: tuple[str, ...] = ("bars", "metrics", "quarantine")) -> "Store":
+        """Creates the layers (and the quarantine table) if absent; safe to repeat."""
+        specs = {
+            "bars": (self.bars_path, with_bucket(BARS), True),
+            "metrics": (self.metrics_path, with_bucket(METRICS), True),
+            "quarantine": (self.quarantine_path, QUARANTINE, False),
+        }
+        for layer in layers:
+            path, schema, bucketed = specs[layer]
+            writer = self.spark.createDataFrame([], schema).write.mode("ignore")
+            if bucketed:
                 writer = writer.partitionBy(BUCKET)
             writer.parquet(path)
         return self
 
     def load(self, bars: DataFrame | None = None, metrics: DataFrame | None = None) -> "Store":
-        """Replaces the layers with existing tables (ids and audit times kept)."""
-        self.create()
-        if bars is not None:
-            self._partitioned(bars.select(*BARS.fieldNames())).write.mode("overwrite").partitionBy(
-                BUCKET
-            ).parquet(self.bars_path)
-        if metrics is not None:
-            self._partitioned(metrics.select(*METRICS.fieldNames())).write.mode(
-                "overwrite"
-            ).partitionBy(BUCKET).parquet(self.metrics_path)
+        """Replaces the layers with existing tables (ids and audit times kept).
+
+        Layers not given are created empty if absent. The largest id of each
+        written layer is observed during its write, so later appends need no scan.
+        """
+        missing = tuple(
+            layer for layer, df in (("bars", bars), ("metrics", metrics)) if df is None
+        ) + ("quarantine",)
+        self.create(missing)
+        for layer, df, schema, path in (
+            ("bars", bars, BARS, self.bars_path),
+            ("metrics", metrics, METRICS, self.metrics_path),
+        ):
+            if df is None:
+                continue
+            seen = Observation()
+            rows = self._partitioned(df.select(*schema.fieldNames())).observe(
+                seen, F.max("id").alias("last")
+            )
+            rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+            last = seen.get["last"]
+            self._next_ids[layer] = 0 if last is None else int(last) + 1
         return self
 
     # -- reads -------------------------------------------------------------
@@ -192,45 +215,67 @@ class Store:
         """Last write wins on (symbol, date); only touched buckets are rewritten.
 
         Every upserted row gets ``calculated_at = run_ts``, even when no value
-        changed; all other rows keep theirs. Two jobs: the merged buckets are
-        checkpointed (which cuts the lineage to the files about to be replaced,
-        and fixes the new rows' local numbering), then written over their buckets.
+        changed; all other rows keep theirs. Steps:
+
+        1. the new rows are computed once and kept (they depend only on the bar
+           layer, which this method does not change, so a lost partition
+           recomputes to the same rows);
+        2. their buckets (at most one value per bucket) are listed, so the old
+           layer is read with static partition pruning;
+        3. old rows of those buckets without a new row, plus the new rows, are
+           written to a staging table under the checkpoint folder, which cuts
+           the lineage to the files about to be replaced;
+        4. the staged buckets overwrite their folders (dynamic partition overwrite).
         """
         run_ts = run_ts or utc_now()
-        checkpoint_root(self.spark)
-        new = new_metrics.select(*METRIC_COLUMNS).withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets))
-        touched = new.select(BUCKET).distinct()
-        old = self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path)
-        start = self._first_free_id("metrics", old.select("id"))
-        old_touched = old.join(touched, on=BUCKET, how="left_semi")
-        kept = old_touched.join(new.select(*KEY), on=KEY, how="left_anti").withColumn(
-            "upserted", F.lit(False)
+        new = (
+            new_metrics.select(*METRIC_COLUMNS)
+            .withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        fresh = new.select(
-            F.lit(None).cast("bigint").alias("id"),
-            *METRIC_COLUMNS,
-            timestamp_literal(run_ts).alias("calculated_at"),
-            BUCKET,
-            F.lit(True).alias("upserted"),
-        )
-        seen = Observation()
-        merged = (
-            kept.unionByName(fresh)
-            .withColumn("local_id", F.monotonically_increasing_id())
-            .observe(seen, F.count_if(F.col("upserted")).alias("n"), F.max("local_id").alias("last"))
-            .checkpoint()
-        )
-        n, last = seen.get["n"], seen.get["last"]
-        if last is not None:
-            self._next_ids["metrics"] = start + int(last) + 1
-        merged = merged.withColumn("id", F.coalesce(F.col("id"), F.col("local_id") + F.lit(start))).drop(
-            "local_id"
-        )
-        merged.drop("upserted").repartition(BUCKET).sortWithinPartitions(*KEY).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.metrics_path)
-        per_symbol = merged.where("upserted").groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows"))
-        return UpsertResult(int(n or 0), per_symbol)
+        try:
+            touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+            if not touched:
+                return UpsertResult(0, new.groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")))
+            old = self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path)
+            start = self._first_free_id("metrics", old.select("id"))
+            kept = old.where(F.col(BUCKET).isin(touched)).join(new.select(*KEY), on=KEY, how="left_anti")
+            fresh = new.select(
+                F.lit(None).cast("bigint").alias("id"),
+                *METRIC_COLUMNS,
+                timestamp_literal(run_ts).alias("calculated_at"),
+                BUCKET,
+            )
+            staged_path = new_folder(self.spark, "metrics-upsert")
+            clustered = kept.unionByName(fresh).repartition(BUCKET).sortWithinPartitions(*KEY)
+            numbered = clustered.select(
+                F.coalesce(F.col("id"), F.monotonically_increasing_id() + F.lit(start)).alias("id"),
+                *[c for c in METRICS.fieldNames() if c != "id"],
+                BUCKET,
+                F.col("id").isNull().alias("upserted"),
+            )
+            seen = Observation()
+            numbered.observe(
+                seen, F.count_if("upserted").alias("n"), F.max(F.when(F.col("upserted"), F.col("id"))).alias("last")
+            ).write.partitionBy(BUCKET).parquet(staged_path)
+            n, last = seen.get["n"], seen.get["last"]
+            if last is not None:
+                self._next_ids["metrics"] = int(last) + 1
+            staged = self.spark.read.schema(
+                T.StructType([*with_bucket(METRICS).fields, T.StructField("upserted", T.BooleanType())])
+            ).parquet(staged_path)
+            staged.drop("upserted").write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(BUCKET).parquet(self.metrics_path)
+            per_symbol = (
+                new.groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")).checkpoint()
+                if count
+                else new.limit(0).groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows"))
+            )
+            remove_own_folder(self.spark, staged_path)
+            return UpsertResult(int(n or 0), per_symbol)
+        finally:
+            new.unpersist()
 
     def replace_metrics(self, metrics: DataFrame, run_ts: dt.datetime | None = None) -> int:
         """Replaces the whole metrics layer; every row gets ``calculated_at = run_ts``."""
