@@ -158,6 +158,11 @@ def metrics_lag(spark: SparkSession, folder: str) -> DataFrame:
     return R.metrics_lag(T.read_bars(spark, folder), T.read_metrics(spark, folder))
 
 
+def bar_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bars whose prices break the shape of a daily bar."""
+    return R.bar_anomalies(T.read_bars(spark, folder))
+
+
 def export_metrics_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stored metrics as JSON records, also written as a folder of JSON-lines files."""
     records = R.metric_records(T.read_metrics(spark, folder))

@@ -223,3 +223,39 @@ FROM ({LATEST_METRICS_SQL}) l
 WHERE volatility_21 IS NOT NULL
 QUALIFY rank <= 20
 """
+
+
+def bar_anomalies(bars: DataFrame) -> DataFrame:
+    """Stored bars whose prices break the shape of a daily bar.
+
+    The bar layer accepts any prices the vendor sent, so this report lists each
+    stored bar with at least one problem: ``low_above_high``, ``open_outside``
+    or ``close_outside`` the [low, high] range, or ``non_positive`` (a price of
+    zero or less). ``problems`` holds every problem of the bar, in that order.
+    It is a projection and a filter, evaluated in the scan stage.
+    """
+    o, h, lo, c = (F.col(x) for x in ("open", "high", "low", "close"))
+    checks = [
+        ("low_above_high", lo > h),
+        ("open_outside", (o < lo) | (o > h)),
+        ("close_outside", (c < lo) | (c > h)),
+        ("non_positive", (o <= 0) | (h <= 0) | (lo <= 0) | (c <= 0)),
+    ]
+    problems = F.filter(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()
+    )
+    flagged = bars.select("symbol", "date", "open", "high", "low", "close", problems.alias("problems"))
+    return flagged.where(F.size("problems") > 0)
+
+
+BAR_ANOMALIES_SQL = """
+SELECT symbol, date, open, high, low, close,
+       list_filter([CASE WHEN low > high THEN 'low_above_high' END,
+                    CASE WHEN open < low OR open > high THEN 'open_outside' END,
+                    CASE WHEN close < low OR close > high THEN 'close_outside' END,
+                    CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive' END],
+                   lambda x: x IS NOT NULL) AS problems
+FROM daily_prices
+WHERE low > high OR open < low OR open > high OR close < low OR close > high
+   OR open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
+"""

@@ -22,6 +22,8 @@ def canon(v, places: int | None = None):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(canon(x, places) for x in v)
     if hasattr(v, "item"):
         return canon(v.item(), places)
     return v

@@ -70,3 +70,22 @@ def test_trailing_history_keeps_latest(spark, sf001):
     latest = sorted((r.date for r in bars.where("symbol = 'ZQVX'").collect()), reverse=True)[:3]
     assert sorted(r.date for r in got) == sorted(latest)
     assert pages.trailing_history(bars, "full").count() == bars.count()
+
+
+def test_bar_anomalies_lists_every_problem(spark):
+    from decimal import Decimal as D
+
+    from barsmith.operators.reports import bar_anomalies
+    from barsmith.schemas import BARS
+
+    ts = dt.datetime(2026, 1, 1)
+    rows = [
+        (1, "A", dt.date(2026, 1, 2), D("10"), D("12"), D("9"), D("11"), 5, ts),
+        (2, "B", dt.date(2026, 1, 2), D("13"), D("9"), D("12"), D("0"), 5, ts),
+        (3, "C", dt.date(2026, 1, 2), D("8"), D("12"), D("9"), D("11"), 5, ts),
+    ]
+    got = {r.symbol: r.problems for r in bar_anomalies(spark.createDataFrame(rows, BARS)).collect()}
+    assert got == {
+        "B": ["low_above_high", "open_outside", "close_outside", "non_positive"],
+        "C": ["open_outside"],
+    }
