@@ -324,8 +324,10 @@ def rebuild_all_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def bootstrap_store(spark: SparkSession, folder: str) -> DataFrame:
     """Creates empty stores and loads every listed symbol; returns per-symbol counts."""
-    store = Store(spark, new_folder(spark, "bootstrap"), buckets=suggested_buckets(T.read_payloads(spark, folder).count() * 100))
-    return L.bootstrap_store(store, T.read_payloads(spark, folder), T.read_watchlist(spark, folder))
+    payloads = T.read_payloads(spark, folder)
+    # A compact response carries 100 bars; that bounds the bars a load can store.
+    store = Store(spark, new_folder(spark, "bootstrap"), buckets=suggested_buckets(payloads.count() * G.COMPACT_BARS))
+    return L.bootstrap_store(store, payloads, T.read_watchlist(spark, folder))
 
 
 def seed_from_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.schemas import BAR_COLUMNS, BAR_VALUES, KEY
+from barsmith.schemas import BAR_COLUMNS, BAR_VALUES, KEY, MAX_SYMBOL_LENGTH, PRICE
 from barsmith.functions.time import timestamp_literal
 from barsmith.operators.payloads import PAYLOAD_CTES
 
 __all__ = [
+    "conform_bars",
     "dedupe_landed_bars",
     "insert_new_bars",
     "stamp_audit",
@@ -27,6 +28,43 @@ __all__ = [
 CLOSE_HOUR_UTC = 21
 
 
+def conform_bars(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fits bars from any source to the stored types, as a database write would.
+
+    Prices are rounded half away from zero to 4 places and volumes taken as
+    64-bit integers. A row is refused when a column is null, a rounded price
+    does not fit ``decimal(12,4)``, a volume is not a whole number that fits,
+    or the symbol is longer than 10 characters. Returns ``(accepted,
+    rejected)``; rejected rows keep their input values as text plus a
+    ``reason``: the first of ``null_value``, ``symbol_too_long``,
+    ``price_overflow`` and ``bad_volume`` that applies.
+    """
+    typed = rows.select(
+        F.col("symbol").cast("string").alias("symbol"),
+        F.col("date").cast("date").alias("date"),
+        *[F.col(c).try_cast(PRICE).alias(c) for c in ("open", "high", "low", "close")],
+        F.col("volume").try_cast("decimal(38,10)").alias("volume_exact"),
+        *[F.col(c).cast("string").alias(f"raw_{c}") for c in BAR_COLUMNS],
+    )
+    volume = F.col("volume_exact")
+    whole_volume = volume.isNotNull() & (volume == F.floor(volume)) & volume.try_cast("bigint").isNotNull()
+    nulls = reduce(or_, [F.col(f"raw_{c}").isNull() for c in BAR_COLUMNS])
+    reason = (
+        F.when(nulls, F.lit("null_value"))
+        .when(F.length("symbol") > MAX_SYMBOL_LENGTH, F.lit("symbol_too_long"))
+        .when(reduce(or_, [F.col(c).isNull() for c in ("open", "high", "low", "close")]), F.lit("price_overflow"))
+        .when(~whole_volume, F.lit("bad_volume"))
+    )
+    checked = typed.select("*", reason.alias("reason"))
+    accepted = checked.where(F.col("reason").isNull()).select(
+        "symbol", "date", "open", "high", "low", "close", F.col("volume_exact").cast("bigint").alias("volume")
+    )
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        *[F.col(f"raw_{c}").alias(c) for c in BAR_COLUMNS], "reason"
+    )
+    return accepted, rejected
+
+
 def dedupe_landed_bars(landed: DataFrame) -> DataFrame:
     """One bar per (symbol, date): the one from the response that landed first.
 

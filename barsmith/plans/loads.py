@@ -296,18 +296,22 @@ def replay_landing_days(
     verdicts = payload_verdicts(payloads).withColumn("day", F.to_date("landed_at")).checkpoint()
     universe = None if watchlist is None else named_symbols(watchlist).checkpoint()
     store.append_quarantine(rejected_rows(verdicts, "fetch_id", "symbol", "landed_at").distinct(), base)
-    landed = _in_universe(landed_bars(verdicts).join(verdicts.select("fetch_id", "day").distinct(), "fetch_id"), universe)
+    refreshed = (
+        _in_universe(landed_bars(verdicts).select("symbol", F.to_date("landed_at").alias("day")), universe)
+        .groupBy("day")
+        .agg(F.count_distinct("symbol").alias("symbols_refreshed"))
+    )
     per_day = (
         verdicts.groupBy("day")
         .agg(F.count_distinct("fetch_id").alias("payloads"))
-        .join(landed.groupBy("day").agg(F.count_distinct("symbol").alias("symbols_refreshed")), "day", "left")
+        .join(refreshed, "day", "left")
         .orderBy("day")
         .collect()
     )
     summaries = []
     for i, row in enumerate(per_day):
         day, day_ts = row["day"], base + dt.timedelta(microseconds=i)
-        todays = landed.where(F.col("day") == F.lit(day)).drop("day")
+        todays = _in_universe(landed_bars(verdicts.where(F.col("day") == F.lit(day))), universe)
         n_run = row["symbols_refreshed"] or 0
         inserted = 0
         if n_run:

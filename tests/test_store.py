@@ -114,3 +114,25 @@ def test_replay_by_landing_day_equals_one_load(spark, sf0001):
     assert sorted(replayed.bars().select("symbol", "date", "close").collect()) == sorted(
         once.bars().select("symbol", "date", "close").collect()
     )
+
+
+def test_conform_rounds_and_rejects(spark):
+    from barsmith.operators.bars import conform_bars
+
+    # Made-up rows from some other source, with text prices and odd values.
+    rows = spark.createDataFrame(
+        [
+            ("AAPL", "2024-01-02", "1.00005", "2", "1", "1.5", "100"),
+            ("AAPL", "2024-01-03", None, "2", "1", "1.5", "100"),
+            ("ABCDEFGHIJK", "2024-01-02", "1", "2", "1", "1.5", "100"),
+            ("AAPL", "2024-01-04", "123456789.5", "2", "1", "1.5", "100"),
+            ("AAPL", "2024-01-05", "1", "2", "1", "1.5", "1.5"),
+        ],
+        "symbol string, date string, open string, high string, low string, close string, volume string",
+    )
+    accepted, rejected = conform_bars(rows)
+    (ok,) = accepted.collect()
+    assert ok.open == Decimal("1.0001") and ok.volume == 100
+    assert sorted(r.reason for r in rejected.collect()) == [
+        "bad_volume", "null_value", "price_overflow", "symbol_too_long"
+    ]
