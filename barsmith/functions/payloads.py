@@ -52,6 +52,9 @@ SIGNAL_STATUSES = (ERROR, RATE_LIMIT, API_LIMIT)
 SYMBOL_TOO_LONG = "symbol_too_long"
 BAD_ENTRY = "bad_entry"
 
+# White space JSON allows around a value: space, tab, line feed, carriage return.
+JSON_SPACE = " \t\n\r"
+
 # A plain decimal numeral (optional sign, digits, optional fraction) and an
 # optionally signed integer numeral.
 DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -81,7 +84,7 @@ def is_single_object(body: Column, keys: Column) -> Column:
     """
     return (
         keys.isNotNull()
-        & F.rtrim(body).endswith("}")
+        & F.rtrim(body, F.lit(JSON_SPACE)).endswith("}")
         & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
     )
 

@@ -49,6 +49,7 @@ CASES = [
     ("[1, 2]", "AAPL", "malformed", "malformed", 0),
     ('{"Time Series (Daily)": {}} trailing', "AAPL", "malformed", "malformed", 0),
     ('{"Time Series (Daily)": {}}', "AAPL", "ok", None, 0),
+    (good() + "\n\t ", "AAPL", "ok", None, 1),
     ('{"Time Series (Daily)": "none"}', "AAPL", "ok", "bad_entry", 0),
     (good(v=None), "AAPL", "ok", "bad_entry", 0),
     (good(v="1.5"), "AAPL", "ok", "bad_entry", 0),
