@@ -28,7 +28,9 @@ from barsmith.operators.bars import BAR_CTES, dedupe_landed_bars, insert_new_bar
 from barsmith.operators.metrics import compute_metrics, metrics_sql
 from barsmith.operators.payloads import PAYLOAD_CTES, landed_bars, payload_verdicts, rejected_rows
 from barsmith.operators.universe import NAMED_SYMBOLS_SQL, named_symbols
+from barsmith.plans.scratch import new_folder, remove_own_folder
 from barsmith.plans.store import Store
+from barsmith.schemas import KEY
 
 __all__ = [
     "LoadResult",
@@ -279,6 +281,12 @@ def seed_from_batch(
     return LoadResult(new, upsert.rows_written, report, batch.select("symbol").distinct())
 
 
+_INSERT_SCHEMA = (
+    "symbol string, date date, fetch_id bigint, open decimal(12,4), high decimal(12,4), "
+    "low decimal(12,4), close decimal(12,4), volume bigint, day date"
+)
+
+
 def replay_landing_days(
     store: Store, payloads: DataFrame, watchlist: DataFrame | None, run_ts: dt.datetime | None = None
 ) -> DataFrame:
@@ -286,41 +294,52 @@ def replay_landing_days(
 
     Each day's run sees the stores the earlier days left: its unseen bars are
     appended, then its run's symbols get their metrics recomputed over their
-    full stored history and upserted. The landing is parsed once and
-    checkpointed; each day reads its own slice of the parsed responses. The
-    number of days is bounded by the calendar. Returns ``day, payloads,
-    bars_inserted, symbols_refreshed``, also kept in the ``replay_days`` side
-    table.
+    full stored history and upserted. The landing is parsed once. Which bars a
+    day appends is also decided once: under first write wins a key is stored
+    by the day its first-landed bar arrived (earlier days cannot have it, later
+    days find it stored), so one plan tags every new bar with that day and each
+    day writes its own slice. The number of days is bounded by the calendar.
+    Returns ``day, payloads, bars_inserted, symbols_refreshed``, also kept in
+    the ``replay_days`` side table.
     """
     base = run_ts or utc_now()
     verdicts = payload_verdicts(payloads).withColumn("day", F.to_date("landed_at")).checkpoint()
     universe = None if watchlist is None else named_symbols(watchlist).checkpoint()
     store.append_quarantine(rejected_rows(verdicts, "fetch_id", "symbol", "landed_at").distinct(), base)
-    refreshed = (
-        _in_universe(landed_bars(verdicts).select("symbol", F.to_date("landed_at").alias("day")), universe)
-        .groupBy("day")
-        .agg(F.count_distinct("symbol").alias("symbols_refreshed"))
+    landed = _in_universe(landed_bars(verdicts), universe)
+    first = dedupe_landed_bars(landed).join(
+        landed.select("symbol", "date", "fetch_id", F.to_date("landed_at").alias("day")).distinct(),
+        ["symbol", "date", "fetch_id"],
     )
+    # Both per-day inputs are staged partitioned by day, so each day reads only
+    # its own folder instead of scanning every day's rows.
+    spark = payloads.sparkSession
+    work = new_folder(spark, "replay-days")
+    first.join(store.bars().select(*KEY), KEY, "left_anti").write.partitionBy("day").parquet(f"{work}/inserts")
+    landed.select("symbol", F.to_date("landed_at").alias("day")).distinct().write.partitionBy("day").parquet(
+        f"{work}/refreshed"
+    )
+    inserts = spark.read.schema(_INSERT_SCHEMA).parquet(f"{work}/inserts")
+    refreshed = spark.read.schema("symbol string, day date").parquet(f"{work}/refreshed")
     per_day = (
         verdicts.groupBy("day")
         .agg(F.count_distinct("fetch_id").alias("payloads"))
-        .join(refreshed, "day", "left")
+        .join(refreshed.groupBy("day").agg(F.count(F.lit(1)).alias("symbols_refreshed")), "day", "left")
+        .join(inserts.groupBy("day").agg(F.count(F.lit(1)).alias("bars_inserted")), "day", "left")
         .orderBy("day")
         .collect()
     )
     summaries = []
     for i, row in enumerate(per_day):
         day, day_ts = row["day"], base + dt.timedelta(microseconds=i)
-        todays = _in_universe(landed_bars(verdicts.where(F.col("day") == F.lit(day))), universe)
-        n_run = row["symbols_refreshed"] or 0
-        inserted = 0
+        n_new, n_run = row["bars_inserted"] or 0, row["symbols_refreshed"] or 0
+        if n_new:
+            store.append_bars(inserts.where(F.col("day") == F.lit(day)), day_ts)
         if n_run:
-            new = insert_new_bars(dedupe_landed_bars(todays), store.bars())
-            inserted = store.append_bars(new, day_ts).count
-            run_symbols = todays.select("symbol").distinct()
+            run_symbols = refreshed.where(F.col("day") == F.lit(day)).select("symbol")
             store.upsert_metrics(compute_metrics(_history(store, run_symbols)), day_ts, count=False)
-        summaries.append((day, row["payloads"], inserted, n_run))
-    spark = payloads.sparkSession
+        summaries.append((day, row["payloads"], n_new, n_run))
+    remove_own_folder(spark, work)
     result = spark.createDataFrame(
         summaries, "day date, payloads bigint, bars_inserted bigint, symbols_refreshed bigint"
     ).withColumn("run_ts", F.lit(base.isoformat(sep=" ")))

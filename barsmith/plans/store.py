@@ -173,8 +173,12 @@ class Store:
     # -- writes ------------------------------------------------------------
     def _partitioned(self, df: DataFrame) -> DataFrame:
         """Adds the bucket and clusters rows by it, so each folder gets few files."""
-        out = df.withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets))
-        return out.repartition(BUCKET).sortWithinPartitions(*KEY)
+        return self._cluster(df.withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets)))
+
+    def _cluster(self, df: DataFrame) -> DataFrame:
+        """One write task per bucket, rows sorted by key; a single bucket needs no shuffle."""
+        grouped = df.coalesce(1) if self.buckets == 1 else df.repartition(BUCKET)
+        return grouped.sortWithinPartitions(*KEY)
 
     def _first_free_id(self, layer: str, reader: DataFrame) -> int:
         """The next unused id of ``layer``: one scan, then this writer's own counter."""
@@ -194,7 +198,7 @@ class Store:
         run_ts = run_ts or utc_now()
         start = self._first_free_id("bars", self.bars().select("id"))
         clustered = new_bars.select(*BAR_COLUMNS).withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets))
-        clustered = clustered.repartition(BUCKET).sortWithinPartitions(*KEY)
+        clustered = self._cluster(clustered)
         rows = clustered.select(
             (F.monotonically_increasing_id() + F.lit(start)).alias("id"),
             *BAR_COLUMNS,
@@ -234,7 +238,9 @@ class Store:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
-            touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+            touched = (
+                [0] if self.buckets == 1 else [r[0] for r in new.select(BUCKET).distinct().collect()]
+            )
             if not touched:
                 return UpsertResult(0, new.groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")))
             old = self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path)
@@ -247,7 +253,7 @@ class Store:
                 BUCKET,
             )
             staged_path = new_folder(self.spark, "metrics-upsert")
-            clustered = kept.unionByName(fresh).repartition(BUCKET).sortWithinPartitions(*KEY)
+            clustered = self._cluster(kept.unionByName(fresh))
             numbered = clustered.select(
                 F.coalesce(F.col("id"), F.monotonically_increasing_id() + F.lit(start)).alias("id"),
                 *[c for c in METRICS.fieldNames() if c != "id"],
