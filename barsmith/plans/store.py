@@ -22,14 +22,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.functions.time import timestamp_literal, utc_now
-from barsmith.plans.scratch import checkpoint_root, new_folder, remove_own_folder
-from barsmith.schemas import BAR_COLUMNS, BARS, KEY, METRIC_COLUMNS, METRICS, QUARANTINE
+from barsmith.plans.scratch import new_folder, remove_own_folder
+from barsmith.schemas import BAR_COLUMNS, BARS, KEY, METRIC_COLUMNS, METRIC_VALUES, METRICS, QUARANTINE
 
 #: Partition folders per layer unless the store is created with another count.
 DEFAULT_BUCKETS = 32
@@ -221,67 +220,73 @@ class Store:
         Every upserted row gets ``calculated_at = run_ts``, even when no value
         changed; all other rows keep theirs. Steps:
 
-        1. the new rows are computed once and kept (they depend only on the bar
-           layer, which this method does not change, so a lost partition
-           recomputes to the same rows);
-        2. their buckets (at most one value per bucket) are listed, so the old
-           layer is read with static partition pruning;
-        3. old rows of those buckets without a new row, plus the new rows, are
-           written to a staging table under the checkpoint folder, which cuts
-           the lineage to the files about to be replaced;
+        1. the touched buckets (at most one value per bucket) are listed, so the
+           old layer is read with static partition pruning;
+        2. old rows of those buckets and the new rows meet in one full outer
+           join on the key; a presence flag takes every new value, nulls
+           included, and keeps old rows without a new one unchanged;
+        3. the result goes to a staging table under the checkpoint folder, which
+           cuts the lineage to the files about to be replaced;
         4. the staged buckets overwrite their folders (dynamic partition overwrite).
+
+        The new rows are read once (twice when buckets must be listed) and never
+        cached, so adaptive execution keeps sizing every shuffle.
         """
         run_ts = run_ts or utc_now()
-        new = (
-            new_metrics.select(*METRIC_COLUMNS)
-            .withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        try:
-            touched = (
-                [0] if self.buckets == 1 else [r[0] for r in new.select(BUCKET).distinct().collect()]
-            )
+        new = new_metrics.select(*METRIC_COLUMNS)
+        old = self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path)
+        if self.buckets == 1:
+            old_touched = old
+        else:
+            touched = [
+                r[0]
+                for r in new.select(bucket_of(F.col("symbol"), self.buckets).alias(BUCKET)).distinct().collect()
+            ]
             if not touched:
                 return UpsertResult(0, new.groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")))
-            old = self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path)
-            start = self._first_free_id("metrics", old.select("id"))
-            kept = old.where(F.col(BUCKET).isin(touched)).join(new.select(*KEY), on=KEY, how="left_anti")
-            fresh = new.select(
-                F.lit(None).cast("bigint").alias("id"),
-                *METRIC_COLUMNS,
-                timestamp_literal(run_ts).alias("calculated_at"),
-                BUCKET,
-            )
-            staged_path = new_folder(self.spark, "metrics-upsert")
-            clustered = self._cluster(kept.unionByName(fresh))
-            numbered = clustered.select(
-                F.coalesce(F.col("id"), F.monotonically_increasing_id() + F.lit(start)).alias("id"),
-                *[c for c in METRICS.fieldNames() if c != "id"],
-                BUCKET,
-                F.col("id").isNull().alias("upserted"),
-            )
-            seen = Observation()
-            numbered.observe(
-                seen, F.count_if("upserted").alias("n"), F.max(F.when(F.col("upserted"), F.col("id"))).alias("last")
-            ).write.partitionBy(BUCKET).parquet(staged_path)
-            n, last = seen.get["n"], seen.get["last"]
-            if last is not None:
-                self._next_ids["metrics"] = int(last) + 1
-            staged = self.spark.read.schema(
-                T.StructType([*with_bucket(METRICS).fields, T.StructField("upserted", T.BooleanType())])
-            ).parquet(staged_path)
-            staged.drop("upserted").write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy(BUCKET).parquet(self.metrics_path)
-            per_symbol = (
-                new.groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")).checkpoint()
-                if count
-                else new.limit(0).groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows"))
-            )
-            remove_own_folder(self.spark, staged_path)
-            return UpsertResult(int(n or 0), per_symbol)
-        finally:
-            new.unpersist()
+            old_touched = old.where(F.col(BUCKET).isin(touched))
+        start = self._first_free_id("metrics", old.select("id"))
+        incoming = new.select(
+            *KEY, *[F.col(c).alias(f"new_{c}") for c in METRIC_VALUES], F.lit(True).alias("is_new")
+        )
+        is_new = F.coalesce(F.col("is_new"), F.lit(False))
+        merged = old_touched.drop(BUCKET).join(incoming, on=KEY, how="full_outer").select(
+            F.when(~is_new, F.col("id")).alias("id"),
+            *KEY,
+            *[F.when(is_new, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in METRIC_VALUES],
+            F.when(is_new, timestamp_literal(run_ts)).otherwise(F.col("calculated_at")).alias("calculated_at"),
+            bucket_of(F.col("symbol"), self.buckets).alias(BUCKET),
+            is_new.alias("upserted"),
+        )
+        staged_path = new_folder(self.spark, "metrics-upsert")
+        numbered = self._cluster(merged).select(
+            F.coalesce(F.col("id"), F.monotonically_increasing_id() + F.lit(start)).alias("id"),
+            *[c for c in METRICS.fieldNames() if c != "id"],
+            BUCKET,
+            "upserted",
+        )
+        seen = Observation()
+        numbered.observe(
+            seen, F.count_if("upserted").alias("n"), F.max(F.when(F.col("upserted"), F.col("id"))).alias("last")
+        ).write.partitionBy(BUCKET).parquet(staged_path)
+        n, last = seen.get["n"], seen.get["last"]
+        if last is not None:
+            self._next_ids["metrics"] = int(last) + 1
+        staged = self.spark.read.schema(
+            T.StructType([*with_bucket(METRICS).fields, T.StructField("upserted", T.BooleanType())])
+        ).parquet(staged_path)
+        per_symbol = (
+            staged.where("upserted").groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")).checkpoint()
+            if count
+            else None
+        )
+        staged.drop("upserted").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            BUCKET
+        ).parquet(self.metrics_path)
+        remove_own_folder(self.spark, staged_path)
+        if per_symbol is None:
+            per_symbol = self.spark.createDataFrame([], "symbol string, metric_rows bigint")
+        return UpsertResult(int(n or 0), per_symbol)
 
     def replace_metrics(self, metrics: DataFrame, run_ts: dt.datetime | None = None) -> int:
         """Replaces the whole metrics layer; every row gets ``calculated_at = run_ts``."""
