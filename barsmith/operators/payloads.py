@@ -2,7 +2,7 @@
 
 Everything here is a projection of the landed rows, computed where the rows
 are read: no operator shuffles response bodies except :func:`scan_payloads`,
-whose contract is one row per file. Copies of a landed file are identical, so
+whose output is one row per file. Copies of a landed file are identical, so
 deduplication happens on the small verdict or bar rows, after parsing.
 """
 
