@@ -125,3 +125,17 @@ def test_first_landed_wins(spark):
     out = dedupe_landed_bars(landed_bars(payload_verdicts(df))).collect()
     # Earliest landing wins; among equal landing times, the earliest fetch.
     assert [(r.close, r.fetch_id) for r in out] == [(Decimal("9.0000"), 12)]
+
+
+def test_partial_bars_end_at_the_close(spark):
+    from barsmith.operators.bars import partial_bars
+
+    day = "2026-10-01"
+    rows = [
+        (20, "X", "compact", dt.datetime(2026, 10, 1, 20, 59, 59), T0, good(date=day)),
+        (21, "X", "compact", dt.datetime(2026, 10, 1, 21, 0, 0), T0, good(date=day)),
+        (22, "X", "compact", dt.datetime(2026, 10, 2, 10, 0, 0), T0, good(date=day)),
+    ]
+    df = spark.createDataFrame(rows, LANDING)
+    got = [r.fetch_id for r in partial_bars(landed_bars(payload_verdicts(df))).collect()]
+    assert got == [20]

@@ -136,3 +136,11 @@ def test_conform_rounds_and_rejects(spark):
     assert sorted(r.reason for r in rejected.collect()) == [
         "bad_volume", "null_value", "price_overflow", "symbol_too_long"
     ]
+
+
+def test_create_store_tables_keeps_the_loaded_rows(spark, sf0001):
+    from barsmith import jobs
+
+    got = {r.table: r for r in jobs.create_store_tables(spark, sf0001).collect()}
+    assert got["daily_prices"].rows == tables.read_bars(spark, sf0001).count()
+    assert got["price_metrics"].rows == tables.read_metrics(spark, sf0001).count()
