@@ -85,8 +85,12 @@ def import_from_database(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BARS.fields]
     )
     source = masked_metrics_query(metrics_table) if nan_literal_supported else metrics_table
-    raw = read_table(spark, url, source, properties)
-    metrics = raw.select(
+    return bars, mask_nan_metrics(read_table(spark, url, source, properties))
+
+
+def mask_nan_metrics(raw: DataFrame) -> DataFrame:
+    """Metrics read as doubles, back in their stored types with NaN as null."""
+    return raw.select(
         *[
             (
                 F.nanvl(F.col(f.name).cast("double"), F.lit(None).cast("double")).cast(f.dataType)
@@ -96,4 +100,3 @@ def import_from_database(
             for f in METRICS.fields
         ]
     )
-    return bars, metrics
