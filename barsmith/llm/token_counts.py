@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 TOKEN_LIMIT = 2048
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their counts in each Python worker before the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
+#: Words that begin with the same so many symbols share that part of their tables.
+HEAD_SYMBOLS = 5
 
 #: Unicode white space, as a regular expression's class: it separates words and never joins a neighbour under NFC.
 WHITE_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -56,7 +58,8 @@ class PrefixCounter:
         special = [t["content"] for t in tokenizer["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self._load_merges([tuple(m) for m in tokenizer["model"]["merges"]])
-        self.known_pieces: dict[str, np.ndarray] = {}
+        self.piece_totals: dict[str, int] = {}
+        self.heads: dict[str, tuple[list[str], list[int]]] = {}
         self.word_totals = WordTotals(self)
         self.separates: dict[tuple[str, str], bool] = {}
 
@@ -71,7 +74,19 @@ class PrefixCounter:
                 token = a + b
                 self.left[token] = [(token, NEVER), (a, rank), *self.left[a][1:]]
                 self.right[token] = [(token, NEVER), (b, rank), *self.right[b][1:]]
-        self.longest = max(map(len, self.left))
+        # The lengths of tokens of three symbols or more, by their last three.
+        self.long_tokens: dict[str, set[int]] = {}
+        for token in self.left:
+            size = len(token.removesuffix(self.end))
+            if size >= 3:
+                self.long_tokens.setdefault(token[size - 3 :], set()).add(size)
+        self.lengths: dict[str, list[int]] = {}
+
+    def _token_lengths(self, tail: str, closing: str) -> list[int]:
+        """The lengths, longest first, of all tokens that can end in ``tail``, up to three symbols."""
+        short = {n for n in range(1, min(3, len(tail) + 1)) if tail[-n:] + closing in self.left}
+        found = self.lengths[tail + closing] = sorted(short | self.long_tokens.get(tail + closing, set()), reverse=True)
+        return found
 
     def _merge_across(self, a: str, b: str, before: int = NEVER) -> bool:
         """Whether encoding ``a + b`` merges symbols over their border earlier than rank ``before``."""
@@ -82,43 +97,63 @@ class PrefixCounter:
                     return True
         return False
 
-    def _stand_apart(self, a: str, b: str) -> bool:
-        known = self.separates.get((a, b))
-        if known is None:
-            if len(self.separates) > 2 * REMEMBERED_WORDS:
-                self.separates.clear()
-            known = self.separates[a, b] = not self._merge_across(a, b)
-        return known
+    def _token_before(self, line: str, end: int, last: list[str], closing: str = "") -> tuple[int, str]:
+        """The start and text of the token that ends the encoding of ``line[:end] + closing``.
+
+        Exactly one token fits: it doesn't merge with the last token before it.
+        """
+        separates = self.separates
+        tail = line[max(0, end - 3) : end]
+        for length in self.lengths.get(tail + closing) or self._token_lengths(tail, closing):
+            start = end - length
+            if start >= 0:
+                token = line[start:end] + closing
+                if token in self.left:
+                    pair = last[start], token
+                    apart = not start or separates.get(pair)
+                    if apart is None:
+                        if len(separates) > REMEMBERED_WORDS:
+                            separates.clear()
+                        apart = separates[pair] = not self._merge_across(*pair)
+                    if apart:
+                        return start, token
+        raise ValueError(f"no token ends {line[:end]!r}")
+
+    def _table(self, line: str) -> tuple[list[str], list[int]]:
+        """For every prefix of a word that goes on: the last token, and the number of tokens."""
+        head = line[:HEAD_SYMBOLS]
+        known = self.heads.get(head) if len(line) > HEAD_SYMBOLS else None
+        last, total = (known[0].copy(), known[1].copy()) if known else ([""], [0])
+        for end in range(len(last), len(line)):
+            start, token = self._token_before(line, end, last)
+            last.append(token)
+            total.append(total[start] + 1)
+        if known is None and len(line) > HEAD_SYMBOLS:
+            if len(self.heads) > REMEMBERED_WORDS // 10:
+                self.heads.clear()
+            self.heads[head] = last[: HEAD_SYMBOLS + 1], total[: HEAD_SYMBOLS + 1]
+        return last, total
+
+    def piece_total(self, piece: str) -> int:
+        """Tokens of a piece that holds letters, one digit or punctuation only."""
+        found = self.piece_totals.get(piece)
+        if found is None:
+            if len(self.piece_totals) > REMEMBERED_WORDS:
+                self.piece_totals.clear()
+            line = piece if piece.isascii() and piece.isalpha() else "".join(map(self.symbols.__getitem__, piece.encode()))
+            last, total = self._table(line)
+            found = self.piece_totals[piece] = total[self._token_before(line, len(line), last, self.end)[0]] + 1
+        return found
 
     def piece_counts(self, piece: str) -> np.ndarray:
-        """Tokens of each non-empty prefix of a piece that holds letters, one digit or punctuation only."""
-        found = self.known_pieces.get(piece)
-        if found is not None:
-            return found
+        """Tokens of each non-empty prefix of a piece."""
         line = "".join(map(self.symbols.__getitem__, piece.encode()))
-        last, total, whole = [""], [0], []
-        for i in range(1, len(line) + 1):
-            open_token = closed = None
-            for k in range(max(0, i - self.longest), i):
-                token = line[k:i]
-                if open_token is None and token in self.left and (not k or self._stand_apart(last[k], token)):
-                    open_token = token
-                    last.append(token)
-                    total.append(total[k] + 1)
-                if closed is None and (token + self.end) in self.left and (not k or self._stand_apart(last[k], token + self.end)):
-                    closed = total[k] + 1
-                if open_token is not None and closed is not None:
-                    break
-            whole.append(closed)
-        ends = np.cumsum([len(c.encode()) for c in piece]) - 1
-        found = np.array(whole, np.int32)[ends]
-        if len(self.known_pieces) > REMEMBERED_WORDS:
-            self.known_pieces.clear()
-        self.known_pieces[piece] = found
-        return found
+        last, total = self._table(line)
+        ends = np.cumsum([len(c.encode()) for c in piece]).tolist()
+        return np.array([total[self._token_before(line, end, last, self.end)[0]] + 1 for end in ends], np.int32)
 
     def _count(self, text: str) -> int:
-        return sum(int(self.piece_counts(p)[-1]) for p in self.pieces.findall(text))
+        return sum(map(self.piece_total, self.pieces.findall(text)))
 
     def word_counts(self, word: str) -> np.ndarray:
         """Tokens of each non-empty prefix of a run without white space."""
@@ -128,7 +163,7 @@ class PrefixCounter:
             before = base
             for piece in self.pieces.findall(plain):
                 if piece[0] == "'" and len(piece) > 1 and piece[1].isalpha():  # cut short, a contraction falls apart
-                    counts = np.array([self._count(piece[:i]) for i in range(1, len(piece))] + [self.piece_counts(piece)[-1]], np.int32)
+                    counts = np.array([self._count(piece[:i]) for i in range(1, len(piece))] + [self.piece_total(piece)], np.int32)
                 else:
                     counts = self.piece_counts(piece)
                 parts.append(counts + base)
@@ -148,6 +183,13 @@ class PrefixCounter:
             total, at = total + int(counts[-1]), word.end()
         return np.concatenate([*parts, np.full(len(text) - at, total, np.int32)])
 
+    def word_total(self, word: str) -> int:
+        """Tokens of a run without white space."""
+        if word.isascii() and word.isalpha():
+            return self.piece_total(word.lower())
+        parts = self.special.split(word)
+        return sum(self._count(normalised(part)) for part in parts) + len(parts) - 1
+
     def total(self, text: str) -> int:
         """Tokens of the whole text."""
         # str.split also splits at four control characters that the tokenizer reads as text.
@@ -159,16 +201,16 @@ class PrefixCounter:
         total = length = end = 0
         for word in self.words.finditer(text):
             length += word.start() - end
-            counts = self.word_counts(word[0])
-            if total + int(counts[-1]) > budget:
-                inside = np.flatnonzero(counts <= budget - total)
+            tokens = self.word_totals[word[0]]
+            if total + tokens > budget:
+                inside = np.flatnonzero(self.word_counts(word[0]) <= budget - total)
                 return length + (int(inside[-1]) + 1 if len(inside) else 0)
-            total, length, end = total + int(counts[-1]), length + len(counts), word.end()
+            total, length, end = total + tokens, length + len(normalised(word[0])), word.end()
         return length + len(text) - end
 
 
 class WordTotals(dict):
-    """Total tokens by word, filled from the words' prefix counts as they come up."""
+    """Total tokens by word, counted as words come up."""
 
     def __init__(self, counter: PrefixCounter):
         super().__init__()
@@ -177,7 +219,7 @@ class WordTotals(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        total = self[word] = int(self.counter.word_counts(word)[-1])
+        total = self[word] = self.counter.word_total(word)
         return total
 
 
