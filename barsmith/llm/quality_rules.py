@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.label_model import good_probabilities
 from barsmith.llm.storage import staged
 from barsmith.llm.wordhash import SPACES, Runs, Words, mix, text_slices
 
 SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 50
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_bare_words"]
-ROUNDS = 50
 
 
 def slice_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -106,24 +106,6 @@ def rule_votes() -> dict[str, Column]:
     }
 
 
-def good_probabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The probability of a good document for each vote pattern, by expectation-maximisation.
-
-    ``votes`` has a row per distinct pattern and ``counts`` its documents. Starting
-    from the balance of votes keeps the meaning of good and bad. Estimates are
-    smoothed, so ties and rules that always abstain stay defined.
-    """
-    shown = (votes[:, :, None] == np.array([-1, 0, 1])).astype(float)
-    good = 1 / (1 + np.exp(-2.0 * (votes.sum(axis=1) - 0.5)))
-    for _ in range(ROUNDS):
-        chances = []
-        for weight in (counts * good, counts * (1 - good)):
-            table = np.einsum("p,prv->rv", weight, shown) + 1
-            chances.append(np.log(weight.sum() + 1) + np.einsum("prv,rv->p", shown, np.log(table / table.sum(axis=1, keepdims=True))))
-        good = 1 / (1 + np.exp(np.clip(chances[1] - chances[0], -500, 500)))
-    return good
-
-
 def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``doc_id``, the ``COUNTS``, ``base_failed``, ``quality`` (probability of good) and ``kept``.
 
