@@ -121,7 +121,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float]
     members = staged(members, "memberships")
     rated = fit_rates(members, shares and [shares[d] for d in domains])
     chances = [F.col(f"p{i}") for i in range(len(domains))]
-    likeliest = F.array_max(F.array(*[F.struct(p, F.lit(-i), F.lit(d).alias("domain")) for i, (p, d) in enumerate(zip(chances, domains, strict=True))]))["domain"]
+    likeliest = F.array_max(F.array(*[F.struct(p.alias("chance"), F.lit(-i).alias("order"), F.lit(d).alias("domain")) for i, (p, d) in enumerate(zip(chances, domains, strict=True))]))["domain"]
     pairs = [x for p, d in zip(chances, domains, strict=True) for x in (F.lit(d), p)]
     return rated.select("doc_id", "n_tokens", likeliest.alias("domain"), F.create_map(*pairs).alias("membership"), "rate")
 
