@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def log_ratios(docs: DataFrame, target_ids: np.ndarray) -> np.ndarray:
     def counted(batches):
         total = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = pc.fill_null(batch.column(0), -1).to_numpy(zero_copy_only=False)
             for start, end, data, offsets in text_slices(batch):
                 buckets, text = gram_buckets(data, offsets)
                 chosen = np.isin(ids[start:end], target_ids)[text]
@@ -67,7 +68,7 @@ def log_weights(docs: DataFrame, target_ids: np.ndarray) -> DataFrame:
         for batch in batches:
             for start, end, data, offsets in text_slices(batch):
                 buckets, text = gram_buckets(data, offsets)
-                weights = np.bincount(text, ratios[buckets], minlength=end - start)
+                weights = np.bincount(text, ratios[buckets], minlength=end - start).astype(float)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array(weights)], ["doc_id", "log_weight"])
 
     return docs.select("doc_id", "text").mapInArrow(weighed, "doc_id long, log_weight double")

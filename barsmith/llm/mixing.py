@@ -133,9 +133,9 @@ def draw_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
     copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
-    drawn = rates.select("doc_id", "rate", copies.alias("copies")).where("copies > 0")
+    drawn = rates.select("doc_id", "rate", copies.alias("_copies")).where("_copies > 0")
     kept = docs.drop("rate", "copy").join(drawn, "doc_id")
-    return kept.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
+    return kept.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
 
 
 def language_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,7 +125,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, distanc
 
     Words are split at ASCII white space after lower-casing A-Z. A text shorter than
     a shingle is one shingle. Texts without words, null ones included, have
-    fingerprint zero and link like any other. ``doc_id`` must not be null.
+    fingerprint zero and link like any other.
     """
     rows = staged(fingerprints(docs, shingle), "fingerprints")
     firsts = staged(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
@@ -143,6 +143,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The documents without near duplicates: the smallest ``doc_id`` of each group stays, with all its columns."""
+    """The documents without near duplicates: the smallest ``doc_id`` of each group stays, with all its columns.
+
+    Rows without a ``doc_id`` go, and rows that repeat one stay together.
+    """
     first = near_duplicate_groups(docs, shingle, distance).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")

@@ -131,7 +131,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
 
     def runs_of(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = batch.column(0)
             for row, _, data, offsets in text_slices(batch):
                 found = anchor_runs(data, offsets, window)
                 if found is None:
@@ -147,7 +147,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
                 each = np.repeat(start - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[row + text]),
+                        ids.take(pa.array(row + text)),
                         pa.array(first.astype(np.int32)),
                         pa.array(anchor.view(np.int64)),
                         pa.array(runs.hashes(start, end - 1 + window).view(np.int64)),
@@ -190,7 +190,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     Adds ``n_words``, ``n_removed`` and ``kept`` (the kept words joined by one
     space) to ``doc_id``. A null text has no words, and its kept text is empty.
     Windows are judged on the input, not on what earlier removals leave.
-    ``doc_id`` must be unique and not null; other columns are ignored.
+    Rows with a null ``doc_id`` keep all their words, and rows that repeat one share its
+    removals. Other columns are ignored.
     """
     ranges = repeated_ranges(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
@@ -207,7 +208,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                     np.add.at(change, [s["last"] + 1 for s in spans], -1)
                     kept = [w for w, covered in zip(words, np.cumsum(change), strict=False) if not covered]
                 rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["doc_id", "n_words", "n_removed", "kept"])
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "n_words", "n_removed", "kept"])
 
     return (
         docs.select("doc_id", "text")

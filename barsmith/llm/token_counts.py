@@ -267,9 +267,11 @@ def token_budgets(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT) ->
                 tokens = counter.total(text)
                 fitting = len(normalised(text)) if tokens <= limit else counter.fitting(text, limit)
                 rows.append((doc_id, len(text.encode()), tokens, tokens > limit, fitting))
-            yield pa.RecordBatch.from_pylist([dict(zip(columns, r, strict=True)) for r in rows])
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
+            names = ["doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    columns = ["doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars"]
     return docs.select("doc_id", "text").mapInArrow(
         measured, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long"
     )
