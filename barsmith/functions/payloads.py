@@ -57,8 +57,8 @@ JSON_SPACE = " \t\n\r"
 
 # A plain decimal numeral (optional sign, digits, optional fraction) and an
 # optionally signed integer numeral.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 
 ENTRY_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in (OPEN_KEY, HIGH_KEY, LOW_KEY, CLOSE_KEY, VOLUME_KEY)]
@@ -80,12 +80,16 @@ def is_single_object(body: Column, keys: Column) -> Column:
     """True when the body is one JSON object with nothing but space after it.
 
     ``json_object_keys`` stops at the closing brace, so the body is also parsed
-    as the only element of an array, which fails on trailing text.
+    as the first element of an array whose second element is its own hash. Text
+    that ends the array early, or adds elements, puts something else there.
     """
+    mark = F.xxhash64(body).cast("string")
+    paired = F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]'))
     return (
         keys.isNotNull()
         & F.rtrim(body, F.lit(JSON_SPACE)).endswith("}")
-        & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+        & F.coalesce(F.get_json_object(paired, "$[1]") == mark, F.lit(False))
+        & (F.json_array_length(paired) == 2)
     )
 
 

@@ -251,6 +251,26 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return P.payload_quarantine(T.read_payloads(spark, folder))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses set aside per landing day and reason."""
+    return P.quarantine_summary(T.read_payloads(spark, folder))
+
+
+def conform_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk price histories fitted to the stored types, with a reason for each refused row."""
+    return B.conform_bars(T.read_bulk_bars(spark, folder))
+
+
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days missing inside stored histories."""
+    return R.history_gaps(T.read_bars(spark, folder))
+
+
+def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bars rolled up to months."""
+    return R.monthly_bars(T.read_bars(spark, folder))
+
+
 def dedupe_landed_bars(spark: SparkSession, folder: str) -> DataFrame:
     """One landed bar per key: the first landed."""
     return B.dedupe_landed_bars(_landed(spark, folder))
@@ -358,15 +378,16 @@ def create_store_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- streams ------------------------------------------------------------------
-#: Files of a tables folder that hold landed responses.
-LANDING_GLOB = "price_payloads.parquet"
+def _landing_path(folder: str) -> str:
+    """The landed responses as a pattern, which a stream reads alike for one file and a folder of files."""
+    return f"{folder.rstrip('/')}/price_payloads.parque[t]"
 
 
 def incremental_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the folder's landed responses through the scheduled load; returns the metrics layer."""
     store = _store_copy(spark, folder, "stream-refresh")
     S.incremental_refresh_stream(
-        spark, store, folder, T.read_watchlist(spark, folder), new_folder(spark, "stream-refresh-ckpt"), LANDING_GLOB
+        spark, store, _landing_path(folder), T.read_watchlist(spark, folder), new_folder(spark, "stream-refresh-ckpt")
     )
     return store.metrics().select(*METRIC_COLUMNS)
 
@@ -374,12 +395,12 @@ def incremental_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the folder's landed responses into the bar layer; returns the appended bars."""
     store = _store_copy(spark, folder, "stream-bars", with_metrics=False)
-    S.stream_new_bars(spark, store, folder, new_folder(spark, "stream-bars-ckpt"), LANDING_GLOB)
+    S.stream_new_bars(spark, store, _landing_path(folder), new_folder(spark, "stream-bars-ckpt"))
     return store.bars().join(T.read_bars(spark, folder).select("symbol", "date"), ["symbol", "date"], "left_anti").select(*BAR_COLUMNS)
 
 
 def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the folder's landed responses into running status counts; returns them."""
     out = new_folder(spark, "status-counts")
-    S.stream_status_counts(spark, folder, out, new_folder(spark, "status-counts-ckpt"), LANDING_GLOB)
+    S.stream_status_counts(spark, _landing_path(folder), out, new_folder(spark, "status-counts-ckpt"))
     return spark.read.parquet(out)

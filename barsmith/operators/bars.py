@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.schemas import BAR_COLUMNS, BAR_VALUES, KEY, MAX_SYMBOL_LENGTH, PRICE
+from barsmith.functions.payloads import DECIMAL_NUMERAL, INTEGER_NUMERAL
 from barsmith.functions.time import timestamp_literal
 from barsmith.operators.payloads import PAYLOAD_CTES
 
@@ -28,41 +29,57 @@ __all__ = [
 CLOSE_HOUR_UTC = 21
 
 
-def conform_bars(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fits bars from any source to the stored types, as a database write would.
+def conform_bars(rows: DataFrame) -> DataFrame:
+    """Fits bars given as text to the stored types: ``row_id``, the bar columns and ``reason``.
 
-    Prices are rounded half away from zero to 4 places and volumes taken as
-    64-bit integers. A row is refused when a column is null, a rounded price
-    does not fit ``decimal(12,4)``, a volume is not a whole number that fits,
-    or the symbol is longer than 10 characters. Returns ``(accepted,
-    rejected)``; rejected rows keep their input values as text plus a
-    ``reason``: the first of ``null_value``, ``symbol_too_long``,
-    ``price_overflow`` and ``bad_volume`` that applies.
+    Symbols are upper-cased and prices rounded half away from zero to 4 places.
+    A row that can't be stored has only its ``row_id`` and the first ``reason`` that
+    applies: ``missing`` (a null field), ``symbol_too_long``, ``bad_date`` (not a real
+    day as yyyy-MM-dd), ``bad_price`` (not a plain decimal numeral), ``price_overflow``
+    or ``bad_volume`` (not a whole number of 64 bits). ``reason`` is null for accepted rows.
     """
-    typed = rows.select(
-        F.col("symbol").cast("string").alias("symbol"),
-        F.col("date").cast("date").alias("date"),
-        *[F.col(c).try_cast(PRICE).alias(c) for c in ("open", "high", "low", "close")],
-        F.col("volume").try_cast("decimal(38,10)").alias("volume_exact"),
-        *[F.col(c).cast("string").alias(f"raw_{c}") for c in BAR_COLUMNS],
-    )
-    volume = F.col("volume_exact")
-    whole_volume = volume.isNotNull() & (volume == F.floor(volume)) & volume.try_cast("bigint").isNotNull()
-    nulls = reduce(or_, [F.col(f"raw_{c}").isNull() for c in BAR_COLUMNS])
+    prices = ["open", "high", "low", "close"]
+    symbol = F.upper("symbol")
+    date = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("date").try_cast("date"))
+    typed = {c: F.col(c).try_cast(PRICE) for c in prices}
+    volume = F.when(F.col("volume").rlike(INTEGER_NUMERAL), F.col("volume").try_cast("bigint"))
+
+    def any_of(checks) -> Column:
+        return reduce(or_, checks)
+
     reason = (
-        F.when(nulls, F.lit("null_value"))
-        .when(F.length("symbol") > MAX_SYMBOL_LENGTH, F.lit("symbol_too_long"))
-        .when(reduce(or_, [F.col(c).isNull() for c in ("open", "high", "low", "close")]), F.lit("price_overflow"))
-        .when(~whole_volume, F.lit("bad_volume"))
-    )
-    checked = typed.select("*", reason.alias("reason"))
-    accepted = checked.where(F.col("reason").isNull()).select(
-        "symbol", "date", "open", "high", "low", "close", F.col("volume_exact").cast("bigint").alias("volume")
-    )
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        *[F.col(f"raw_{c}").alias(c) for c in BAR_COLUMNS], "reason"
+        F.when(any_of(F.col(c).isNull() for c in BAR_COLUMNS), "missing")
+        .when(F.length(symbol) > MAX_SYMBOL_LENGTH, "symbol_too_long")
+        .when(date.isNull(), "bad_date")
+        .when(any_of(~F.col(c).rlike(DECIMAL_NUMERAL) for c in prices), "bad_price")
+        .when(any_of(typed[c].isNull() for c in prices), "price_overflow")
+        .when(volume.isNull(), "bad_volume")
     )
-    return accepted, rejected
+    fitted = {"symbol": symbol, "date": date, **typed, "volume": volume}
+    return rows.select("row_id", *[F.when(reason.isNull(), v).alias(c) for c, v in fitted.items()], reason.alias("reason"))
+
+
+CONFORM_BARS_SQL = r"""
+WITH judged AS (
+  SELECT *, CASE
+    WHEN symbol IS NULL OR date IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+      OR volume IS NULL THEN 'missing'
+    WHEN length(upper(symbol)) > 10 THEN 'symbol_too_long'
+    WHEN NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_cast(date AS DATE) IS NULL THEN 'bad_date'
+    WHEN NOT list_bool_and([regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') FOR x IN [open, high, low, close]])
+      THEN 'bad_price'
+    WHEN NOT list_bool_and([try_cast(x AS DECIMAL(12,4)) IS NOT NULL FOR x IN [open, high, low, close]]) THEN 'price_overflow'
+    WHEN NOT regexp_full_match(volume, '[+-]?[0-9]+') OR try_cast(volume AS BIGINT) IS NULL THEN 'bad_volume'
+  END AS reason FROM bulk_bars)
+SELECT row_id, CASE WHEN reason IS NULL THEN upper(symbol) END AS symbol,
+  CASE WHEN reason IS NULL THEN try_cast(date AS DATE) END AS date,
+  CASE WHEN reason IS NULL THEN try_cast(open AS DECIMAL(12,4)) END AS open,
+  CASE WHEN reason IS NULL THEN try_cast(high AS DECIMAL(12,4)) END AS high,
+  CASE WHEN reason IS NULL THEN try_cast(low AS DECIMAL(12,4)) END AS low,
+  CASE WHEN reason IS NULL THEN try_cast(close AS DECIMAL(12,4)) END AS close,
+  CASE WHEN reason IS NULL THEN try_cast(volume AS BIGINT) END AS volume, reason
+FROM judged
+"""
 
 
 def dedupe_landed_bars(landed: DataFrame) -> DataFrame:

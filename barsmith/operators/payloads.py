@@ -154,6 +154,14 @@ def quarantine_verdicts(verdicts: DataFrame) -> DataFrame:
     return rejected_rows(verdicts, "fetch_id", "symbol").distinct()
 
 
+def quarantine_summary(payloads: DataFrame) -> DataFrame:
+    """Per landing day and reason, the responses set aside and the symbols they were for."""
+    rejected = rejected_rows(payload_verdicts(payloads), "fetch_id", "symbol", "landed_at").dropDuplicates(["fetch_id"])
+    return rejected.groupBy(F.to_date("landed_at").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("responses"), F.count_distinct(F.upper("symbol")).alias("symbols")
+    )
+
+
 def landed_bars(verdicts: DataFrame) -> DataFrame:
     """Bars of accepted responses, one row per landed row and date (copies included).
 
@@ -249,3 +257,8 @@ PAYLOAD_QUARANTINE_SQL = (
     f"WITH {PAYLOAD_CTES} SELECT fetch_id, symbol, reason FROM verdicts WHERE reason IS NOT NULL"
 )
 PARSE_DAILY_BARS_SQL = f"WITH {PAYLOAD_CTES} SELECT * FROM landed"
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {PAYLOAD_CTES}, landed_days AS (SELECT DISTINCT fetch_id, landed_at::DATE AS day FROM price_payloads)
+SELECT day, reason, count(*) AS responses, count(DISTINCT upper(symbol)) AS symbols
+FROM verdicts JOIN landed_days USING (fetch_id) WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -259,3 +259,49 @@ FROM daily_prices
 WHERE low > high OR open < low OR open > high OR close < low OR close > high
    OR open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
 """
+
+
+def history_gaps(bars: DataFrame) -> DataFrame:
+    """Pairs of consecutive bars of a symbol with trading days missing between them.
+
+    A trading day is any date with a stored bar of some symbol. The days are
+    numbered once, so a gap is a jump in the numbers. There is one row per day in
+    that calendar, whatever the number of symbols.
+    """
+    days = bars.select("date").distinct().withColumn("day", F.row_number().over(Window.orderBy("date")))
+    series = Window.partitionBy("symbol").orderBy("date")
+    steps = bars.select("symbol", "date").join(days, "date").select(
+        "symbol",
+        F.lag("date").over(series).alias("last_before"),
+        F.col("date").alias("first_after"),
+        (F.col("day") - F.lag("day").over(series) - 1).cast("bigint").alias("missing_days"),
+    )
+    return steps.where("missing_days > 0")
+
+
+HISTORY_GAPS_SQL = """
+WITH days AS (SELECT DISTINCT date FROM daily_prices),
+steps AS (SELECT symbol, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS last_before, date AS first_after FROM daily_prices)
+SELECT symbol, last_before, first_after, count(*) AS missing_days
+FROM steps JOIN days ON days.date > last_before AND days.date < first_after GROUP BY ALL
+"""
+
+
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """One open, high, low, close and volume bar per symbol and calendar month."""
+    month = F.trunc("date", "month").alias("month")
+    return bars.groupBy("symbol", month).agg(
+        F.min_by("open", "date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"),
+        F.sum(F.col("volume").cast("decimal(28,0)")).cast("decimal(38,0)").alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+
+
+MONTHLY_BARS_SQL = """
+SELECT symbol, date_trunc('month', date)::DATE AS month, arg_min(open, date) AS open, max(high) AS high, min(low) AS low,
+  arg_max(close, date) AS close, sum(volume)::DECIMAL(38,0) AS volume, count(*) AS bars
+FROM daily_prices GROUP BY ALL
+"""

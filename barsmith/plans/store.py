@@ -35,12 +35,13 @@ DEFAULT_BUCKETS = 32
 #: Rows per bucket aimed at when sizing a store from existing data (about
 #: 100 MB of Parquet), so one bucket is one reasonably sized write task.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
+LAYOUT = "buckets int"
 
 
 def suggested_buckets(rows: int) -> int:
     """A bucket count for a layer of ``rows`` rows: one per ~2M rows, at least 1."""
-    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+    return max(1, -(-rows // ROWS_PER_BUCKET))
+
 
 BUCKET = "bucket"
 
@@ -77,12 +78,20 @@ class UpsertResult:
 
 
 class Store:
-    """A folder holding the two stored layers and the load's side tables."""
+    """A folder holding the two stored layers and the load's side tables.
+
+    The bucket count is recorded when the store is created. A store opened again
+    uses the recorded count, and asking for another one is an error, since rows
+    would be looked for in the wrong folders.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        recorded = self._recorded_buckets()
+        if buckets and recorded and buckets != recorded:
+            raise ValueError(f"the store at {self.root} has {recorded} buckets, not {buckets}")
+        self.buckets = recorded or buckets or DEFAULT_BUCKETS
         # Next free ids, learned from one scan and then advanced by this writer.
         self._next_ids: dict[str, int] = {}
 
@@ -102,6 +111,14 @@ class Store:
     def side_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _recorded_buckets(self) -> int | None:
+        """The bucket count the store was created with; None before that."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.side_path("layout"))
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return None
+        row = self.spark.read.schema(LAYOUT).parquet(self.side_path("layout")).first()
+        return row and row.buckets
+
     # -- creation ----------------------------------------------------------
     def create(self, layers: tuple[str, ...] = ("bars", "metrics", "quarantine")) -> "Store":
         """Creates the layers (and the quarantine table) if absent; safe to repeat."""
@@ -116,6 +133,8 @@ class Store:
             if bucketed:
                 writer = writer.partitionBy(BUCKET)
             writer.parquet(path)
+        layout = self.spark.createDataFrame([(self.buckets,)], LAYOUT)
+        layout.write.mode("ignore").parquet(self.side_path("layout"))
         return self
 
     def load(self, bars: DataFrame | None = None, metrics: DataFrame | None = None) -> "Store":
@@ -175,9 +194,8 @@ class Store:
         return self._cluster(df.withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets)))
 
     def _cluster(self, df: DataFrame) -> DataFrame:
-        """One write task per bucket, rows sorted by key; a single bucket needs no shuffle."""
-        grouped = df.coalesce(1) if self.buckets == 1 else df.repartition(BUCKET)
-        return grouped.sortWithinPartitions(*KEY)
+        """One write task per bucket, rows sorted by key."""
+        return df.repartition(BUCKET).sortWithinPartitions(*KEY)
 
     def _first_free_id(self, layer: str, reader: DataFrame) -> int:
         """The next unused id of ``layer``: one scan, then this writer's own counter."""
@@ -229,22 +247,16 @@ class Store:
            cuts the lineage to the files about to be replaced;
         4. the staged buckets overwrite their folders (dynamic partition overwrite).
 
-        The new rows are read once (twice when buckets must be listed) and never
+        The new rows are read twice, once to list their buckets, and never
         cached, so adaptive execution keeps sizing every shuffle.
         """
         run_ts = run_ts or utc_now()
         new = new_metrics.select(*METRIC_COLUMNS)
         old = self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path)
-        if self.buckets == 1:
-            old_touched = old
-        else:
-            touched = [
-                r[0]
-                for r in new.select(bucket_of(F.col("symbol"), self.buckets).alias(BUCKET)).distinct().collect()
-            ]
-            if not touched:
-                return UpsertResult(0, new.groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")))
-            old_touched = old.where(F.col(BUCKET).isin(touched))
+        touched = [r[0] for r in new.select(bucket_of(F.col("symbol"), self.buckets)).distinct().collect()]
+        if not touched:
+            return UpsertResult(0, new.groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")))
+        old_touched = old.where(F.col(BUCKET).isin(touched))
         start = self._first_free_id("metrics", old.select("id"))
         incoming = new.select(
             *KEY, *[F.col(c).alias(f"new_{c}") for c in METRIC_VALUES], F.lit(True).alias("is_new")

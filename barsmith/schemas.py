@@ -90,6 +90,9 @@ QUARANTINE = T.StructType(
 )
 
 #: Tables of a store folder, by name.
+#: Bars of a second source: every field but the row's position is text.
+BULK_BARS = T.StructType([T.StructField("row_id", T.LongType()), *[T.StructField(c, T.StringType()) for c in BAR_COLUMNS]])
+
 TABLES = {
     "price_payloads": LANDING,
     "daily_prices": BARS,

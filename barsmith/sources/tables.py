@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.schemas import BARS, LANDING, METRICS, TABLES, WATCHLIST
+from barsmith.schemas import BARS, BULK_BARS, LANDING, METRICS, TABLES, WATCHLIST
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,3 +39,8 @@ def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def read_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """The symbol universe as typed."""
     return spark.read.schema(WATCHLIST).parquet(table_path(folder, "watchlist"))
+
+
+def read_bulk_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Price histories of a second source, as text."""
+    return spark.read.schema(BULK_BARS).parquet(table_path(folder, "bulk_bars"))

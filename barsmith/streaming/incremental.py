@@ -27,9 +27,7 @@ from barsmith.sources.landing import stream_landing
 
 __all__ = ["incremental_refresh_stream", "stream_new_bars", "stream_status_counts"]
 
-#: How long after a response lands a copy of it may still be delivered; copies
-#: are recognised within this span, and later ones are dropped as late.
-DEFAULT_REDELIVERY_SPAN = "30 days"
+SEEN = "fetch_id bigint, symbol string, status string"
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, once: bool = True):
@@ -94,24 +92,6 @@ def stream_new_bars(
     return _run(stream, checkpoint, handle, once)
 
 
-def status_count_stream(stream: DataFrame, redelivery_span: str = DEFAULT_REDELIVERY_SPAN) -> DataFrame:
-    """Running count of distinct landed responses per (symbol, status).
-
-    A file landed twice repeats its rows exactly, landing time included, so a
-    copy falls within the watermark of its original and is dropped by the
-    deduplication state, which expires after ``redelivery_span``.
-    """
-    # Watermarks need a zoned timestamp; the wall-clock landing time read in the
-    # session zone keeps its order, which is all the watermark uses.
-    verdicts = payload_verdicts(stream).select(
-        "fetch_id", "symbol", "status", F.col("landed_at").cast("timestamp").alias("landed_instant")
-    )
-    unique = verdicts.withWatermark("landed_instant", redelivery_span).dropDuplicatesWithinWatermark(
-        ["fetch_id"]
-    )
-    return unique.groupBy("symbol", "status").agg(F.count(F.lit(1)).alias("payloads"))
-
-
 def stream_status_counts(
     spark: SparkSession,
     landing: str,
@@ -120,28 +100,25 @@ def stream_status_counts(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     once: bool = True,
-    redelivery_span: str = DEFAULT_REDELIVERY_SPAN,
 ):
     """Keeps ``output`` (a Parquet folder) equal to the running status counts.
 
-    The whole, small result table is rewritten after each batch, so replaying a
-    batch leaves the same table.
+    Each response counts once, however late it or a copy of it lands. The ids
+    counted so far are kept beside the output in ``<output>-seen``, and a batch
+    adds only unseen ones, so a replayed batch changes nothing. The small
+    result table is rewritten after each batch.
     """
-    counts = status_count_stream(stream_landing(spark, landing, glob, max_files_per_trigger), redelivery_span)
+    seen_path = f"{output.rstrip('/')}-seen"
+    spark.createDataFrame([], SEEN).write.mode("ignore").parquet(seen_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        seen = spark.read.schema(SEEN).parquet(seen_path)
+        landed = payload_verdicts(batch).select("fetch_id", "symbol", "status").dropDuplicates(["fetch_id"])
+        landed.join(seen.select("fetch_id"), "fetch_id", "left_anti").write.mode("append").parquet(seen_path)
+        counts = spark.read.schema(SEEN).parquet(seen_path).groupBy("symbol", "status")
+        counts.agg(F.count(F.lit(1)).alias("payloads")).write.mode("overwrite").parquet(output)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if once:
-        query.awaitTermination()
-    return query
+    return _run(stream_landing(spark, landing, glob, max_files_per_trigger), checkpoint, handle, once)
 
 
 #: DuckDB statement of the final status counts over a ``price_payloads`` view.

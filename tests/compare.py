@@ -46,7 +46,7 @@ def diff_rows(got, expected, places: int | None = None, show: int = 5) -> str:
     )
 
 
-def duck_rows(sql: str, folder: str, tables=("price_payloads", "daily_prices", "price_metrics", "watchlist")):
+def duck_rows(sql: str, folder: str, tables=("price_payloads", "daily_prices", "price_metrics", "watchlist", "bulk_bars")):
     """Runs ``sql`` in DuckDB over the folder's tables registered as views."""
     import duckdb
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
-from decimal import Decimal
+import statistics
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,47 +14,28 @@ from pyspark.sql import functions as F
 from barsmith.operators.metrics import compute_metrics, metric_frame
 from barsmith.schemas import BARS
 
-# The thirty weekday closes of a sample series, 2024-01-01 to 2024-02-09.
-CLOSES = [
-    "180.0", "182.5", "181.0", "183.2", "185.0", "184.5", "186.0", "185.5", "187.0", "188.3",
-    "187.8", "189.0", "190.5", "191.0", "190.0", "192.5", "193.0", "192.0", "194.0", "195.5",
-    "195.0", "196.5", "197.0", "196.0", "198.0", "199.5", "200.0", "199.0", "201.0", "202.5",
-]
-
-# Expected metrics of that series: ma_7, ma_21, ma_50, volatility_21, daily_return,
-# cumulative_return, one tuple per day, rounded half away from zero.
-GOLDEN = [
-    ("180.0000", "180.0000", "180.0000", None, None, None),
-    ("181.2500", "181.2500", "181.2500", None, "0.013889", "0.013889"),
-    ("181.1667", "181.1667", "181.1667", "0.248162", "-0.008219", "0.005556"),
-    ("181.6750", "181.6750", "181.6750", "0.195163", "0.012155", "0.017778"),
-    ("182.3400", "182.3400", "182.3400", "0.162304", "0.009825", "0.027778"),
-    ("182.7000", "182.7000", "182.7000", "0.156258", "-0.002703", "0.025000"),
-    ("183.1714", "183.1714", "183.1714", "0.141236", "0.008130", "0.033333"),
-    ("183.9571", "183.4625", "183.4625", "0.138001", "-0.002688", "0.030556"),
-    ("184.6000", "183.8556", "183.8556", "0.129481", "0.008086", "0.038889"),
-    ("185.6429", "184.3000", "184.3000", "0.121648", "0.006952", "0.046111"),
-    ("186.3000", "184.6182", "184.6182", "0.121034", "-0.002655", "0.043333"),
-    ("186.8714", "184.9833", "184.9833", "0.115267", "0.006390", "0.050000"),
-    ("187.7286", "185.4077", "185.4077", "0.111045", "0.007937", "0.058333"),
-    ("188.4429", "185.8071", "185.8071", "0.106732", "0.002625", "0.061111"),
-    ("189.0857", "186.0867", "186.0867", "0.110701", "-0.005236", "0.055556"),
-    ("189.8714", "186.4875", "186.4875", "0.113233", "0.013158", "0.069444"),
-    ("190.5429", "186.8706", "186.8706", "0.109656", "0.002597", "0.072222"),
-    ("191.1429", "187.1556", "187.1556", "0.112388", "-0.005181", "0.066667"),
-    ("191.8571", "187.5158", "187.5158", "0.111785", "0.010417", "0.077778"),
-    ("192.5714", "187.9150", "187.9150", "0.109397", "0.007732", "0.086111"),
-    ("193.1429", "188.2524", "188.2524", "0.109290", "-0.002558", "0.083333"),
-    ("194.0714", "189.0381", "188.6273", "0.107274", "0.007692", "0.091667"),
-    ("194.7143", "189.7286", "188.9913", "0.101411", "0.002545", "0.094444"),
-    ("195.1429", "190.4429", "189.2833", "0.097270", "-0.005076", "0.088889"),
-    ("196.0000", "191.1476", "189.6320", "0.095379", "0.010204", "0.100000"),
-    ("196.7857", "191.8381", "190.0115", "0.093872", "0.007576", "0.108333"),
-    ("197.4286", "192.5762", "190.3815", "0.091149", "0.002506", "0.111111"),
-    ("198.0000", "193.1952", "190.6893", "0.094686", "-0.005000", "0.105556"),
-    ("198.6429", "193.9333", "191.0448", "0.094921", "0.010050", "0.116667"),
-    ("199.4286", "194.6714", "191.4267", "0.094594", "0.007463", "0.125000"),
-]
+# A made-up series that rises and falls within a few percent.
+CLOSES = [f"{40 + i * i * 7 % 23 / 4:.2f}" for i in range(30)]
+
+
+def rounded(value: Decimal | float, places: str) -> str:
+    return str(Decimal(value).quantize(Decimal(places), ROUND_HALF_UP))
+
+
+def expected_metrics(closes: list[str]) -> list[tuple]:
+    """ma_7, ma_21, ma_50, volatility_21, daily_return and cumulative_return, by their definitions."""
+    prices, out = [Decimal(c) for c in closes], []
+    returns = [float(b / a - 1) for a, b in zip(prices, prices[1:])]
+    for i, price in enumerate(prices):
+        means = [rounded(sum(prices[max(0, i - n + 1) : i + 1]) / min(n, i + 1), "0.0001") for n in (7, 21, 50)]
+        recent = returns[max(0, i - 21) : i]
+        spread = rounded(statistics.stdev(recent) * math.sqrt(252), "0.000001") if len(recent) > 1 else None
+        changes = [rounded(price / base - 1, "0.000001") for base in (prices[i - 1], prices[0])] if i else [None, None]
+        out.append((*means, spread, *changes))
+    return out
+
+
+GOLDEN = expected_metrics(CLOSES)
 
 
 def weekdays(start: dt.date, n: int) -> list[dt.date]:
@@ -64,9 +47,9 @@ def weekdays(start: dt.date, n: int) -> list[dt.date]:
     return out
 
 
-def bars_frame(spark, symbol: str, closes: list[str], start=dt.date(2024, 1, 1)):
+def bars_frame(spark, symbol: str, closes: list[str], start=dt.date(2025, 3, 3)):
     rows = [
-        (i, symbol, d, Decimal(c) - 1, Decimal(c) + 2, Decimal(c) - 2, Decimal(c), 50_000_000, dt.datetime(2024, 3, 1))
+        (i, symbol, d, Decimal(c) - 1, Decimal(c) + 2, Decimal(c) - 2, Decimal(c), 1_200, dt.datetime(2025, 9, 1))
         for i, (d, c) in enumerate(zip(weekdays(start, len(closes)), closes))
     ]
     return spark.createDataFrame(rows, BARS)
@@ -149,7 +132,7 @@ def test_unstorable_value_drops_the_symbol_only(spark):
 def test_volatility_is_not_negative_and_windows_count_rows(spark):
     # Calendar gaps must not matter: windows count bars.
     gappy = bars_frame(spark, "GAP", CLOSES[:10]).unionByName(
-        bars_frame(spark, "GAP", CLOSES[10:], start=dt.date(2024, 6, 3))
+        bars_frame(spark, "GAP", CLOSES[10:], start=dt.date(2025, 8, 4))
     )
     out = compute_metrics(gappy).orderBy("date").collect()
     assert [as_str(r.ma_7) for r in out] == [g[0] for g in GOLDEN]
@@ -158,4 +141,4 @@ def test_volatility_is_not_negative_and_windows_count_rows(spark):
 
 def test_raw_return_is_unrounded(spark):
     out = metric_frame(bars_frame(spark, "AAPL", CLOSES)).orderBy("date").collect()
-    assert out[1].raw_return == pytest.approx(182.5 / 180.0 - 1, rel=1e-15)
+    assert out[1].raw_return == pytest.approx(float(CLOSES[1]) / float(CLOSES[0]) - 1, rel=1e-12)

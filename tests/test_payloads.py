@@ -139,3 +139,15 @@ def test_partial_bars_end_at_the_close(spark):
     df = spark.createDataFrame(rows, LANDING)
     got = [r.fetch_id for r in partial_bars(landed_bars(payload_verdicts(df))).collect()]
     assert got == [20]
+
+
+def test_text_after_the_object_and_trailing_line_breaks_are_refused(spark):
+    # Deliberately corrupted bodies, made up for this test.
+    series = '{"Time Series (Daily)": {}}'
+    good = '{"Time Series (Daily)": {"2026-01-02": {"1. open": "%s", "2. high": "2", "3. low": "1", "4. close": "1", "5. volume": "%s"}}}'
+    bodies = [series + "] {}", '{"a":1}],[{"b":2}', series + ",1", series + " \n", good % ("12.5\\n", "100"), good % ("12.5", "100\\n"), good % ("12.5", "100")]
+    when = dt.datetime(2026, 1, 3)
+    rows = spark.createDataFrame([(i, "ABC", "compact", when, when, b) for i, b in enumerate(bodies)], LANDING)
+    statuses = {r.fetch_id: r.status for r in classify_payloads(rows).collect()}
+    assert [statuses[i] for i in range(4)] == ["malformed", "malformed", "malformed", "ok"]
+    assert [r.fetch_id for r in parse_daily_bars(rows).collect()] == [6]

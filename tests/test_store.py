@@ -7,12 +7,15 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from barsmith.operators.bars import conform_bars
 from barsmith.operators.merge import upsert_metrics
 from barsmith.operators.metrics import compute_metrics
 from barsmith.plans import loads
 from barsmith.plans.scratch import new_folder
 from barsmith.plans.store import Store
-from barsmith.schemas import METRIC_COLUMNS
+from barsmith.schemas import BULK_BARS, METRIC_COLUMNS
 from barsmith.sources import tables
 
 RUN1 = dt.datetime(2027, 1, 4, 18, 0, 0)
@@ -116,26 +119,32 @@ def test_replay_by_landing_day_equals_one_load(spark, sf0001):
     )
 
 
-def test_conform_rounds_and_rejects(spark):
-    from barsmith.operators.bars import conform_bars
-
+def test_conform_rounds_and_gives_reasons(spark):
     # Made-up rows from some other source, with text prices and odd values.
-    rows = spark.createDataFrame(
-        [
-            ("AAPL", "2024-01-02", "1.00005", "2", "1", "1.5", "100"),
-            ("AAPL", "2024-01-03", None, "2", "1", "1.5", "100"),
-            ("ABCDEFGHIJK", "2024-01-02", "1", "2", "1", "1.5", "100"),
-            ("AAPL", "2024-01-04", "123456789.5", "2", "1", "1.5", "100"),
-            ("AAPL", "2024-01-05", "1", "2", "1", "1.5", "1.5"),
-        ],
-        "symbol string, date string, open string, high string, low string, close string, volume string",
-    )
-    accepted, rejected = conform_bars(rows)
-    (ok,) = accepted.collect()
-    assert ok.open == Decimal("1.0001") and ok.volume == 100
-    assert sorted(r.reason for r in rejected.collect()) == [
-        "bad_volume", "null_value", "price_overflow", "symbol_too_long"
-    ]
+    good = ("abc", "2024-01-02", "1.00005", "2", "1", "1.5", "100")
+    bad = {
+        "missing": good[:2] + (None,) + good[3:],
+        "symbol_too_long": ("ABCDEFGHIJK", *good[1:]),
+        "bad_date": ("abc", "2024-02-30", *good[2:]),
+        "bad_price": good[:3] + ("1e2",) + good[4:],
+        "price_overflow": good[:2] + ("123456789.5",) + good[3:],
+        "bad_volume": good[:6] + ("1.5",),
+    }
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate([good, *bad.values()])], BULK_BARS)
+    fitted = {r.row_id: r for r in conform_bars(rows).collect()}
+    assert (fitted[0].symbol, fitted[0].open, fitted[0].volume, fitted[0].reason) == ("ABC", Decimal("1.0001"), 100, None)
+    assert [fitted[i].reason for i in range(1, 7)] == list(bad) and fitted[3].symbol is None
+
+
+def test_reopened_store_keeps_its_buckets_and_unique_keys(spark, sf0001):
+    store = store_from(spark, sf0001, buckets=5)
+    with pytest.raises(ValueError):
+        Store(spark, store.root, buckets=6)
+    again = Store(spark, store.root)
+    assert again.buckets == 5
+    again.upsert_metrics(compute_metrics(again.bars()))
+    metrics = again.metrics()
+    assert metrics.count() == metrics.select("symbol", "date").distinct().count()
 
 
 def test_create_store_tables_keeps_the_loaded_rows(spark, sf0001):

@@ -9,6 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barsmith import jobs
 from barsmith.operators.payloads import classify_payloads
 from barsmith.plans import loads
 from barsmith.plans.scratch import new_folder
@@ -85,3 +86,18 @@ def test_status_counts_count_each_response_once(spark, sf0001, landing):
         .groupBy("symbol", "status").agg(F.count(F.lit(1)).alias("payloads")).collect()
     )
     assert got == expected
+
+
+def test_landing_kept_as_a_folder_is_streamed_whole_in_any_order(spark, sf0001, tmp_path):
+    """Three part files, the oldest responses delivered last, as one table folder."""
+    payloads = tables.read_payloads(spark, sf0001)
+    newest_first = payloads.orderBy(F.desc("landed_at")).repartitionByRange(3, F.desc("landed_at"))
+    newest_first.write.parquet(f"{tmp_path}/price_payloads.parquet")
+    for name in ("daily_prices", "price_metrics", "watchlist"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+    folder = str(tmp_path)
+    assert sorted(jobs.stream_status_counts(spark, folder).collect()) == sorted(jobs.stream_status_counts(spark, sf0001).collect())
+    assert jobs.stream_new_bars(spark, folder).select("symbol", "date").exceptAll(
+        jobs.insert_new_bars(spark, sf0001).select("symbol", "date")
+    ).isEmpty()
+    assert jobs.stream_new_bars(spark, folder).count() == jobs.insert_new_bars(spark, sf0001).count() > 0
