@@ -21,6 +21,7 @@ from barsmith.operators import metrics as X
 from barsmith.operators import pages as G
 from barsmith.operators import payloads as P
 from barsmith.operators import reports as R
+from barsmith.operators import splits as Q
 from barsmith.operators import universe as U
 from barsmith.plans import loads as L
 from barsmith.plans.scratch import new_folder
@@ -61,6 +62,8 @@ READ_HISTORY_SQL = """
 SELECT symbol, date, open, high, low, close, volume FROM daily_prices
 WHERE symbol = 'ZQVX' ORDER BY date
 """
+SPLIT_CANDIDATES_SQL = f"WITH bars AS ({B.WITH_BULK_BARS_SQL}) SELECT * FROM ({Q.SPLIT_CANDIDATES_SQL}) s"
+UNIFY_SYMBOLS_SQL = f"WITH unified AS ({B.UNIFIED_BARS_SQL}) SELECT * FROM ({X.metrics_sql('unified')}) m"
 METRICS_FOR_RANGE_SQL = f"""
 SELECT * FROM ({X.COMPUTE_METRICS_SQL}) m WHERE date BETWEEN DATE '2026-06-01' AND DATE '2026-08-31'
 """
@@ -73,6 +76,18 @@ def _store_copy(spark: SparkSession, folder: str, name: str, with_metrics: bool
     return store.load(bars, T.read_metrics(spark, folder) if with_metrics else None)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of its own under the checkpoint folder."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _bars_with_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    stored = T.read_bars(spark, folder).select(*BAR_COLUMNS)
+    return stored.unionByName(B.new_bulk_bars(B.conform_bars(T.read_bulk_bars(spark, folder)), stored))
+
+
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return P.landed_bars(P.payload_verdicts(T.read_payloads(spark, folder)))
 
@@ -153,6 +168,31 @@ def stale_metric_rows(spark: SparkSession, folder: str) -> DataFrame:
     return R.stale_metric_rows(T.read_bars(spark, folder), T.read_metrics(spark, folder))
 
 
+def metric_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far stored metrics are from recomputed ones, per symbol and column."""
+    return R.metric_drift(T.read_bars(spark, folder), T.read_metrics(spark, folder))
+
+
+def split_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored and bulk bars that look like unadjusted splits."""
+    return Q.split_candidates(_bars_with_bulk(spark, folder))
+
+
+def split_adjusted_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics of stored and bulk bars on split-adjusted closes."""
+    return Q.split_adjusted_metrics(_bars_with_bulk(spark, folder))
+
+
+def settled_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """A corrected copy of the bar layer, written as its own table."""
+    return _written(B.settled_bars(_landed(spark, folder), T.read_bars(spark, folder)), "settled-bars")
+
+
+def unify_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """One series per ticker: writes the unified bars and their metrics, and returns the metrics."""
+    return _written(X.compute_metrics(_written(B.unify_symbols(T.read_bars(spark, folder)), "unified-bars")), "unified-metrics")
+
+
 def metrics_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far the metrics layer trails the bar layer, per symbol."""
     return R.metrics_lag(T.read_bars(spark, folder), T.read_metrics(spark, folder))
@@ -328,6 +368,13 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.metrics().select(*METRIC_COLUMNS)
 
 
+def import_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the bulk histories; returns the metrics layer after it."""
+    store = _store_copy(spark, folder, "import-history")
+    L.import_history(store, T.read_bulk_bars(spark, folder))
+    return store.metrics().select(*METRIC_COLUMNS)
+
+
 def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics task for the listed symbols; returns the metrics layer after it."""
     store = _store_copy(spark, folder, "refresh-metrics")

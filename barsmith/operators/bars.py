@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.schemas import BAR_COLUMNS, BAR_VALUES, KEY, MAX_SYMBOL_LENGTH, PRICE
 from barsmith.functions.payloads import DECIMAL_NUMERAL, INTEGER_NUMERAL
+from barsmith.functions.symbols import clean_symbol, duckdb_clean_symbol
 from barsmith.functions.time import timestamp_literal
 from barsmith.operators.payloads import PAYLOAD_CTES
 
@@ -22,6 +23,9 @@ __all__ = [
     "partial_bars",
     "ignored_corrections",
     "backfilled_symbols",
+    "new_bulk_bars",
+    "settled_bars",
+    "unify_symbols",
 ]
 
 #: Trading closes at 21:00 UTC at the latest; a bar fetched on its own day
@@ -107,6 +111,36 @@ def insert_new_bars(deduped: DataFrame, stored: DataFrame) -> DataFrame:
     return deduped.join(stored.select(*KEY), on=KEY, how="left_anti").select(*BAR_COLUMNS)
 
 
+def new_bulk_bars(conformed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`conform_bars` whose key is not stored; the smallest ``row_id`` of a key counts."""
+    first = F.min(F.struct("row_id", *BAR_VALUES)).alias("first")
+    accepted = conformed.where(F.col("reason").isNull()).groupBy(*KEY).agg(first)
+    return insert_new_bars(accepted.select(*KEY, *[F.col(f"first.{c}").alias(c) for c in BAR_VALUES]), stored)
+
+
+def settled_bars(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bar layer with the vendor's latest word: the bar columns and ``source``.
+
+    A key takes its latest complete landed bar, else its stored bar, else its latest
+    partial one. One aggregate picks it, combined map-side, so repeated polls of a
+    symbol collapse before the shuffle.
+    """
+    names = F.array(F.lit("partial"), F.lit("stored"), F.lit("complete"))
+    fetched = landed.select(*BAR_COLUMNS, F.when(_is_partial(), 0).otherwise(2).alias("rank"), "fetched_at", "fetch_id")
+    kept = stored.select(*BAR_COLUMNS, F.lit(1).alias("rank"))
+    best = fetched.unionByName(kept, allowMissingColumns=True).groupBy(*KEY).agg(
+        F.max(F.struct("rank", "fetched_at", "fetch_id", *BAR_VALUES)).alias("best")
+    )
+    return best.select(*KEY, *[F.col(f"best.{c}").alias(c) for c in BAR_VALUES], names[F.col("best.rank")].alias("source"))
+
+
+def unify_symbols(stored: DataFrame) -> DataFrame:
+    """Stored bars under their clean symbols; of bars that then share a key, the first ingested stays."""
+    first = F.min(F.struct("ingested_at", "id", *BAR_VALUES)).alias("first")
+    merged = stored.groupBy(clean_symbol("symbol").alias("symbol"), "date").agg(first)
+    return merged.select(*KEY, *[F.col(f"first.{c}").alias(c) for c in BAR_VALUES])
+
+
 def stamp_audit(stored: DataFrame, new_bars: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
     """The bar table after ``new_bars`` is appended: ``symbol, date, ingested_at``.
 
@@ -118,15 +152,20 @@ def stamp_audit(stored: DataFrame, new_bars: DataFrame, run_ts: dt.datetime | Co
     )
 
 
+def _is_partial() -> Column:
+    """Whether a landed bar was fetched on its own trading day before the close."""
+    fetched = F.col("fetched_at")
+    return (F.col("date") == F.to_date(fetched)) & (F.hour(fetched) < CLOSE_HOUR_UTC)
+
+
 def partial_bars(landed: DataFrame) -> DataFrame:
     """Bars fetched on their own trading day before the close.
 
     ``fetched_at`` is UTC wall-clock time, so its calendar date and hour are
     read as they are, with no zone conversion.
     """
-    fetched = F.col("fetched_at")
     return (
-        landed.where((F.col("date") == F.to_date(fetched)) & (F.hour(fetched) < CLOSE_HOUR_UTC))
+        landed.where(_is_partial())
         .select("fetch_id", "symbol", "date", "close", "fetched_at")
         .distinct()
     )
@@ -202,3 +241,18 @@ SELECT n.symbol, f.old_first_date, min(n.date) AS new_first_date, count(*) AS ba
 FROM new_bars n JOIN firsts f USING (symbol)
 WHERE n.date < f.old_first_date
 GROUP BY n.symbol, f.old_first_date"""
+SETTLED_BARS_SQL = f"""WITH {PAYLOAD_CTES}, offered AS (
+  SELECT symbol, date, open, high, low, close, volume, fetched_at, fetch_id,
+         CASE WHEN date = CAST(fetched_at AS DATE) AND hour(fetched_at) < 21 THEN 3 ELSE 1 END AS place FROM landed
+  UNION ALL SELECT symbol, date, open, high, low, close, volume, NULL, NULL, 2 FROM daily_prices
+)
+SELECT symbol, date, open, high, low, close, volume, ['complete', 'stored', 'partial'][place] AS source FROM offered
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY place, fetched_at DESC, fetch_id DESC) = 1"""
+UNIFIED_BARS_SQL = f"""SELECT * REPLACE ({duckdb_clean_symbol('symbol')} AS symbol) FROM daily_prices
+QUALIFY row_number() OVER (PARTITION BY {duckdb_clean_symbol('symbol')}, date ORDER BY ingested_at, id) = 1"""
+#: The bar columns of the stored layer after a bulk import.
+WITH_BULK_BARS_SQL = f"""SELECT symbol, date, open, high, low, close, volume FROM daily_prices
+UNION ALL
+SELECT symbol, date, open, high, low, close, volume FROM ({CONFORM_BARS_SQL}) c
+WHERE reason IS NULL AND NOT EXISTS (SELECT 1 FROM daily_prices b WHERE b.symbol = c.symbol AND b.date = c.date)
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY row_id) = 1"""

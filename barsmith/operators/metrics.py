@@ -96,7 +96,8 @@ def metric_frame(
         "symbol",
         "date",
         "close",
-        *[F.col(f"raw_{name}").cast(PRICE).alias(name) for name in ma_names],
+        # Adjusted closes are quotients; 12 places drop their error, so that ties round as exact values do.
+        *[F.round(f"raw_{name}", 12).cast(PRICE).alias(name) for name in ma_names],
         F.col("raw_volatility").try_cast(RATIO).alias("volatility_21"),
         F.col("raw_return").try_cast(RATIO).alias("daily_return"),
         F.col("raw_cumulative").try_cast(RATIO).alias("cumulative_return"),

@@ -15,6 +15,7 @@ from barsmith.schemas import KEY, METRIC_COLUMNS, METRIC_VALUES
 __all__ = [
     "symbol_coverage",
     "stale_metric_rows",
+    "metric_drift",
     "metrics_lag",
     "metrics_for_range",
     "latest_metrics",
@@ -50,6 +51,17 @@ def stale_metric_rows(bars: DataFrame, metrics: DataFrame) -> DataFrame:
     return joined.select(*KEY, differing.alias("differing")).where(F.col("differing") > 0)
 
 
+def metric_drift(bars: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per symbol, the largest absolute difference between stored and recomputed values of each column.
+
+    Only keys in both count. A null on either side is left out; a column without
+    any pair of values has a null drift.
+    """
+    old = metrics.select(*KEY, *[F.col(c).alias(f"old_{c}") for c in METRIC_VALUES])
+    drifts = [F.max(F.abs(F.col(c) - F.col(f"old_{c}"))).alias(f"{c}_drift") for c in METRIC_VALUES]
+    return compute_metrics(bars).join(old, KEY).groupBy("symbol").agg(*drifts)
+
+
 def metrics_lag(bars: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per symbol of either layer: how the metrics layer trails the bar layer.
 
@@ -305,3 +317,7 @@ SELECT symbol, date_trunc('month', date)::DATE AS month, arg_min(open, date) AS
   arg_max(close, date) AS close, sum(volume)::DECIMAL(38,0) AS volume, count(*) AS bars
 FROM daily_prices GROUP BY ALL
 """
+METRIC_DRIFT_SQL = f"""
+SELECT symbol, {", ".join(f"max(abs(f.{c} - o.{c})) AS {c}_drift" for c in METRIC_VALUES)}
+FROM ({COMPUTE_METRICS_SQL}) f JOIN price_metrics o USING (symbol, date) GROUP BY symbol
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.time import utc_now
-from barsmith.operators.bars import BAR_CTES, dedupe_landed_bars, insert_new_bars
+from barsmith.operators.bars import BAR_CTES, CONFORM_BARS_SQL, WITH_BULK_BARS_SQL, conform_bars, dedupe_landed_bars, insert_new_bars, new_bulk_bars
 from barsmith.operators.metrics import compute_metrics, metrics_sql
 from barsmith.operators.payloads import PAYLOAD_CTES, landed_bars, payload_verdicts, rejected_rows
 from barsmith.operators.universe import NAMED_SYMBOLS_SQL, named_symbols
@@ -42,6 +42,7 @@ __all__ = [
     "bootstrap_store",
     "seed_from_batch",
     "replay_landing_days",
+    "import_history",
 ]
 
 
@@ -281,6 +282,26 @@ def seed_from_batch(
     return LoadResult(new, upsert.rows_written, report, batch.select("symbol").distinct())
 
 
+def import_history(store: Store, rows: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Loads bulk histories given as text; returns ``bars_inserted, metric_rows, run_ts``.
+
+    Rows that can't be stored go to the ``bulk_quarantine`` table with their reason. Unseen
+    bars are appended, and every symbol with an accepted row gets its metrics recomputed
+    over its full history. The counts are also kept in the ``import_reports`` table.
+    """
+    run_ts = run_ts or utc_now()
+    conformed = conform_bars(rows)
+    stamp = F.lit(run_ts.isoformat(sep=" ")).alias("run_ts")
+    refused = rows.join(conformed.where(F.col("reason").isNotNull()).select("row_id", "reason"), "row_id")
+    store.append_side("bulk_quarantine", refused.select("*", stamp))
+    appended = store.append_bars(new_bulk_bars(conformed, store.bars()), run_ts)
+    symbols = conformed.where(F.col("reason").isNull()).select("symbol").distinct()
+    upsert = store.upsert_metrics(compute_metrics(_history(store, symbols)), run_ts, count=False)
+    report = rows.sparkSession.createDataFrame([(appended.count, upsert.rows_written)], "bars_inserted long, metric_rows long").select("*", stamp)
+    store.append_side("import_reports", report)
+    return report
+
+
 _INSERT_SCHEMA = (
     "symbol string, date date, fetch_id bigint, open decimal(12,4), high decimal(12,4), "
     "low decimal(12,4), close decimal(12,4), volume bigint, day date"
@@ -428,3 +449,10 @@ REPLAY_LANDING_DAYS_SQL = f"""WITH {BAR_CTES}, days AS (
 SELECT d.day, d.payloads, coalesce(i.bars_inserted, 0) AS bars_inserted,
        coalesce(r.symbols_refreshed, 0) AS symbols_refreshed
 FROM days d LEFT JOIN inserted i USING (day) LEFT JOIN refreshed r USING (day)"""
+IMPORT_HISTORY_SQL = f"""
+WITH history AS ({WITH_BULK_BARS_SQL}), accepted AS (SELECT DISTINCT symbol FROM ({CONFORM_BARS_SQL}) c WHERE reason IS NULL),
+touched AS (SELECT * FROM history WHERE symbol IN (SELECT symbol FROM accepted)), fresh AS ({metrics_sql("touched")})
+SELECT symbol, date, close, ma_7, ma_21, ma_50, volatility_21, daily_return, cumulative_return FROM price_metrics o
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = o.symbol AND f.date = o.date)
+UNION ALL SELECT * FROM fresh
+"""
