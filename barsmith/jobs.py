@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.time import utc_now
 from barsmith.operators import bars as B
-from barsmith.operators import merge as M
 from barsmith.operators import metrics as X
 from barsmith.operators import pages as G
 from barsmith.operators import payloads as P
@@ -264,10 +264,13 @@ def return_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored metrics merged with a recomputation from the stored bars."""
-    return M.upsert_metrics(
-        T.read_metrics(spark, folder).select(*METRIC_COLUMNS), X.compute_metrics(T.read_bars(spark, folder))
-    )
+    """Writes metrics recomputed from the stored bars into a copy of the metrics layer; returns it."""
+    run_ts = utc_now()
+    metrics = T.read_metrics(spark, folder)
+    store = Store(spark, new_folder(spark, "upsert-metrics"), buckets=suggested_buckets(metrics.count())).load(metrics=metrics)
+    written = store.upsert_metrics(X.compute_metrics(T.read_bars(spark, folder)), run_ts, count=False).rows_written
+    store.write_report("upsert_reports", spark.createDataFrame([(written,)], "metric_rows long"), run_ts)
+    return store.metrics().select(*METRIC_COLUMNS)
 
 
 # -- landing ------------------------------------------------------------------
@@ -287,8 +290,11 @@ def parse_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected responses with their reason."""
-    return P.payload_quarantine(T.read_payloads(spark, folder))
+    """Writes rejected responses to a quarantine table; returns them with their reason."""
+    verdicts = P.payload_verdicts(T.read_payloads(spark, folder))
+    store = Store(spark, new_folder(spark, "quarantine")).create(("quarantine",))
+    store.append_quarantine(P.rejected_rows(verdicts, "fetch_id", "symbol", "landed_at").distinct())
+    return store.quarantine().select("fetch_id", "symbol", "reason")
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,8 +323,12 @@ def dedupe_landed_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_new_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed bars whose key is not stored yet."""
-    return _new_bars(spark, folder)
+    """Appends landed bars whose key is not stored yet to a copy of the bar layer; returns them."""
+    run_ts = utc_now()
+    store = _store_copy(spark, folder, "insert-new-bars", with_metrics=False)
+    appended = store.append_bars(_new_bars(spark, folder), run_ts)
+    store.write_report("insert_reports", spark.createDataFrame([(appended.count,)], "bars_inserted long"), run_ts)
+    return appended.rows().select(*BAR_COLUMNS)
 
 
 def partial_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,9 +153,9 @@ def ingest_bars(
         "bars_fetched",
         F.coalesce("bars_inserted", F.lit(0)).cast("bigint").alias("bars_inserted"),
     )
-    store.append_side("load_reports", report.withColumn("run_ts", F.lit(run_ts.isoformat(sep=" "))))
+    report = store.write_report("ingest_reports", report, run_ts)
     verdicts.unpersist()
-    return LoadResult(new, 0, store.read_side("load_reports").where(F.col("run_ts") == run_ts.isoformat(sep=" ")), run_symbols)
+    return LoadResult(new, 0, report, run_symbols)
 
 
 def daily_refresh(
@@ -185,12 +185,10 @@ def daily_refresh(
             "bars_fetched",
             F.coalesce("bars_inserted", F.lit(0)).cast("bigint").alias("bars_inserted"),
             F.coalesce("metric_rows", F.lit(0)).cast("bigint").alias("metric_rows"),
-            F.lit(run_ts.isoformat(sep=" ")).alias("run_ts"),
         )
     )
-    store.append_side("load_reports", report)
+    report = store.write_report("load_reports", report, run_ts)
     verdicts.unpersist()
-    report = store.read_side("load_reports").where(F.col("run_ts") == run_ts.isoformat(sep=" "))
     return LoadResult(new, upsert.rows_written, report, run_symbols)
 
 
@@ -213,11 +211,7 @@ def refresh_metrics(
         run_symbols = universe.join(stored, "symbol", "left_semi")
         skipped = universe.join(stored, "symbol", "left_anti")
     upsert = store.upsert_metrics(compute_metrics(bars.join(run_symbols, "symbol", "left_semi")), run_ts)
-    store.append_side("skipped_symbols", skipped.withColumn("run_ts", F.lit(run_ts.isoformat(sep=" "))))
-    skipped = store.read_side("skipped_symbols").where(F.col("run_ts") == run_ts.isoformat(sep=" ")).select(
-        "symbol"
-    )
-    return upsert.rows_written, skipped
+    return upsert.rows_written, store.write_report("skipped_symbols", skipped, run_ts).select("symbol")
 
 
 def rebuild_all_metrics(store: Store, run_ts: dt.datetime | None = None) -> int:
@@ -274,11 +268,9 @@ def seed_from_batch(
         "symbol",
         F.coalesce("bars_inserted", F.lit(0)).cast("bigint").alias("bars_inserted"),
         F.coalesce("metric_rows", F.lit(0)).cast("bigint").alias("metric_rows"),
-        F.lit(run_ts.isoformat(sep=" ")).alias("run_ts"),
     )
-    store.append_side("seed_reports", report)
+    report = store.write_report("seed_reports", report, run_ts)
     verdicts.unpersist()
-    report = store.read_side("seed_reports").where(F.col("run_ts") == run_ts.isoformat(sep=" "))
     return LoadResult(new, upsert.rows_written, report, batch.select("symbol").distinct())
 
 
@@ -291,15 +283,13 @@ def import_history(store: Store, rows: DataFrame, run_ts: dt.datetime | None = N
     """
     run_ts = run_ts or utc_now()
     conformed = conform_bars(rows)
-    stamp = F.lit(run_ts.isoformat(sep=" ")).alias("run_ts")
     refused = rows.join(conformed.where(F.col("reason").isNotNull()).select("row_id", "reason"), "row_id")
-    store.append_side("bulk_quarantine", refused.select("*", stamp))
+    store.write_report("bulk_quarantine", refused, run_ts)
     appended = store.append_bars(new_bulk_bars(conformed, store.bars()), run_ts)
     symbols = conformed.where(F.col("reason").isNull()).select("symbol").distinct()
     upsert = store.upsert_metrics(compute_metrics(_history(store, symbols)), run_ts, count=False)
-    report = rows.sparkSession.createDataFrame([(appended.count, upsert.rows_written)], "bars_inserted long, metric_rows long").select("*", stamp)
-    store.append_side("import_reports", report)
-    return report
+    report = rows.sparkSession.createDataFrame([(appended.count, upsert.rows_written)], "bars_inserted long, metric_rows long")
+    return store.write_report("import_reports", report, run_ts)
 
 
 _INSERT_SCHEMA = (
@@ -363,9 +353,8 @@ def replay_landing_days(
     remove_own_folder(spark, work)
     result = spark.createDataFrame(
         summaries, "day date, payloads bigint, bars_inserted bigint, symbols_refreshed bigint"
-    ).withColumn("run_ts", F.lit(base.isoformat(sep=" ")))
-    store.append_side("replay_days", result)
-    return store.read_side("replay_days").where(F.col("run_ts") == base.isoformat(sep=" ")).drop("run_ts")
+    )
+    return store.write_report("replay_days", result, base).drop("run_ts")
 
 
 # DuckDB statements of the loads' results, over views named after the tables.

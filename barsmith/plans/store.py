@@ -318,18 +318,22 @@ class Store:
         return int(seen.get["n"])
 
     def append_quarantine(self, rejected: DataFrame, run_ts: dt.datetime | None = None) -> None:
-        """Sets rejected responses aside with their reason."""
+        """Sets rejected responses aside with their reason; those already set aside keep their row."""
         run_ts = run_ts or utc_now()
-        rejected.select(
+        rejected.join(self.quarantine().select("fetch_id"), "fetch_id", "left_anti").select(
             "fetch_id", "symbol", "reason", "landed_at", timestamp_literal(run_ts).alias("quarantined_at")
         ).write.mode("append").parquet(self.quarantine_path)
 
-    def append_side(self, name: str, df: DataFrame) -> None:
-        """Appends rows to a side table such as a load report."""
-        df.write.mode("append").parquet(self.side_path(name))
+    def write_report(self, name: str, report: DataFrame, run_ts: dt.datetime) -> DataFrame:
+        """Keeps a run's report in the side table ``name`` and returns it, with the run time as ``run_ts``.
 
-    def read_side(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.side_path(name))
+        Each run time has its own folder, so a repeated run replaces its report.
+        """
+        stamp = run_ts.isoformat(sep=" ")
+        rows = report.withColumn("run_ts", F.lit(stamp))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts").parquet(self.side_path(name))
+        return self.read_report(name, rows.schema).where(F.col("run_ts") == stamp)
+
+    def read_report(self, name: str, schema: T.StructType) -> DataFrame:
+        """All runs' reports in the side table ``name``."""
+        return self.spark.read.schema(schema).parquet(self.side_path(name))

@@ -153,3 +153,32 @@ def test_create_store_tables_keeps_the_loaded_rows(spark, sf0001):
     got = {r.table: r for r in jobs.create_store_tables(spark, sf0001).collect()}
     assert got["daily_prices"].rows == tables.read_bars(spark, sf0001).count()
     assert got["price_metrics"].rows == tables.read_metrics(spark, sf0001).count()
+
+
+def test_repeated_load_leaves_side_tables_unchanged(spark, sf0001):
+    store = store_from(spark, sf0001)
+    payloads = tables.read_payloads(spark, sf0001)
+    first = loads.daily_refresh(store, payloads, None, RUN1)
+    report_schema = first.report.schema
+    before = sorted(r.fetch_id for r in store.quarantine().collect())
+    reports = store.read_report("load_reports", report_schema).count()
+    loads.daily_refresh(store, payloads, None, RUN1)
+    assert sorted(r.fetch_id for r in store.quarantine().collect()) == before
+    assert len(before) == len(set(before)) > 0
+    assert store.read_report("load_reports", report_schema).count() == reports > 0
+
+
+def test_bulk_import_reports_and_sets_rows_aside(spark):
+    rows = spark.createDataFrame(
+        [(1, "abc", "2025-03-03", "1", "1", "1", "1", "5"), (2, "ABC", "2025-03-03", "2", "2", "2", "2", "6"),
+         (3, "ABC", "2025-03-04", "x", "1", "1", "1", "5"), (4, "ABC", "2025-03-04", "3", "3", "3", "3", "7")],
+        BULK_BARS,
+    )
+    store = Store(spark, new_folder(spark, "import-store"), buckets=2).create()
+    report = loads.import_history(store, rows, RUN1).first()
+    assert (report.bars_inserted, report.metric_rows) == (2, 2)
+    assert sorted((r.symbol, int(r.close), r.ingested_at) for r in store.bars().collect()) == [("ABC", 1, RUN1), ("ABC", 3, RUN1)]
+    refused = store.read_report("bulk_quarantine", "row_id long, reason string").collect()
+    assert [(r.row_id, r.reason) for r in refused] == [(3, "bad_price")]
+    again = loads.import_history(store, rows, RUN2).first()
+    assert (again.bars_inserted, again.metric_rows) == (0, 2)
