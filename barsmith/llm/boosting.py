@@ -11,18 +11,18 @@ RATE = 0.2
 
 
 class BoostedTrees:
-    """Binary classification by trees of depth ``DEPTH`` on the logistic loss."""
+    """Binary classification by trees of depth ``DEPTH`` on the logistic loss, each row counting by its weight."""
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray):
+    def __init__(self, features: np.ndarray, labels: np.ndarray, weights: np.ndarray):
         self.edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in features.T]
         binned = np.stack([np.searchsorted(e, c) for e, c in zip(self.edges, features.T, strict=True)], axis=1)
-        share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
+        share = np.clip(np.average(labels, weights=weights), 1e-3, 1 - 1e-3)
         self.base = float(np.log(share / (1 - share)))
         self.trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         margin = np.full(len(labels), self.base)
         for _ in range(TREES):
             chance = 1 / (1 + np.exp(-margin))
-            tree, leaf = self._grow(binned, chance - labels, chance * (1 - chance))
+            tree, leaf = self._grow(binned, weights * (chance - labels), weights * chance * (1 - chance))
             self.trees.append(tree)
             margin += tree[2][leaf]
 
@@ -62,12 +62,13 @@ class BoostedTrees:
         return total
 
 
-def isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-decreasing curve from margin to share of label 1 that fits best, as points to interpolate."""
-    order = np.argsort(margins, kind="stable")
-    blocks: list[list[float]] = []  # labels, rows, margins
-    for x, y in zip(margins[order], labels[order], strict=True):
-        blocks.append([float(y), 1.0, float(x)])
+def isotonic(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The non-decreasing curve from margin to weighted share of label 1 that fits best, as points to interpolate."""
+    # Among equal margins label 1 comes first, so that they end in one block.
+    order = np.lexsort((-labels, margins))
+    blocks: list[list[float]] = []  # sums of weighted labels, weights and weighted margins
+    for x, y, w in zip(margins[order], labels[order], weights[order], strict=True):
+        blocks.append([float(w * y), float(w), float(w * x)])
         while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] >= blocks[-1][0] / blocks[-1][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last, strict=True)]

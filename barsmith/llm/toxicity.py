@@ -5,6 +5,9 @@ Features are how densely a text uses it, plainly or disguised by digits and
 symbols, how close it stands to words that address the reader, and the rates of
 capitals, exclamation and punctuation. Isotonic calibration on documents kept out of
 the trees' training turns their margins into probabilities.
+
+Training takes a bounded number of documents of each label. Each counts for as many
+labelled documents as it stands for, so probabilities keep to the labels' real shares.
 """
 
 from __future__ import annotations
@@ -94,11 +97,16 @@ def text_features(text: str, kinds: WordKinds) -> list[float]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
-    """``doc_id, text, toxic`` of at most ``per_label`` documents of each label, chosen by hash."""
+    """``doc_id, text, toxic, weight`` of at most ``per_label`` documents of each label, chosen by hash.
+
+    ``weight`` is how many labelled documents each chosen one stands for.
+    """
+    labels = labels.where("toxic in (0, 1)")
     rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic", rank.alias("rank")).where(F.col("rank") <= per_label)
+    chosen = labels.select("doc_id", "toxic", rank.alias("rank")).where(F.col("rank") <= per_label).drop("rank")
+    weights = labels.groupBy("toxic").agg((F.count("*") / F.least(F.count("*"), F.lit(per_label))).alias("weight"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return staged(texts.join(F.broadcast(chosen.drop("rank")), "doc_id"), "labelled-sample")
+    return staged(texts.join(F.broadcast(chosen.join(F.broadcast(weights), "toxic")), "doc_id").select("doc_id", "text", "toxic", "weight"), "labelled-sample")
 
 
 def learn_lexicon(sample: DataFrame) -> frozenset[str]:
@@ -107,6 +115,9 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
     Terms are taken by how many toxic documents they mark that lack three marks so
     far, each from another word, less ``CLEAN_USE_COST`` for each clean document they mark. The words of one often-copied document therefore add nothing once the common
     terms mark it.
+
+    Whether a term's uses can be chance is judged by the sampled documents themselves.
+    How often it marks clean documents is judged by those they stand for.
     """
 
     def term_counts(batches):
@@ -118,15 +129,18 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in counts)], ["term", "clean", "toxic"])
 
     unique = sample.dropDuplicates(["text"])
-    sizes = {r.toxic: r["count"] for r in unique.groupBy("toxic").count().collect()}
+    sizes = {r.toxic: r for r in unique.groupBy("toxic").agg(F.count("*").alias("docs"), F.first("weight").alias("weight")).collect()}
     if len(sizes) < 2:
         return frozenset()
-    base = sizes[1] / (sizes[0] + sizes[1])
+    base = sizes[1].docs / (sizes[0].docs + sizes[1].docs)
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    clean_weight = sizes[0].weight / sizes[1].weight
+    real_base = sizes[1].docs / (clean_weight * sizes[0].docs + sizes[1].docs)
+    real_share = F.col("toxic") / (F.col("toxic") + clean_weight * F.col("clean"))
     terms = unique.select("text", "toxic").mapInArrow(term_counts, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     surprise = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0)
-    telling = terms.where("toxic > 1").where(share > (1 + base) / 2).where(surprise > float(np.log(1e7))).orderBy(F.desc(surprise), "term").limit(CANDIDATE_TERMS)
-    clean_uses = {r.term: r.clean for r in telling.collect()}
+    telling = terms.where("toxic > 1").where(real_share > (1 + real_base) / 2).where(surprise > float(np.log(1e7))).orderBy(F.desc(surprise), "term").limit(CANDIDATE_TERMS)
+    clean_uses = {r.term: clean_weight * r.clean for r in telling.collect()}
     candidates = frozenset(clean_uses)
 
     def marks_of(batches):
@@ -156,11 +170,12 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
 class ToxicityModel:
     """The lexicon, the trees and the calibration curve."""
 
-    def __init__(self, lexicon: frozenset[str], features: np.ndarray, labels: np.ndarray):
+    def __init__(self, lexicon: frozenset[str], features: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+        weights = weights / weights.mean()
         self.lexicon = lexicon
         calibrating = np.arange(len(labels)) % 3 == 0
-        self.trees = BoostedTrees(features[~calibrating], labels[~calibrating])
-        self.curve = isotonic(self.trees.margins(features[calibrating]), labels[calibrating])
+        self.trees = BoostedTrees(features[~calibrating], labels[~calibrating], weights[~calibrating])
+        self.curve = isotonic(self.trees.margins(features[calibrating]), labels[calibrating], weights[calibrating])
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Calibrated probabilities; a small part of the raw ones keeps the order within a step."""
@@ -172,11 +187,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel |
     """A model from a bounded sample of ``labels`` (``doc_id, toxic``); None if only one label occurs."""
     sample = labelled_sample(docs, labels)
     lexicon = learn_lexicon(sample)
-    rows = features_of(sample.select("doc_id", "text", "toxic"), lexicon).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    rows = features_of(sample, lexicon).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
     targets = np.array([r.toxic for r in rows], float)
     if len(set(targets)) < 2 or len(rows) < 12:
         return None
-    return ToxicityModel(lexicon, np.array([r.features for r in rows]), targets)
+    return ToxicityModel(lexicon, np.array([r.features for r in rows]), targets, np.array([r.weight for r in rows]))
 
 
 def features_of(sample: DataFrame, lexicon: frozenset[str]) -> DataFrame:
@@ -184,9 +199,9 @@ def features_of(sample: DataFrame, lexicon: frozenset[str]) -> DataFrame:
         kinds = WordKinds(lexicon)
         for batch in batches:
             values = [text_features(t, kinds) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(values, pa.list_(pa.float64()))], ["doc_id", "toxic", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), pa.array(values, pa.list_(pa.float64()))], ["doc_id", "toxic", "weight", "features"])
 
-    return sample.mapInArrow(measured, "doc_id long, toxic int, features array<double>")
+    return sample.mapInArrow(measured, "doc_id long, toxic int, weight double, features array<double>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

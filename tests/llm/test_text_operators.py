@@ -178,6 +178,18 @@ def test_models_learn_what_their_labels_mark(spark):
     assert np.mean([toxic[r.doc_id] == (r.score >= toxicity.TOXIC_FROM) for r in scores if r.doc_id >= 180]) > 0.9
 
 
+def test_toxicity_scores_keep_to_the_real_share_of_labels_above_the_sample_size(spark):
+    rng = random.Random(11)
+    size = 5 * toxicity.SAMPLE_PER_LABEL
+    toxic = [i % 10 == 0 for i in range(size)]
+    # Made-up texts: half of the toxic ones cannot be told from clean ones.
+    texts = [prose(rng, ["lorin", "sela", "tamor"], 5) + (" you snarfle" if bad and rng.random() < 0.5 else "") for bad in toxic]
+    docs = table(spark, texts)
+    model = toxicity.train_toxicity_model(docs, labels_table(spark, [(i, None, int(bad)) for i, bad in enumerate(toxic)]))
+    scores = [r.score for r in toxicity.score_toxicity(docs, model).collect()]
+    assert abs(np.mean(scores) - 0.1) < 0.015
+
+
 def test_mixing_meets_its_targets_and_draws_whole_copies(spark):
     rng = random.Random(9)
     texts = [prose(rng, ["red", "rot", "rouge"] if i % 4 else ["sea", "mer", "meer"], 60) for i in range(400)]
