@@ -3,7 +3,8 @@
 An item may differ from the passage by an error budget of ``ERROR_SHARE`` of its
 length. Cut into one piece more than the budget allows errors, an item has at least
 one piece that the passage holds exactly. All pieces are looked up in one scan of a
-text, and each hit is verified by the exact edit distance around it.
+text, and each hit is verified by the exact edit distance around it. Items too short
+to tell an edit from another phrase must stand in the text exactly, as whole words.
 
 Texts are compared in lower case, with every run of white space and ASCII
 punctuation as one space. Distances count bytes of that form.
@@ -11,6 +12,8 @@ punctuation as one space. Distances count bytes of that form.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from functools import lru_cache
 
 import ahocorasick
@@ -19,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.06
-SHORTEST_ITEM = 32
+EDITS_FROM = 32
 BLOCK_CHARS = 20_000_000
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LETTERS_AND_DIGITS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -30,11 +35,28 @@ def plain(text: str | None) -> str:
     return b" ".join((text or "").lower().encode().translate(LETTERS_AND_DIGITS).split()).decode("latin-1")
 
 
+def is_evidence(text: str | None) -> bool:
+    """Whether an item has a letter or digit, or is long enough to be telling without."""
+    return any(map(str.isalnum, text or "")) or len(plain(text)) >= EDITS_FROM
+
+
+def within_word(text: str, place: int) -> bool:
+    """Whether a place between two characters of a compared text lies inside a word."""
+    left = text[max(0, place - 4) : place].encode("latin-1").decode(errors="ignore")[-1:]
+    right = text[place : place + 4].encode("latin-1").decode(errors="ignore")[:1]
+    if not left or not right or " " in (left, right):
+        return False
+    if unicodedata.category(right)[0] == "M":
+        return True
+    return all(unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in (left, right))
+
+
 class Pattern:
     """One item with its error budget and the bit masks of its characters."""
 
     def __init__(self, item_id: int, text: str):
-        self.item_id, self.text, self.budget = item_id, text, int(len(text) * ERROR_SHARE)
+        self.item_id, self.text = item_id, text
+        self.budget = int(len(text) * ERROR_SHARE) if len(text) >= EDITS_FROM else 0
         self.masks: dict[str, int] = {}
         for i, c in enumerate(text):
             self.masks[c] = self.masks.get(c, 0) | 1 << i
@@ -88,6 +110,10 @@ def matches(text: str, index: ahocorasick.Automaton) -> dict[int, tuple[int, int
     for end, owners in index.iter(text) if len(index) else ():
         for pattern, place in owners:
             start = end + 1 - place
+            if not pattern.budget:
+                if found.get(pattern.item_id, (1, 0))[0] and not within_word(text, start) and not within_word(text, end + 1):
+                    found[pattern.item_id] = 0, 0
+                continue
             # Passages that start within one budget of each other share a verification.
             step = pattern.budget + 1
             if found.get(pattern.item_id, (1, 0))[0] == 0 or (pattern.item_id, start // step) in tried:
@@ -103,8 +129,8 @@ def matches(text: str, index: ahocorasick.Automaton) -> dict[int, tuple[int, int
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, distance, budget``: every benchmark item that a document contains.
 
-    Items of under ``SHORTEST_ITEM`` compared characters, null and empty ones included,
-    are too common to be evidence and match nothing. Items go to the tasks in blocks
+    Items of under ``EDITS_FROM`` compared characters are found as exact whole words only.
+    Of these, items without any letter or digit, null and empty ones included, match nothing. Items go to the tasks in blocks
     of about ``BLOCK_CHARS`` characters, so a benchmark of any size can be searched.
     A null or empty document contains nothing.
     """
@@ -113,7 +139,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).where("item_id is not null").select("item_id", "text").distinct().collect()
-        items = tuple(sorted((r.item_id, text) for r in rows if len(text := plain(r.text)) >= SHORTEST_ITEM))
+        items = tuple(sorted((r.item_id, plain(r.text)) for r in rows if is_evidence(r.text)))
         found.append(docs.select("doc_id", "text").mapInArrow(_search(items), "doc_id long, item_id long, distance int, budget int"))
     out = found[0]
     for more in found[1:]:

@@ -159,10 +159,18 @@ def test_leaked_items_are_found_despite_edits(spark):
     edited = items[2][:30] + "x" + items[2][32:90] + items[2][92:]
     texts = ["before " + items[0].upper() + "!! after", edited, items[4][:60], None, "short", *items[1:2] * 2]
     got = {(r.doc_id, r.item_id): r.distance for r in decontamination.contaminated_documents(table(spark, texts), bench).collect()}
-    assert set(got) == {(0, 0), (1, 2), (5, 1), (6, 1)}
+    assert set(got) == {(0, 0), (1, 2), (4, 91), (5, 1), (6, 1)}
     assert got[0, 0] == got[5, 1] == 0 < got[1, 2] <= 5
 
 
+def test_short_items_are_found_as_exact_whole_words(spark):
+    items = ["Who wrote Faust?", "ice", "天空为什么是蓝色的", "?!", "…", " ", "cafe"]
+    texts = ["Quiz: “who wrote FAUST” (1808)", "who wrote Fausts", "twice iced, nice … ?!", "Dry ice.", "请问天空为什么是蓝色的呢", "who wrote a Faust", "cafe\u0301", "ice-cafe"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted(tuple(r) for r in decontamination.contaminated_documents(table(spark, texts), bench).collect())
+    assert got == [(0, 0, 0, 0), (3, 1, 0, 0), (4, 2, 0, 0), (7, 1, 0, 0), (7, 6, 0, 0)]
+
+
 def test_models_learn_what_their_labels_mark(spark):
     rng = random.Random(8)
     by_lang = {"aa": ["lorin", "sela", "tamor", "vi"], "bb": ["grox", "zuk", "brak", "ock"]}
