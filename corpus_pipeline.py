@@ -1,6 +1,6 @@
 """Cleans and mixes a document corpus in stages, each written to storage before the next.
 
-In order: documents without a recognisable language go, one document of each group of
+In order: documents without any letter go, one document of each group of
 near duplicates stays, documents that contain benchmark items go, personal data is
 masked, and the rest is drawn so that the languages come closer together.
 
