@@ -9,9 +9,9 @@ the JVM and without any session setting:
   (its last entry), and
 * whether every entry is a valid bar.
 
-Each body is tokenised at most three times: once for its top-level keys, once
-to prove nothing follows the object, and once to decode either the message or
-the series, whichever its status needs.
+Each body is tokenised at most four times: once for its top-level keys, once
+to prove nothing follows the object, once by strict rules, and once to decode either
+the message or the series, whichever its status needs.
 """
 
 from __future__ import annotations
@@ -71,6 +71,17 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
+#: Spark's reader forgives some text that isn't JSON. These options refuse it, and put refused text into ``refused``.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "refused",
+}
+#: The first day a Python date can hold.
+FIRST_DATE = "0001-01-01"
+
+
 def top_level_keys(body: Column) -> Column:
     """Keys of the outermost object in document order; null unless an object."""
     return F.json_object_keys(body)
@@ -81,7 +92,8 @@ def is_single_object(body: Column, keys: Column) -> Column:
 
     ``json_object_keys`` stops at the closing brace, so the body is also parsed
     as the first element of an array whose second element is its own hash. Text
-    that ends the array early, or adds elements, puts something else there.
+    that ends the array early, or adds elements, puts something else there. Text that only
+    a forgiving reader takes, such as single quotes or raw line breaks inside a string, is refused.
     """
     mark = F.xxhash64(body).cast("string")
     paired = F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]'))
@@ -90,6 +102,7 @@ def is_single_object(body: Column, keys: Column) -> Column:
         & F.rtrim(body, F.lit(JSON_SPACE)).endswith("}")
         & F.coalesce(F.get_json_object(paired, "$[1]") == mark, F.lit(False))
         & (F.json_array_length(paired) == 2)
+        & F.from_json(body, "refused string", STRICT_JSON)["refused"].isNull()
     )
 
 
@@ -193,11 +206,11 @@ def entry_is_valid(t: Column) -> Column:
     """A typed entry is a bar: a real yyyy-MM-dd date and five fitting numerals.
 
     The date round trip rejects any other spelling (``2024-1-2``, padding, a time
-    part) and impossible days such as February 30th, which fail the cast.
+    part) and impossible days such as February 30th, which fail the cast. Years start at 1.
     """
     return F.coalesce(
         t["plain"]
-        & t["date"].isNotNull()
+        & (t["date"] >= F.lit(FIRST_DATE).cast("date"))
         & (t["date"].cast(T.StringType()) == t["key"])
         & t["open"].isNotNull()
         & t["high"].isNotNull()

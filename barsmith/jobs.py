@@ -24,7 +24,7 @@ from barsmith.operators import reports as R
 from barsmith.operators import splits as Q
 from barsmith.operators import universe as U
 from barsmith.plans import loads as L
-from barsmith.plans.scratch import new_folder
+from barsmith.plans.scratch import new_folder, written
 from barsmith.plans.store import Store, suggested_buckets
 from barsmith.schemas import BAR_COLUMNS, METRIC_COLUMNS
 from barsmith.sources import tables as T
@@ -76,13 +76,6 @@ def _store_copy(spark: SparkSession, folder: str, name: str, with_metrics: bool
     return store.load(bars, T.read_metrics(spark, folder) if with_metrics else None)
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table of its own under the checkpoint folder."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _bars_with_bulk(spark: SparkSession, folder: str) -> DataFrame:
     stored = T.read_bars(spark, folder).select(*BAR_COLUMNS)
     return stored.unionByName(B.new_bulk_bars(B.conform_bars(T.read_bulk_bars(spark, folder)), stored))
@@ -185,12 +178,12 @@ def split_adjusted_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def settled_bars(spark: SparkSession, folder: str) -> DataFrame:
     """A corrected copy of the bar layer, written as its own table."""
-    return _written(B.settled_bars(_landed(spark, folder), T.read_bars(spark, folder)), "settled-bars")
+    return written(B.settled_bars(_landed(spark, folder), T.read_bars(spark, folder)), "settled-bars")
 
 
 def unify_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """One series per ticker: writes the unified bars and their metrics, and returns the metrics."""
-    return _written(X.compute_metrics(_written(B.unify_symbols(T.read_bars(spark, folder)), "unified-bars")), "unified-metrics")
+    return written(X.compute_metrics(written(B.unify_symbols(T.read_bars(spark, folder)), "unified-bars")), "unified-metrics")
 
 
 def metrics_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,8 +261,9 @@ def upsert_metrics(spark: SparkSession, folder: str) -> DataFrame:
     run_ts = utc_now()
     metrics = T.read_metrics(spark, folder)
     store = Store(spark, new_folder(spark, "upsert-metrics"), buckets=suggested_buckets(metrics.count())).load(metrics=metrics)
-    written = store.upsert_metrics(X.compute_metrics(T.read_bars(spark, folder)), run_ts, count=False).rows_written
-    store.write_report("upsert_reports", spark.createDataFrame([(written,)], "metric_rows long"), run_ts)
+    bars = T.read_bars(spark, folder)
+    upsert = store.upsert_metrics(X.compute_metrics(bars), store.buckets_of(bars), run_ts, count=False)
+    store.write_report("upsert_reports", spark.createDataFrame([(upsert.rows_written,)], "metric_rows long"), run_ts)
     return store.metrics().select(*METRIC_COLUMNS)
 
 
@@ -358,9 +352,10 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- loads --------------------------------------------------------------------
 def stamp_audit(spark: SparkSession, folder: str, run_ts: dt.datetime = AUDIT_RUN_TS) -> DataFrame:
-    """Loads every landed response at ``run_ts``; returns each bar's ingestion time."""
+    """Loads every landed response and refreshes all metrics at ``run_ts``; returns each bar's ingestion time."""
     store = _store_copy(spark, folder, "stamp-audit")
-    L.daily_refresh(store, T.read_payloads(spark, folder), None, run_ts)
+    L.ingest_bars(store, T.read_payloads(spark, folder), None, run_ts)
+    L.refresh_metrics(store, None, run_ts)
     return store.bars().select("symbol", "date", "ingested_at")
 
 
@@ -394,7 +389,7 @@ def refresh_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_all_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the metrics layer from the bar layer; returns it."""
-    store = _store_copy(spark, folder, "rebuild")
+    store = _store_copy(spark, folder, "rebuild", with_metrics=False)
     L.rebuild_all_metrics(store)
     return store.metrics().select(*METRIC_COLUMNS)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 from operator import or_
 
@@ -10,16 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.schemas import BAR_COLUMNS, BAR_VALUES, KEY, MAX_SYMBOL_LENGTH, PRICE
-from barsmith.functions.payloads import DECIMAL_NUMERAL, INTEGER_NUMERAL
+from barsmith.functions.payloads import DECIMAL_NUMERAL, FIRST_DATE, INTEGER_NUMERAL
 from barsmith.functions.symbols import clean_symbol, duckdb_clean_symbol
-from barsmith.functions.time import timestamp_literal
 from barsmith.operators.payloads import PAYLOAD_CTES
 
 __all__ = [
     "conform_bars",
+    "first_landed_bars",
     "dedupe_landed_bars",
     "insert_new_bars",
-    "stamp_audit",
     "partial_bars",
     "ignored_corrections",
     "backfilled_symbols",
@@ -44,7 +42,8 @@ def conform_bars(rows: DataFrame) -> DataFrame:
     """
     prices = ["open", "high", "low", "close"]
     symbol = F.upper("symbol")
-    date = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("date").try_cast("date"))
+    day = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("date").try_cast("date"))
+    date = F.when(day >= F.lit(FIRST_DATE).cast("date"), day)
     typed = {c: F.col(c).try_cast(PRICE) for c in prices}
     volume = F.when(F.col("volume").rlike(INTEGER_NUMERAL), F.col("volume").try_cast("bigint"))
 
@@ -69,7 +68,7 @@ WITH judged AS (
     WHEN symbol IS NULL OR date IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
       OR volume IS NULL THEN 'missing'
     WHEN length(upper(symbol)) > 10 THEN 'symbol_too_long'
-    WHEN NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_cast(date AS DATE) IS NULL THEN 'bad_date'
+    WHEN NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR coalesce(try_cast(date AS DATE) < DATE '0001-01-01', true) THEN 'bad_date'
     WHEN NOT list_bool_and([regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') FOR x IN [open, high, low, close]])
       THEN 'bad_price'
     WHEN NOT list_bool_and([try_cast(x AS DECIMAL(12,4)) IS NOT NULL FOR x IN [open, high, low, close]]) THEN 'price_overflow'
@@ -86,8 +85,8 @@ FROM judged
 """
 
 
-def dedupe_landed_bars(landed: DataFrame) -> DataFrame:
-    """One bar per (symbol, date): the one from the response that landed first.
+def first_landed_bars(landed: DataFrame) -> DataFrame:
+    """One bar per (symbol, date), from the response that landed first: the bar columns, ``fetch_id`` and ``landed_at``.
 
     Landing order is (landed_at, fetched_at, fetch_id). The lexicographic
     minimum of that struct, carrying the bar values, is taken per key, so values
@@ -97,9 +96,12 @@ def dedupe_landed_bars(landed: DataFrame) -> DataFrame:
     first = F.min(
         F.struct("landed_at", "fetched_at", "fetch_id", *BAR_VALUES)
     ).alias("first")
-    return landed.groupBy(*KEY).agg(first).select(
-        *KEY, *[F.col(f"first.{c}").alias(c) for c in BAR_VALUES], F.col("first.fetch_id").alias("fetch_id")
-    )
+    return landed.groupBy(*KEY).agg(first).select(*KEY, *[F.col(f"first.{c}").alias(c) for c in (*BAR_VALUES, "fetch_id", "landed_at")])
+
+
+def dedupe_landed_bars(landed: DataFrame) -> DataFrame:
+    """One bar per (symbol, date), from the response that landed first, with its ``fetch_id``."""
+    return first_landed_bars(landed).drop("landed_at")
 
 
 def insert_new_bars(deduped: DataFrame, stored: DataFrame) -> DataFrame:
@@ -141,17 +143,6 @@ def unify_symbols(stored: DataFrame) -> DataFrame:
     return merged.select(*KEY, *[F.col(f"first.{c}").alias(c) for c in BAR_VALUES])
 
 
-def stamp_audit(stored: DataFrame, new_bars: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
-    """The bar table after ``new_bars`` is appended: ``symbol, date, ingested_at``.
-
-    Stored rows keep their ingestion time; appended rows get the run's time.
-    """
-    ts = run_ts if isinstance(run_ts, Column) else timestamp_literal(run_ts)
-    return stored.select(*KEY, "ingested_at").unionByName(
-        new_bars.select(*KEY, ts.alias("ingested_at"))
-    )
-
-
 def _is_partial() -> Column:
     """Whether a landed bar was fetched on its own trading day before the close."""
     fetched = F.col("fetched_at")

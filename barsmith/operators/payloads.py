@@ -222,7 +222,7 @@ payload_rows AS (
 ), checked AS (
   SELECT *, coalesce(
            value_type = 'OBJECT'
-           AND regexp_full_match(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(key AS DATE) IS NOT NULL
+           AND regexp_full_match(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND coalesce(try_cast(key AS DATE) >= DATE '0001-01-01', false)
            AND regexp_full_match(o, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND try_cast(o AS DECIMAL(12, 4)) IS NOT NULL
            AND regexp_full_match(h, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND try_cast(h AS DECIMAL(12, 4)) IS NOT NULL
            AND regexp_full_match(l, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND try_cast(l AS DECIMAL(12, 4)) IS NOT NULL

@@ -17,20 +17,29 @@ also what makes a rerun change nothing but ``calculated_at``.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.time import utc_now
-from barsmith.operators.bars import BAR_CTES, CONFORM_BARS_SQL, WITH_BULK_BARS_SQL, conform_bars, dedupe_landed_bars, insert_new_bars, new_bulk_bars
+from barsmith.functions.time import timestamp_literal, utc_now
+from barsmith.operators.bars import (
+    BAR_CTES,
+    CONFORM_BARS_SQL,
+    WITH_BULK_BARS_SQL,
+    conform_bars,
+    dedupe_landed_bars,
+    first_landed_bars,
+    insert_new_bars,
+    new_bulk_bars,
+)
 from barsmith.operators.metrics import compute_metrics, metrics_sql
 from barsmith.operators.payloads import PAYLOAD_CTES, landed_bars, payload_verdicts, rejected_rows
 from barsmith.operators.universe import NAMED_SYMBOLS_SQL, named_symbols
-from barsmith.plans.scratch import new_folder, remove_own_folder
-from barsmith.plans.store import Store
-from barsmith.schemas import KEY
+from barsmith.plans.scratch import written
+from barsmith.plans.store import Appended, Store
+from barsmith.schemas import BAR_COLUMNS, KEY, METRIC_COLUMNS
 
 __all__ = [
     "LoadResult",
@@ -57,12 +66,13 @@ class LoadResult:
 
 
 def _verdicts(payloads: DataFrame) -> DataFrame:
-    """Parsed verdicts of a landing batch, kept for the steps that reuse them.
+    """Parsed verdicts of a landing batch, written once for all the steps that use them."""
+    return written(payload_verdicts(payloads), "verdicts")
 
-    Persisting is safe under executor loss: the landing is immutable, so a
-    recomputed partition is identical.
-    """
-    return payload_verdicts(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+
+def _accepted_symbols(verdicts: DataFrame) -> DataFrame:
+    """Distinct symbols with at least one accepted bar."""
+    return verdicts.where(F.size("entries") > 0).select("symbol").distinct()
 
 
 def _in_universe(df: DataFrame, universe: DataFrame | None) -> DataFrame:
@@ -90,7 +100,7 @@ def load_report(payloads: DataFrame, stored: DataFrame) -> DataFrame:
     the symbol's history after the load, or 0 when its metrics cannot be
     stored. Counts are true totals.
     """
-    verdicts = payload_verdicts(payloads)
+    verdicts = _verdicts(payloads)
     new = insert_new_bars(dedupe_landed_bars(landed_bars(verdicts)), stored)
     return _report(payload_stats(verdicts), new, stored)
 
@@ -116,24 +126,27 @@ def _report(stats: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _ingest(
-    store: Store,
-    verdicts: DataFrame,
-    universe: DataFrame | None,
-    run_ts: dt.datetime,
-) -> tuple[DataFrame, DataFrame]:
-    """Quarantines rejects and appends unseen bars; returns (new bars, run's symbols)."""
-    rejected = rejected_rows(verdicts, "fetch_id", "symbol", "landed_at").distinct()
-    store.append_quarantine(rejected, run_ts)
-    landed = _in_universe(landed_bars(verdicts), universe)
-    run_symbols = landed.select("symbol").distinct()
-    new = insert_new_bars(dedupe_landed_bars(landed), store.bars())
-    appended = store.append_bars(new, run_ts)
-    return appended.rows(), run_symbols
+def _quarantine(store: Store, verdicts: DataFrame, run_ts: dt.datetime) -> None:
+    store.append_quarantine(rejected_rows(verdicts, "fetch_id", "symbol", "landed_at").distinct(), run_ts)
+
+
+def _ingest(store: Store, verdicts: DataFrame, universe: DataFrame | None, run_ts: dt.datetime) -> tuple[Appended, DataFrame, list[int]]:
+    """Quarantines rejects and appends unseen bars; returns what was appended, the run's symbols and their buckets.
+
+    The batch's own symbols tell which buckets to look in, so a load costs what its batch
+    costs, however long the stored history is.
+    """
+    _quarantine(store, verdicts, run_ts)
+    listed = _in_universe(verdicts, universe)
+    run_symbols = _accepted_symbols(listed)
+    buckets = store.buckets_of(run_symbols)
+    new = insert_new_bars(dedupe_landed_bars(landed_bars(listed)), store.bars(buckets))
+    return store.append_bars(new, run_ts), run_symbols, buckets
 
 
-def _history(store: Store, symbols: DataFrame) -> DataFrame:
-    return store.bars().join(symbols, on="symbol", how="left_semi")
+def _refreshed(store: Store, symbols: DataFrame, buckets: list[int]) -> DataFrame:
+    """Metrics over the full stored history of the given symbols."""
+    return compute_metrics(store.bars(buckets).join(symbols, on="symbol", how="left_semi"))
 
 
 def ingest_bars(
@@ -143,8 +156,9 @@ def ingest_bars(
     run_ts = run_ts or utc_now()
     verdicts = _verdicts(payloads)
     universe = None if watchlist is None else named_symbols(watchlist)
-    new, run_symbols = _ingest(store, verdicts, universe, run_ts)
+    appended, run_symbols, buckets = _ingest(store, verdicts, universe, run_ts)
     stats = payload_stats(_in_universe(verdicts, universe))
+    new = appended.rows(buckets)
     inserted = new.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_inserted"))
     report = stats.join(inserted, "symbol", "left").select(
         "symbol",
@@ -153,9 +167,7 @@ def ingest_bars(
         "bars_fetched",
         F.coalesce("bars_inserted", F.lit(0)).cast("bigint").alias("bars_inserted"),
     )
-    report = store.write_report("ingest_reports", report, run_ts)
-    verdicts.unpersist()
-    return LoadResult(new, 0, report, run_symbols)
+    return LoadResult(new, 0, store.write_report("ingest_reports", report, run_ts), run_symbols)
 
 
 def daily_refresh(
@@ -170,10 +182,10 @@ def daily_refresh(
     run_ts = run_ts or utc_now()
     verdicts = _verdicts(payloads)
     universe = None if watchlist is None else named_symbols(watchlist)
-    new, run_symbols = _ingest(store, verdicts, universe, run_ts)
-    fresh = compute_metrics(_history(store, run_symbols))
-    upsert = store.upsert_metrics(fresh, run_ts)
+    appended, run_symbols, buckets = _ingest(store, verdicts, universe, run_ts)
+    upsert = store.upsert_metrics(_refreshed(store, run_symbols, buckets), buckets, run_ts)
     stats = payload_stats(_in_universe(verdicts, universe))
+    new = appended.rows(buckets)
     inserted = new.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_inserted"))
     report = (
         stats.join(inserted, "symbol", "left")
@@ -187,9 +199,7 @@ def daily_refresh(
             F.coalesce("metric_rows", F.lit(0)).cast("bigint").alias("metric_rows"),
         )
     )
-    report = store.write_report("load_reports", report, run_ts)
-    verdicts.unpersist()
-    return LoadResult(new, upsert.rows_written, report, run_symbols)
+    return LoadResult(new, upsert.rows_written, store.write_report("load_reports", report, run_ts), run_symbols)
 
 
 def refresh_metrics(
@@ -201,16 +211,15 @@ def refresh_metrics(
     stored bars (written to the ``skipped_symbols`` side table too).
     """
     run_ts = run_ts or utc_now()
-    bars = store.bars()
-    stored = bars.select("symbol").distinct()
     if watchlist is None:
-        run_symbols = stored
-        skipped = stored.limit(0)
+        run_symbols = store.bars().select("symbol").distinct()
+        buckets, skipped = store.buckets_of(run_symbols), run_symbols.limit(0)
     else:
         universe = named_symbols(watchlist)
-        run_symbols = universe.join(stored, "symbol", "left_semi")
-        skipped = universe.join(stored, "symbol", "left_anti")
-    upsert = store.upsert_metrics(compute_metrics(bars.join(run_symbols, "symbol", "left_semi")), run_ts)
+        buckets = store.buckets_of(universe)
+        stored = store.bars(buckets).select("symbol").distinct()
+        run_symbols, skipped = (universe.join(stored, "symbol", how) for how in ("left_semi", "left_anti"))
+    upsert = store.upsert_metrics(_refreshed(store, run_symbols, buckets), buckets, run_ts, count=False)
     return upsert.rows_written, store.write_report("skipped_symbols", skipped, run_ts).select("symbol")
 
 
@@ -233,9 +242,8 @@ def bootstrap_store(
     run_ts = run_ts or utc_now()
     verdicts = _verdicts(payloads)
     universe = None if watchlist is None else named_symbols(watchlist)
-    _, run_symbols = _ingest(store, verdicts, universe, run_ts)
-    store.upsert_metrics(compute_metrics(_history(store, run_symbols)), run_ts)
-    verdicts.unpersist()
+    _, run_symbols, buckets = _ingest(store, verdicts, universe, run_ts)
+    store.upsert_metrics(_refreshed(store, run_symbols, buckets), buckets, run_ts, count=False)
     listed = universe if universe is not None else store.bars().select("symbol").distinct()
     bars_stored = store.bars().groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_stored"))
     metric_rows = store.metrics().groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows"))
@@ -257,10 +265,11 @@ def seed_from_batch(
     run_ts = run_ts or utc_now()
     verdicts = _verdicts(payloads)
     universe = None if watchlist is None else named_symbols(watchlist)
-    landed = _in_universe(landed_bars(verdicts), universe)
-    batch = dedupe_landed_bars(landed).checkpoint()
-    new = store.append_bars(insert_new_bars(batch, store.bars()), run_ts).rows()
-    upsert = store.upsert_metrics(compute_metrics(batch), run_ts)
+    listed = _in_universe(verdicts, universe)
+    buckets = store.buckets_of(_accepted_symbols(listed))
+    batch = written(dedupe_landed_bars(landed_bars(listed)), "seed-batch")
+    new = store.append_bars(insert_new_bars(batch, store.bars(buckets)), run_ts).rows(buckets)
+    upsert = store.upsert_metrics(compute_metrics(batch), buckets, run_ts)
     inserted = new.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_inserted"))
     report = batch.select("symbol").distinct().join(inserted, "symbol", "left").join(
         upsert.per_symbol, "symbol", "left"
@@ -270,7 +279,6 @@ def seed_from_batch(
         F.coalesce("metric_rows", F.lit(0)).cast("bigint").alias("metric_rows"),
     )
     report = store.write_report("seed_reports", report, run_ts)
-    verdicts.unpersist()
     return LoadResult(new, upsert.rows_written, report, batch.select("symbol").distinct())
 
 
@@ -282,20 +290,28 @@ def import_history(store: Store, rows: DataFrame, run_ts: dt.datetime | None = N
     over its full history. The counts are also kept in the ``import_reports`` table.
     """
     run_ts = run_ts or utc_now()
-    conformed = conform_bars(rows)
+    conformed = written(conform_bars(rows), "conformed-bars")
     refused = rows.join(conformed.where(F.col("reason").isNotNull()).select("row_id", "reason"), "row_id")
     store.write_report("bulk_quarantine", refused, run_ts)
-    appended = store.append_bars(new_bulk_bars(conformed, store.bars()), run_ts)
     symbols = conformed.where(F.col("reason").isNull()).select("symbol").distinct()
-    upsert = store.upsert_metrics(compute_metrics(_history(store, symbols)), run_ts, count=False)
+    buckets = store.buckets_of(symbols)
+    appended = store.append_bars(new_bulk_bars(conformed, store.bars(buckets)), run_ts)
+    upsert = store.upsert_metrics(_refreshed(store, symbols, buckets), buckets, run_ts, count=False)
     report = rows.sparkSession.createDataFrame([(appended.count, upsert.rows_written)], "bars_inserted long, metric_rows long")
     return store.write_report("import_reports", report, run_ts)
 
 
-_INSERT_SCHEMA = (
-    "symbol string, date date, fetch_id bigint, open decimal(12,4), high decimal(12,4), "
-    "low decimal(12,4), close decimal(12,4), volume bigint, day date"
-)
+def _stored_after_each_day(store: Store, fresh: DataFrame, touched: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """What the touched buckets of the metrics layer hold after each day's upsert, with the ``day``.
+
+    ``fresh`` has the metrics that each day computes, and ``touched`` the ``days`` that rewrite a ``bucket``.
+    A row stays from its day on until a later day computes its key anew; stored rows stay from the start.
+    """
+    stamped = fresh.select(store.free_ids("metrics", F.monotonically_increasing_id()), *METRIC_COLUMNS, timestamp_literal(run_ts).alias("calculated_at"), "day")
+    kept = store.metrics().unionByName(stamped, allowMissingColumns=True).withColumn("bucket", store.bucket("symbol"))
+    until = F.lead("day").over(Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("day")))
+    live = F.filter("days", lambda day: (F.col("day").isNull() | (day >= F.col("day"))) & (F.col("until").isNull() | (day < F.col("until"))))
+    return kept.withColumn("until", until).join(touched, "bucket").withColumn("day", F.explode(live)).drop("until", "days")
 
 
 def replay_landing_days(
@@ -305,56 +321,53 @@ def replay_landing_days(
 
     Each day's run sees the stores the earlier days left: its unseen bars are
     appended, then its run's symbols get their metrics recomputed over their
-    full stored history and upserted. The landing is parsed once. Which bars a
-    day appends is also decided once: under first write wins a key is stored
-    by the day its first-landed bar arrived (earlier days cannot have it, later
-    days find it stored), so one plan tags every new bar with that day and each
-    day writes its own slice. The number of days is bounded by the calendar.
+    full stored history and upserted. What every day does is computed up front, by one plan for all days:
+
+    * Under first write wins, a key is stored by the day its first-landed bar arrived.
+    * A day's history of a symbol is what was stored before plus what arrived up to that day,
+      so the metrics of all days come from one set of windows over (day, symbol).
+    * A metrics row stays until a later day computes its key anew.
+
+    All is staged by day, so the loop only copies a day's bars and rewritten buckets into the
+    store. Both are written at the same time, and the next day waits for both. The
+    number of days is bounded by the calendar.
     Returns ``day, payloads, bars_inserted, symbols_refreshed``, also kept in
     the ``replay_days`` side table.
     """
-    base = run_ts or utc_now()
-    verdicts = payload_verdicts(payloads).withColumn("day", F.to_date("landed_at")).checkpoint()
-    universe = None if watchlist is None else named_symbols(watchlist).checkpoint()
-    store.append_quarantine(rejected_rows(verdicts, "fetch_id", "symbol", "landed_at").distinct(), base)
-    landed = _in_universe(landed_bars(verdicts), universe)
-    first = dedupe_landed_bars(landed).join(
-        landed.select("symbol", "date", "fetch_id", F.to_date("landed_at").alias("day")).distinct(),
-        ["symbol", "date", "fetch_id"],
-    )
-    # Both per-day inputs are staged partitioned by day, so each day reads only
-    # its own folder instead of scanning every day's rows.
+    run_ts = run_ts or utc_now()
     spark = payloads.sparkSession
-    work = new_folder(spark, "replay-days")
-    first.join(store.bars().select(*KEY), KEY, "left_anti").write.partitionBy("day").parquet(f"{work}/inserts")
-    landed.select("symbol", F.to_date("landed_at").alias("day")).distinct().write.partitionBy("day").parquet(
-        f"{work}/refreshed"
+    verdicts = written(payload_verdicts(payloads).withColumn("day", F.to_date("landed_at")), "verdicts")
+    _quarantine(store, verdicts, run_ts)
+    listed = _in_universe(verdicts, None if watchlist is None else named_symbols(watchlist))
+    runs = written(listed.where(F.size("entries") > 0).select("day", "symbol").distinct(), "replay-runs")
+    buckets = store.buckets_of(runs)
+    first = first_landed_bars(landed_bars(listed)).join(store.bars(buckets).select(*KEY), KEY, "left_anti")
+    arrived = first.select(store.free_ids("bars", F.monotonically_increasing_id()), *BAR_COLUMNS, timestamp_literal(run_ts).alias("ingested_at"), store.bucket("symbol").alias("bucket"), F.to_date("landed_at").alias("day"))
+    arrived = written(arrived.repartition("day", "bucket"), "replay-bars", "day")
+    history = store.bars(buckets).select("symbol", "date", "close").unionByName(
+        arrived.select("symbol", "date", "close", F.col("day").alias("since")), allowMissingColumns=True
     )
-    inserts = spark.read.schema(_INSERT_SCHEMA).parquet(f"{work}/inserts")
-    refreshed = spark.read.schema("symbol string, day date").parquet(f"{work}/refreshed")
+    known = runs.join(history, "symbol").where("since IS NULL OR since <= day")
+    fresh = compute_metrics(known.select(F.struct("day", "symbol").alias("symbol"), "date", "close"))
+    fresh = fresh.select("symbol.*", *[c for c in METRIC_COLUMNS if c != "symbol"])
+    touched = runs.groupBy(store.bucket("symbol").alias("bucket")).agg(F.collect_set("day").alias("days"))
+    after = written(_stored_after_each_day(store, fresh, touched, run_ts).repartition("day", "bucket"), "replay-metrics", "day")
     per_day = (
         verdicts.groupBy("day")
         .agg(F.count_distinct("fetch_id").alias("payloads"))
-        .join(refreshed.groupBy("day").agg(F.count(F.lit(1)).alias("symbols_refreshed")), "day", "left")
-        .join(inserts.groupBy("day").agg(F.count(F.lit(1)).alias("bars_inserted")), "day", "left")
+        .join(arrived.groupBy("day").agg(F.count("*").alias("bars_inserted")), "day", "left")
+        .join(runs.groupBy("day").agg(F.count("*").alias("symbols_refreshed")), "day", "left")
+        .na.fill(0)
         .orderBy("day")
-        .collect()
-    )
-    summaries = []
-    for i, row in enumerate(per_day):
-        day, day_ts = row["day"], base + dt.timedelta(microseconds=i)
-        n_new, n_run = row["bars_inserted"] or 0, row["symbols_refreshed"] or 0
-        if n_new:
-            store.append_bars(inserts.where(F.col("day") == F.lit(day)), day_ts)
-        if n_run:
-            run_symbols = refreshed.where(F.col("day") == F.lit(day)).select("symbol")
-            store.upsert_metrics(compute_metrics(_history(store, run_symbols)), day_ts, count=False)
-        summaries.append((day, row["payloads"], n_new, n_run))
-    remove_own_folder(spark, work)
-    result = spark.createDataFrame(
-        summaries, "day date, payloads bigint, bars_inserted bigint, symbols_refreshed bigint"
     )
-    return store.write_report("replay_days", result, base).drop("run_ts")
+    report = store.write_report("replay_days", per_day, run_ts).drop("run_ts")
+    with ThreadPoolExecutor(2) as both:
+        for row in report.orderBy("day").collect():
+            steps = [(store.add_bars, arrived, row.bars_inserted), (store.put_metrics, after, row.symbols_refreshed)]
+            running = [both.submit(write, staged.where(F.col("day") == F.lit(row.day)).drop("day")) for write, staged, rows in steps if rows]
+            for step in running:
+                step.result()
+    return report
 
 
 # DuckDB statements of the loads' results, over views named after the tables.

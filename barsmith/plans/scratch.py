@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str, *folders: str) -> DataFrame:
+    """``df`` written once as a table of its own under the checkpoint folder, and read back.
+
+    With ``folders``, each value of these columns gets a folder, so a filter on them reads only that.
+
+    Several steps then share one computation, and a lost executor repeats none of it.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.partitionBy(*folders).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Removes a folder this process created under the checkpoint folder.
 

@@ -61,9 +61,9 @@ class Appended:
     def __init__(self, store: "Store", count: int, first_id: int, last_id: int | None):
         self.store, self.count, self.first_id, self.last_id = store, count, first_id, last_id
 
-    def rows(self) -> DataFrame:
-        """The appended rows, read back from the bar layer by their id range."""
-        bars = self.store.bars()
+    def rows(self, buckets: list[int] | None = None) -> DataFrame:
+        """The appended rows, read back from the bar layer (or only these ``buckets`` of it) by their id range."""
+        bars = self.store.bars(buckets)
         if self.last_id is None:
             return bars.limit(0)
         return bars.where(F.col("id").between(self.first_id, self.last_id))
@@ -163,13 +163,26 @@ class Store:
         return self
 
     # -- reads -------------------------------------------------------------
-    def bars(self) -> DataFrame:
-        """The stored bar layer with its stored columns."""
-        return self.spark.read.schema(with_bucket(BARS)).parquet(self.bars_path).drop(BUCKET)
+    def _layer(self, path: str, schema: T.StructType, buckets: list[int] | None) -> DataFrame:
+        rows = self.spark.read.schema(with_bucket(schema)).parquet(path)
+        return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).drop(BUCKET)
 
-    def metrics(self) -> DataFrame:
-        """The stored metrics layer with its stored columns."""
-        return self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path).drop(BUCKET)
+    def bars(self, buckets: list[int] | None = None) -> DataFrame:
+        """The stored bar layer with its stored columns; only the folders of ``buckets``, if given."""
+        return self._layer(self.bars_path, BARS, buckets)
+
+    def metrics(self, buckets: list[int] | None = None) -> DataFrame:
+        """The stored metrics layer with its stored columns; only the folders of ``buckets``, if given."""
+        return self._layer(self.metrics_path, METRICS, buckets)
+
+    def bucket(self, symbol: str) -> Column:
+        """The bucket of the symbols in a column."""
+        return bucket_of(F.col(symbol), self.buckets)
+
+    def buckets_of(self, symbols: DataFrame) -> list[int]:
+        """The buckets that hold the given symbols: at most one number per folder, whatever the number of symbols."""
+        found = symbols.select(self.bucket("symbol").alias(BUCKET)).distinct()
+        return sorted(r[0] for r in found.collect())
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
@@ -204,6 +217,25 @@ class Store:
             self._next_ids[layer] = 0 if top is None else int(top) + 1
         return self._next_ids[layer]
 
+    def free_ids(self, layer: str, numbers: Column) -> Column:
+        """Distinct ``numbers`` from 0 on, moved past the ids that ``layer`` already uses, as ``id``."""
+        rows = self.bars() if layer == "bars" else self.metrics()
+        return (numbers + F.lit(self._first_free_id(layer, rows.select("id")))).alias("id")
+
+    def add_bars(self, rows: DataFrame) -> None:
+        """Appends complete bar rows, with their ids, times and buckets."""
+        self._next_ids.pop("bars", None)
+        rows.select(*with_bucket(BARS).names).write.mode("append").partitionBy(BUCKET).parquet(self.bars_path)
+
+    def put_metrics(self, rows: DataFrame) -> None:
+        """Replaces the buckets that complete metrics rows belong to by these rows."""
+        self._next_ids.pop("metrics", None)
+        self._replace_buckets(rows)
+
+    def _replace_buckets(self, rows: DataFrame) -> None:
+        overwrite = rows.select(*with_bucket(METRICS).names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        overwrite.partitionBy(BUCKET).parquet(self.metrics_path)
+
     def append_bars(self, new_bars: DataFrame, run_ts: dt.datetime | None = None) -> "Appended":
         """Appends bars of unseen keys with fresh ids and ``ingested_at = run_ts``.
 
@@ -231,38 +263,34 @@ class Store:
         return Appended(self, int(n), start, None if last is None else int(last))
 
     def upsert_metrics(
-        self, new_metrics: DataFrame, run_ts: dt.datetime | None = None, count: bool = True
+        self, new_metrics: DataFrame, buckets: list[int], run_ts: dt.datetime | None = None, count: bool = True
     ) -> UpsertResult:
         """Last write wins on (symbol, date); only touched buckets are rewritten.
 
         Every upserted row gets ``calculated_at = run_ts``, even when no value
-        changed; all other rows keep theirs. Steps:
+        changed; all other rows keep theirs. ``buckets`` must hold every bucket of the new
+        rows' symbols (see :meth:`buckets_of`); no other folder is read or rewritten. Steps:
 
-        1. the touched buckets (at most one value per bucket) are listed, so the
-           old layer is read with static partition pruning;
-        2. old rows of those buckets and the new rows meet in one full outer
+        1. old rows of those buckets and the new rows meet in one full outer
            join on the key; a presence flag takes every new value, nulls
            included, and keeps old rows without a new one unchanged;
-        3. the result goes to a staging table under the checkpoint folder, which
+        2. the result goes to a staging table under the checkpoint folder, which
            cuts the lineage to the files about to be replaced;
-        4. the staged buckets overwrite their folders (dynamic partition overwrite).
+        3. the staged buckets overwrite their folders (dynamic partition overwrite).
 
-        The new rows are read twice, once to list their buckets, and never
-        cached, so adaptive execution keeps sizing every shuffle.
+        The new rows are read once and never cached, so they are computed once and
+        adaptive execution keeps sizing every shuffle.
         """
         run_ts = run_ts or utc_now()
         new = new_metrics.select(*METRIC_COLUMNS)
-        old = self.spark.read.schema(with_bucket(METRICS)).parquet(self.metrics_path)
-        touched = [r[0] for r in new.select(bucket_of(F.col("symbol"), self.buckets)).distinct().collect()]
-        if not touched:
-            return UpsertResult(0, new.groupBy("symbol").agg(F.count(F.lit(1)).alias("metric_rows")))
-        old_touched = old.where(F.col(BUCKET).isin(touched))
-        start = self._first_free_id("metrics", old.select("id"))
+        if not buckets:
+            return UpsertResult(0, self.spark.createDataFrame([], "symbol string, metric_rows bigint"))
+        start = self._first_free_id("metrics", self.metrics().select("id"))
         incoming = new.select(
             *KEY, *[F.col(c).alias(f"new_{c}") for c in METRIC_VALUES], F.lit(True).alias("is_new")
         )
         is_new = F.coalesce(F.col("is_new"), F.lit(False))
-        merged = old_touched.drop(BUCKET).join(incoming, on=KEY, how="full_outer").select(
+        merged = self.metrics(buckets).join(incoming, on=KEY, how="full_outer").select(
             F.when(~is_new, F.col("id")).alias("id"),
             *KEY,
             *[F.when(is_new, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in METRIC_VALUES],
@@ -292,9 +320,7 @@ class Store:
             if count
             else None
         )
-        staged.drop("upserted").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            BUCKET
-        ).parquet(self.metrics_path)
+        self._replace_buckets(staged)
         remove_own_folder(self.spark, staged_path)
         if per_symbol is None:
             per_symbol = self.spark.createDataFrame([], "symbol string, metric_rows bigint")

@@ -13,13 +13,13 @@ def test_nan_metrics_read_back_as_null(spark):
     # A made-up metrics row as a database returns it: doubles, undefined values as NaN.
     nan = math.nan
     raw = spark.createDataFrame(
-        [(1, "AAPL", dt.date(2024, 1, 2), 182.5, 181.25, 181.25, 181.25, nan, 0.0138888, nan, dt.datetime(2024, 1, 3))],
+        [(7, "QRST", dt.date(2025, 6, 3), 41.2, 40.75, 40.75, 40.75, nan, 0.0222777, nan, dt.datetime(2025, 6, 4))],
         "id long, symbol string, date date, close double, ma_7 double, ma_21 double, ma_50 double, "
         "volatility_21 double, daily_return double, cumulative_return double, calculated_at timestamp_ntz",
     )
     (row,) = mask_nan_metrics(raw).collect()
     assert row.volatility_21 is None and row.cumulative_return is None
-    assert row.daily_return == Decimal("0.013889") and row.ma_7 == Decimal("181.2500")
+    assert row.daily_return == Decimal("0.022278") and row.ma_7 == Decimal("40.7500")
 
 
 def test_masking_subquery_names_every_metric():

@@ -49,7 +49,7 @@ def weekdays(start: dt.date, n: int) -> list[dt.date]:
 
 def bars_frame(spark, symbol: str, closes: list[str], start=dt.date(2025, 3, 3)):
     rows = [
-        (i, symbol, d, Decimal(c) - 1, Decimal(c) + 2, Decimal(c) - 2, Decimal(c), 1_200, dt.datetime(2025, 9, 1))
+        (i, symbol, d, Decimal(c), Decimal(c) + Decimal("0.45"), Decimal(c) - Decimal("0.7"), Decimal(c), 1_200, dt.datetime(2025, 9, 1))
         for i, (d, c) in enumerate(zip(weekdays(start, len(closes)), closes))
     ]
     return spark.createDataFrame(rows, BARS)

@@ -21,7 +21,7 @@ from barsmith.schemas import LANDING
 T0 = dt.datetime(2026, 10, 1, 18, 0, 0)
 
 
-def entry(o="181.5000", h="184.5000", lo="180.5000", c="182.5000", v="50000000"):
+def entry(o="24.1000", h="25.3500", lo="23.7500", c="24.8600", v="731900"):
     e = {"1. open": o, "2. high": h, "3. low": lo, "4. close": c, "5. volume": v}
     return {k: x for k, x in e.items() if x is not None}
 
@@ -61,7 +61,15 @@ CASES = [
     (good(c="1e3"), "AAPL", "ok", "bad_entry", 0),
     (good(), "ABCDEFGHIJK", "ok", "symbol_too_long", 0),
     (good(o="0.0000", lo="-1", h="-2"), "AAPL", "ok", None, 1),
-    (series(**{"2024-01-02": entry(), "2024-01-03": entry(c="183.0000")}), " aapl", "ok", None, 2),
+    # Text that forgiving readers take for JSON.
+    ("{'Note': 'x'}", "AAPL", "malformed", "malformed", 0),
+    (good().replace('"', "'"), "AAPL", "malformed", "malformed", 0),
+    ('{"Note": "two\nlines"}', "AAPL", "malformed", "malformed", 0),
+    ('{"Time Series (Daily)": {}, "x": NaN}', "AAPL", "malformed", "malformed", 0),
+    ('{"Note": "two\\nlines"}', "AAPL", "rate_limit", "rate_limit", 0),
+    (good(date="0000-01-02"), "AAPL", "ok", "bad_entry", 0),
+    (good(date="0001-01-01"), "AAPL", "ok", None, 1),
+    (series(**{"2024-01-02": entry(), "2024-01-03": entry(c="25.0200")}), " aapl", "ok", None, 2),
 ]
 
 
@@ -97,7 +105,7 @@ def test_bars_of_accepted_responses(spark, landed):
     for i, (*_, n) in enumerate(CASES):
         assert per_fetch.get(i, 0) == n, (i, CASES[i][0])
     first = [b for b in bars if b.fetch_id == 0][0]
-    assert (first.symbol, first.date, first.close, first.volume) == ("AAPL", dt.date(2024, 1, 2), Decimal("182.5000"), 50000000)
+    assert (first.symbol, first.date, first.close, first.volume) == ("AAPL", dt.date(2024, 1, 2), Decimal("24.8600"), 731900)
     # An untrimmed request keeps its spelling.
     assert {b.symbol for b in bars if b.fetch_id == len(CASES) - 1} == {" AAPL"}
 

@@ -84,7 +84,7 @@ def test_store_upsert_touches_only_its_symbols(spark, sf0001):
     store = store_from(spark, sf0001, buckets=3)
     before = {(r.symbol, r.date): r for r in store.metrics().collect()}
     one = store.bars().where("symbol = 'ZQVX'")
-    result = store.upsert_metrics(compute_metrics(one), RUN1)
+    result = store.upsert_metrics(compute_metrics(one), store.buckets_of(one), RUN1)
     after = {(r.symbol, r.date): r for r in store.metrics().collect()}
     assert result.rows_written == one.count()
     for key, row in before.items():
@@ -126,6 +126,7 @@ def test_conform_rounds_and_gives_reasons(spark):
         "missing": good[:2] + (None,) + good[3:],
         "symbol_too_long": ("ABCDEFGHIJK", *good[1:]),
         "bad_date": ("abc", "2024-02-30", *good[2:]),
+        "bad_date ": ("abc", "0000-01-02", *good[2:]),
         "bad_price": good[:3] + ("1e2",) + good[4:],
         "price_overflow": good[:2] + ("123456789.5",) + good[3:],
         "bad_volume": good[:6] + ("1.5",),
@@ -133,7 +134,7 @@ def test_conform_rounds_and_gives_reasons(spark):
     rows = spark.createDataFrame([(i, *r) for i, r in enumerate([good, *bad.values()])], BULK_BARS)
     fitted = {r.row_id: r for r in conform_bars(rows).collect()}
     assert (fitted[0].symbol, fitted[0].open, fitted[0].volume, fitted[0].reason) == ("ABC", Decimal("1.0001"), 100, None)
-    assert [fitted[i].reason for i in range(1, 7)] == list(bad) and fitted[3].symbol is None
+    assert [fitted[i].reason for i in range(1, 8)] == [reason.strip() for reason in bad] and fitted[3].symbol is None
 
 
 def test_reopened_store_keeps_its_buckets_and_unique_keys(spark, sf0001):
@@ -142,7 +143,7 @@ def test_reopened_store_keeps_its_buckets_and_unique_keys(spark, sf0001):
         Store(spark, store.root, buckets=6)
     again = Store(spark, store.root)
     assert again.buckets == 5
-    again.upsert_metrics(compute_metrics(again.bars()))
+    again.upsert_metrics(compute_metrics(again.bars()), again.buckets_of(again.bars()))
     metrics = again.metrics()
     assert metrics.count() == metrics.select("symbol", "date").distinct().count()
 
@@ -182,3 +183,37 @@ def test_bulk_import_reports_and_sets_rows_aside(spark):
     assert [(r.row_id, r.reason) for r in refused] == [(3, "bad_price")]
     again = loads.import_history(store, rows, RUN2).first()
     assert (again.bars_inserted, again.metric_rows) == (0, 2)
+
+
+def test_a_load_reads_only_its_buckets_and_parses_once(spark, sf0001):
+    store = store_from(spark, sf0001, buckets=8)
+    payloads = tables.read_payloads(spark, sf0001).where("upper(symbol) = 'ZQVX'")
+    (own,) = store.buckets_of(payloads.select(F.upper("symbol").alias("symbol")))
+    for path in (store.bars_path, store.metrics_path):  # files that no reader can open, in every other bucket
+        for bucket in set(range(8)) - {own}:
+            spark.createDataFrame([("not Parquet",)], "value string").coalesce(1).write.mode("append").text(f"{path}/bucket={bucket}")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    result = loads.daily_refresh(store, payloads.mapInArrow(counted, payloads.schema), None, RUN1)
+    assert result.metrics_written > 0 and result.report.count() == 1
+    assert scanned.value == payloads.count()
+    scanned.value = 0
+    loads.load_report(payloads.mapInArrow(counted, payloads.schema), tables.read_bars(spark, sf0001)).collect()
+    assert scanned.value == payloads.count()
+
+
+def test_stamp_audit_refreshes_symbols_without_landed_bars(spark, sf0001, monkeypatch):
+    from barsmith import jobs
+
+    stores = []
+    copy = jobs._store_copy
+    monkeypatch.setattr(jobs, "_store_copy", lambda *args: stores.append(copy(*args)) or stores[-1])
+    jobs.stamp_audit(spark, sf0001, RUN2)
+    (store,) = stores
+    computed = compute_metrics(store.bars()).select("symbol").distinct()
+    assert {r.calculated_at for r in store.metrics().join(store.bars(), ["symbol", "date"], "left_semi").join(computed, "symbol", "left_semi").collect()} == {RUN2}
