@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.time import utc_now
 from barsmith.operators import bars as B
+from barsmith.operators import history as H
 from barsmith.operators import metrics as X
+from barsmith.operators import outages as O
 from barsmith.operators import pages as G
 from barsmith.operators import payloads as P
 from barsmith.operators import reports as R
+from barsmith.operators import risk as K
 from barsmith.operators import splits as Q
 from barsmith.operators import universe as U
+from barsmith.operators import versions as V
 from barsmith.plans import loads as L
 from barsmith.plans.scratch import new_folder, written
 from barsmith.plans.store import Store, suggested_buckets
@@ -63,6 +67,7 @@ SELECT symbol, date, open, high, low, close, volume FROM daily_prices
 WHERE symbol = 'ZQVX' ORDER BY date
 """
 SPLIT_CANDIDATES_SQL = f"WITH bars AS ({B.WITH_BULK_BARS_SQL}) SELECT * FROM ({Q.SPLIT_CANDIDATES_SQL}) s"
+MAX_DRAWDOWN_SQL = f"WITH bars AS ({B.WITH_BULK_BARS_SQL}) SELECT * FROM ({K.MAX_DRAWDOWN_SQL}) s"
 UNIFY_SYMBOLS_SQL = f"WITH unified AS ({B.UNIFIED_BARS_SQL}) SELECT * FROM ({X.metrics_sql('unified')}) m"
 METRICS_FOR_RANGE_SQL = f"""
 SELECT * FROM ({X.COMPUTE_METRICS_SQL}) m WHERE date BETWEEN DATE '2026-06-01' AND DATE '2026-08-31'
@@ -176,6 +181,21 @@ def split_adjusted_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return Q.split_adjusted_metrics(_bars_with_bulk(spark, folder))
 
 
+def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's largest fall from an earlier peak, with splits taken out."""
+    return K.max_drawdown(_bars_with_bulk(spark, folder))
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each symbol moves with the market."""
+    return K.market_beta(written(_bars_with_bulk(spark, folder), "bars-with-bulk"))
+
+
+def plan_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that would complete the listed symbols' histories."""
+    return U.plan_fetches(T.read_watchlist(spark, folder), T.read_bars(spark, folder))
+
+
 def settled_bars(spark: SparkSession, folder: str) -> DataFrame:
     """A corrected copy of the bar layer, written as its own table."""
     return written(B.settled_bars(_landed(spark, folder), T.read_bars(spark, folder)), "settled-bars")
@@ -350,6 +370,32 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     return L.load_report(T.read_payloads(spark, folder), T.read_bars(spark, folder))
 
 
+def vendor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which the vendor kept failing or refusing requests."""
+    return O.vendor_outages(written(P.payload_verdicts(T.read_payloads(spark, folder)), "verdicts"))
+
+
+def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every bar with its period, written as its own table."""
+    return written(V.bar_versions(_landed(spark, folder), T.read_bars(spark, folder)), "bar-versions")
+
+
+def metrics_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's metrics as they stood on every day it was fetched, written as their own table."""
+    landed = P.landed_bars(written(P.payload_verdicts(T.read_payloads(spark, folder)), "verdicts"))
+    return written(V.metrics_as_known(landed, V.bar_versions(landed, T.read_bars(spark, folder))), "metrics-as-known")
+
+
+def clean_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean history per ticker, written as its own table; what can't be used is set aside with its reason."""
+    verdicts = written(P.payload_verdicts(T.read_payloads(spark, folder)), "verdicts")
+    rows = T.read_bulk_bars(spark, folder)
+    conformed = written(B.conform_bars(rows), "conformed-bars")
+    written(P.quarantine_verdicts(verdicts), "refused-responses")
+    written(rows.join(conformed.where("reason IS NOT NULL").select("row_id", "reason"), "row_id"), "refused-bulk-rows")
+    return written(H.clean_history(P.landed_bars(verdicts), T.read_bars(spark, folder), conformed), "clean-history")
+
+
 # -- loads --------------------------------------------------------------------
 def stamp_audit(spark: SparkSession, folder: str, run_ts: dt.datetime = AUDIT_RUN_TS) -> DataFrame:
     """Loads every landed response and refreshes all metrics at ``run_ts``; returns each bar's ingestion time."""

@@ -30,6 +30,7 @@ __all__ = [
     "MOVING_AVERAGE_WINDOWS",
     "VOLATILITY_WINDOW",
     "PERIODS_PER_YEAR",
+    "metric_rows",
     "metric_frame",
     "compute_metrics",
     "daily_return",
@@ -53,18 +54,19 @@ def series_window() -> Window:
     return Window.partitionBy("symbol").orderBy("date")
 
 
-def metric_frame(
+def metric_rows(
     bars: DataFrame,
     ma_windows: tuple[int, ...] = MOVING_AVERAGE_WINDOWS,
     vol_window: int = VOLATILITY_WINDOW,
     periods_per_year: int = PERIODS_PER_YEAR,
 ) -> DataFrame:
-    """Rounded metrics of the kept symbols, plus the unrounded daily return.
+    """Rounded metrics of every bar, with the unrounded daily return and whether a value doesn't fit its column.
 
     Columns: ``symbol, date, close, ma_<k>..., volatility_21, daily_return,
-    cumulative_return, raw_return``. ``raw_return`` is the double-precision
+    cumulative_return, raw_return, unstorable``. ``raw_return`` is the double-precision
     return before rounding; the volatility column is named ``volatility_21``
-    whatever ``vol_window`` is, as the stored layer names it.
+    whatever ``vol_window`` is, as the stored layer names it. ``symbol`` can be of any type that
+    tells series apart.
     """
     w = series_window()
     close = F.col("close").cast("double")
@@ -105,7 +107,7 @@ def metric_frame(
         "raw_volatility",
         "raw_cumulative",
     )
-    overflow = reduce(
+    unstorable = reduce(
         or_,
         [
             F.col(raw).isNotNull() & F.col(out).isNull()
@@ -116,19 +118,13 @@ def metric_frame(
             )
         ],
     )
-    flagged = rounded.select(
-        "*", F.max(overflow.cast("int")).over(Window.partitionBy("symbol")).alias("overflows")
-    )
-    return flagged.where(F.col("overflows") == 0).select(
-        "symbol",
-        "date",
-        "close",
-        *ma_names,
-        "volatility_21",
-        "daily_return",
-        "cumulative_return",
-        "raw_return",
-    )
+    return rounded.withColumn("unstorable", unstorable).drop("raw_volatility", "raw_cumulative")
+
+
+def metric_frame(bars: DataFrame, **settings) -> DataFrame:
+    """:func:`metric_rows` of the symbols whose values all fit their columns."""
+    dropped = F.max(F.col("unstorable").cast("int")).over(Window.partitionBy("symbol"))
+    return metric_rows(bars, **settings).withColumn("dropped", dropped).where("dropped = 0").drop("dropped", "unstorable")
 
 
 def compute_metrics(bars: DataFrame) -> DataFrame:
@@ -167,9 +163,8 @@ def volatility_21(
 
 
 #: The metrics in DuckDB SQL over a relation of bars named by ``{source}``,
-#: an independent statement of the same rules. Averages use integer
-#: arithmetic, rounding half away from zero exactly; a symbol with an
-#: unstorable value is dropped.
+#: an independent statement of the same rules, up to the last relation ``c``. Averages use integer
+#: arithmetic, rounding half away from zero exactly.
 METRICS_SQL_TEMPLATE = """
 WITH r AS (
   SELECT symbol, date, close, CAST(close * 10000 AS HUGEINT) AS u,
@@ -202,20 +197,24 @@ WITH r AS (
          TRY_CAST(cum AS DECIMAL(12, 6)) AS cumulative_return
   FROM s
 )
-SELECT symbol, date, close, ma_7, ma_21, ma_50, volatility_21, daily_return, cumulative_return
-FROM c
-WHERE symbol NOT IN (
-  SELECT symbol FROM c
-  WHERE (vol IS NOT NULL AND volatility_21 IS NULL)
-     OR (ret IS NOT NULL AND daily_return IS NULL)
-     OR (cum IS NOT NULL AND cumulative_return IS NULL)
-)
 """
+#: Whether a row of the last relation holds a value that doesn't fit its column.
+UNSTORABLE_SQL = """(vol IS NOT NULL AND volatility_21 IS NULL) OR (ret IS NOT NULL AND daily_return IS NULL)
+  OR (cum IS NOT NULL AND cumulative_return IS NULL)"""
+METRIC_NAMES_SQL = "close, ma_7, ma_21, ma_50, volatility_21, daily_return, cumulative_return"
 
 
 def metrics_sql(source: str) -> str:
     """The metrics SQL over the bars relation ``source``."""
-    return METRICS_SQL_TEMPLATE.replace("{source}", source)
+    rows = METRICS_SQL_TEMPLATE.replace("{source}", source)
+    return f"{rows}SELECT symbol, date, {METRIC_NAMES_SQL} FROM c WHERE symbol NOT IN (SELECT symbol FROM c WHERE {UNSTORABLE_SQL})"
+
+
+def latest_metrics_sql(source: str) -> str:
+    """The latest row of every series of ``source``, unless one of its own values doesn't fit."""
+    rows = METRICS_SQL_TEMPLATE.replace("{source}", source)
+    latest = "SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1"
+    return f"{rows}SELECT symbol, date, {METRIC_NAMES_SQL} FROM ({latest}) l WHERE NOT ({UNSTORABLE_SQL})"
 
 
 #: Metrics of every stored bar.

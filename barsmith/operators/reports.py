@@ -273,6 +273,11 @@ WHERE low > high OR open < low OR open > high OR close < low OR close > high
 """
 
 
+def numbered_trading_days(bars: DataFrame) -> DataFrame:
+    """``date, day``: every date with a bar of some symbol, numbered from 1. Its size is bounded by the calendar."""
+    return bars.select("date").distinct().withColumn("day", F.row_number().over(Window.orderBy("date")))
+
+
 def history_gaps(bars: DataFrame) -> DataFrame:
     """Pairs of consecutive bars of a symbol with trading days missing between them.
 
@@ -280,7 +285,7 @@ def history_gaps(bars: DataFrame) -> DataFrame:
     numbered once, so a gap is a jump in the numbers. There is one row per day in
     that calendar, whatever the number of symbols.
     """
-    days = bars.select("date").distinct().withColumn("day", F.row_number().over(Window.orderBy("date")))
+    days = numbered_trading_days(bars)
     series = Window.partitionBy("symbol").orderBy("date")
     steps = bars.select("symbol", "date").join(days, "date").select(
         "symbol",

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from barsmith.operators.metrics import compute_metrics, series_window
 from barsmith.schemas import METRIC_COLUMNS, PRICE
 
-__all__ = ["split_candidates", "split_adjusted_metrics"]
+__all__ = ["with_factors", "split_candidates", "adjusted_closes", "split_adjusted_metrics"]
 
 FACTORS = (2, 3, 4)
 #: Holds a price divided by a product of factors with all digits of a double.
 ADJUSTED = "decimal(32,24)"
 
 
-def _with_factor(bars: DataFrame) -> DataFrame:
+def with_factors(bars: DataFrame) -> DataFrame:
     """The bars with their previous bar's values and ``factor``, null where no split shows.
 
     Bounds are inclusive and compared in decimals, so they are exact.
@@ -45,21 +45,24 @@ def _with_factor(bars: DataFrame) -> DataFrame:
 def split_candidates(bars: DataFrame) -> DataFrame:
     """Bars whose close times 2, 3 or 4 is within 10% of the previous close, and whose
     volume is within 40% of that multiple of the previous volume."""
-    return _with_factor(bars).where(F.col("factor").isNotNull()).select(
+    return with_factors(bars).where(F.col("factor").isNotNull()).select(
         "symbol", "date", "factor", "previous_close", "close", "previous_volume", "volume"
     )
 
 
+def adjusted_closes(bars: DataFrame) -> DataFrame:
+    """``symbol, date, close`` with closes divided by the factors of all later splits, not rounded."""
+    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    divisor = F.coalesce(F.product("factor").over(later), F.lit(1.0))
+    return with_factors(bars).select("symbol", "date", (F.col("close").cast("double") / divisor).cast(ADJUSTED).alias("close"))
+
+
 def split_adjusted_metrics(bars: DataFrame) -> DataFrame:
-    """The stored metrics over closes divided by the factors of all later splits.
+    """The stored metrics over :func:`adjusted_closes`.
 
-    Closes are divided before anything is rounded; a symbol without splits keeps its
-    ordinary metrics. All windows share the shuffle on ``symbol``.
+    A symbol without splits keeps its ordinary metrics. All windows share the shuffle on ``symbol``.
     """
-    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    divisor = F.coalesce(F.product("factor").over(later), F.lit(1.0))
-    adjusted = _with_factor(bars).select("symbol", "date", (F.col("close").cast("double") / divisor).cast(ADJUSTED).alias("close"))
-    return compute_metrics(adjusted).withColumn("close", F.round("close", 12).cast(PRICE)).select(*METRIC_COLUMNS)
+    return compute_metrics(adjusted_closes(bars)).withColumn("close", F.round("close", 12).cast(PRICE)).select(*METRIC_COLUMNS)
 
 
 #: DuckDB statement over a relation ``bars``.
