@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from barsmith.llm.folds import held_out
+from barsmith.llm.sampling import sample_of_each
 
 WINDOW = 256
 EMBEDDING = 8
@@ -128,9 +128,9 @@ def train_language_model(labelled: DataFrame) -> ByteNetwork | None:
     """
     hashed = F.xxhash64("doc_id")
     start = 1 + F.pmod(hashed, F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(1)))
-    excerpts = labelled.where("lang is not null and text is not null").select("lang", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("part"), hashed.alias("order"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    rows = excerpts.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("lang", "part").collect()
+    known = labelled.where("lang is not null and text is not null")
+    excerpts = known.select("doc_id", "lang", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("part"))
+    rows = sample_of_each(excerpts, "lang", SAMPLE_PER_LANGUAGE).select("lang", "part").collect()
     rows = sorted((r.lang, r.part) for r in rows if has_letter(r.part))
     if not rows:
         return None

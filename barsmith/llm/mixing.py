@@ -14,9 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from barsmith.llm.folds import held_out
+from barsmith.llm.sampling import sample_of_each
 from barsmith.llm.storage import staged
 
 WORD_BUCKETS = 4096
@@ -36,14 +36,13 @@ def word_buckets(docs: DataFrame) -> DataFrame:
 
 def domain_sample(docs: DataFrame, domain: Column, size: int = SAMPLE_PER_DOMAIN) -> DataFrame:
     """``doc_id, text, domain`` of at most ``size`` documents a domain, chosen by hash."""
-    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.select("doc_id", domain.alias("domain")).where("domain is not null").withColumn("rank", rank).where(F.col("rank") <= size)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id")
+    chosen = sample_of_each(docs.select("doc_id", domain.alias("domain")).where("domain is not null"), "domain", size)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
 
 
 def domain_weights(labelled: DataFrame) -> tuple[list[str], DataFrame]:
     """The domains in order, and for every word bucket its log probability in each (``bucket, w0, w1, ...``)."""
-    counts = word_buckets(labelled).join(F.broadcast(labelled.select("doc_id", "domain")), "doc_id").groupBy("domain", "bucket").count()
+    counts = word_buckets(labelled).join(F.broadcast(labelled.select("doc_id", "domain").distinct()), "doc_id").groupBy("domain", "bucket").count()
     counts = staged(counts, "domain-words")
     domains = [r.domain for r in counts.select("domain").distinct().orderBy("domain").collect()]
     totals = {r.domain: r.n for r in counts.groupBy("domain").agg(F.sum("count").alias("n")).collect()}
@@ -61,19 +60,21 @@ def all_buckets(spark: SparkSession) -> DataFrame:
 
 
 def memberships(docs: DataFrame, labelled: DataFrame) -> tuple[list[str], DataFrame]:
-    """The domains, and ``doc_id, n_tokens, p0, p1, ...``: each document's probability for every domain.
+    """The domains, and ``doc_id, copies, n_tokens, p0, p1, ...``: each document's probability for every domain.
+
+    Rows that share a ``doc_id`` are one document with several ``copies``, whose tokens are added up.
 
     A text without words, null ones included, has no tokens and belongs to all domains alike.
     """
     domains, weights = domain_weights(labelled)
     names = [f"w{i}" for i in range(len(domains))]
     sums = word_buckets(docs).join(F.broadcast(weights), "bucket").groupBy("doc_id").agg(F.count("*").alias("n_tokens"), *[F.sum(w).alias(w) for w in names])
-    rows = docs.select("doc_id").join(sums, "doc_id", "left").na.fill(0)
+    rows = docs.groupBy("doc_id").agg(F.count("*").alias("copies")).join(sums, "doc_id", "left").na.fill(0, ["n_tokens", *names])
     share = F.lit(float(EVIDENCE_WORDS)) / F.greatest("n_tokens", F.lit(EVIDENCE_WORDS))
     best = F.greatest(*names) if len(names) > 1 else F.col(names[0])
-    odds = rows.select("doc_id", "n_tokens", *[F.exp((F.col(w) - best) * share).alias(w) for w in names])
+    odds = rows.select("doc_id", "copies", "n_tokens", *[F.exp((F.col(w) - best) * share).alias(w) for w in names])
     total = sum((F.col(w) for w in names[1:]), F.col(names[0]))
-    return domains, odds.select("doc_id", "n_tokens", *[(F.col(w) / total).alias(f"p{i}") for i, w in enumerate(names)])
+    return domains, odds.select("doc_id", "copies", "n_tokens", *[(F.col(w) / total).alias(f"p{i}") for i, w in enumerate(names)])
 
 
 def fit_rates(members: DataFrame, shares: list[float] | None = None) -> DataFrame:
@@ -108,34 +109,37 @@ def fit_rates(members: DataFrame, shares: list[float] | None = None) -> DataFram
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] | None = None) -> DataFrame:
-    """``doc_id, n_tokens, domain, membership, rate`` of every document.
+    """``doc_id, n_tokens, domain, membership, rate`` of every document; rows that share a ``doc_id`` are one document.
 
     ``labelled`` has ``doc_id, text, domain``. ``membership`` maps each domain to its
     probability and ``domain`` is the likeliest one. Without labelled documents every rate
     is one, and ``domain`` is null.
     """
     if labelled.isEmpty():
-        none = F.lit(None).cast("string")
-        return docs.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), none.alias("domain"), F.lit(None).cast("map<string,double>").alias("membership"), F.lit(1.0).alias("rate"))
+        words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\t-\r]+"), lambda word: word != ""))
+        counted = docs.groupBy("doc_id").agg(F.max(words).cast("long").alias("n_tokens"))
+        unknown = {"domain": F.lit(None).cast("string"), "membership": F.lit(None).cast("map<string,double>"), "rate": F.lit(1.0)}
+        return counted.select("doc_id", "n_tokens", *[value.alias(name) for name, value in unknown.items()])
     domains, members = memberships(docs, labelled)
     members = staged(members, "memberships")
     rated = fit_rates(members, shares and [shares[d] for d in domains])
     chances = [F.col(f"p{i}") for i in range(len(domains))]
     likeliest = F.array_max(F.array(*[F.struct(p.alias("chance"), F.lit(-i).alias("order"), F.lit(d).alias("domain")) for i, (p, d) in enumerate(zip(chances, domains, strict=True))]))["domain"]
     pairs = [x for p, d in zip(chances, domains, strict=True) for x in (F.lit(d), p)]
-    return rated.select("doc_id", "n_tokens", likeliest.alias("domain"), F.create_map(*pairs).alias("membership"), "rate")
+    n_tokens = F.floor(F.col("n_tokens") / F.col("copies")).alias("n_tokens")
+    return rated.select("doc_id", n_tokens, likeliest.alias("domain"), F.create_map(*pairs).alias("membership"), "rate")
 
 
 def draw_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as its rate says, with ``rate`` and ``copy`` (from one).
 
-    The fraction of a rate is drawn by a hash of ``doc_id``, so a repeated task draws the same.
+    The fraction of a rate is drawn by a hash of ``doc_id``, so a repeated task draws the same. ``rates`` has one
+    row a ``doc_id``; rows that share one are each drawn as often. Rows without a ``doc_id`` go.
     """
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
     copies = (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
-    drawn = rates.select("doc_id", "rate", copies.alias("_copies")).where("_copies > 0")
-    kept = docs.drop("rate", "copy").join(drawn, "doc_id")
-    return kept.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies")
+    drawn = rates.where(copies > 0).select("doc_id", "rate", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+    return docs.drop("rate", "copy").join(drawn, "doc_id")
 
 
 def language_mixture(spark: SparkSession, folder: str) -> DataFrame:

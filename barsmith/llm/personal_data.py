@@ -11,6 +11,8 @@ Its probabilities train a logistic classifier on the span's looks, which decides
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -81,10 +83,13 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int, str]]:
     """Loose spans outside the taken ones, each with its votes and looks as a short code."""
     found = []
+    in_order = sorted((start, end) for _, start, end in taken)
+    starts, reach = [start for start, _ in in_order], list(accumulate((end for _, end in in_order), max))
     for kind, (loose, exact) in LOOSE_KINDS.items():
         for m in loose.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for _, a, b in taken):
+            before_end = bisect_left(starts, end)
+            if before_end and reach[before_end - 1] > start:
                 continue
             span, before = m[0], text[max(0, start - CONTEXT_CHARS) : start]
             has_digit = any(c.isdigit() for c in span)
@@ -162,32 +167,35 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with every found span replaced by its kind in brackets; all columns stay.
+    """The documents with every found span replaced by its kind in brackets; all rows and columns stay.
 
-    Spans that overlap are replaced as one. A column ``n_chars`` is left as it was.
+    A first pass over the texts tells which looks the classifier accepts, and a second one masks, so no
+    row has to meet its spans again. Spans that overlap are replaced as one. A column ``n_chars`` is left as it was.
     """
-    spans = find_personal_data(docs).select("doc_id", F.concat("base", "added").alias("_spans")).where(F.size("_spans") > 0)
+    accepted = frozenset(accepted_codes(staged(scan(docs).select("loose"), "personal-data")))
     names = docs.columns
     at = names.index("text")
 
+    def hidden(text: str | None) -> str | None:
+        spans = base_spans(text or "")
+        spans += [(kind, start, end) for kind, start, end, code in candidates(text or "", spans) if f"{kind}:{code}" in accepted]
+        return replace_spans(text, spans) if spans else text
+
     def masked(batches):
         for batch in batches:
-            found = batch.column(batch.num_columns - 1).to_pylist()
-            texts = [t if not s else replace_spans(t, s) for t, s in zip(batch.column(at).to_pylist(), found, strict=True)]
-            columns = [batch.column(i) for i in range(batch.num_columns - 1)]
-            columns[at] = pa.array(texts, pa.string())
+            columns = list(batch.columns)
+            columns[at] = pa.array([hidden(t.as_py()) for t in columns[at]], pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    joined = docs.join(spans, "doc_id", "left").select(*[docs[c] for c in names], "_spans")
-    return joined.mapInArrow(masked, docs.schema)
+    return docs.mapInArrow(masked, docs.schema)
 
 
-def replace_spans(text: str, spans: list[dict]) -> str:
+def replace_spans(text: str, spans: list[tuple[str, int, int]]) -> str:
     out, end = [], 0
-    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if span["start"] >= end:
-            out += [text[end : span["start"]], f"[{span['kind']}]"]
-        end = max(end, span["end"])
+    for kind, start, stop in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= end:
+            out += [text[end:start], f"[{kind}]"]
+        end = max(end, stop)
     return "".join([*out, text[end:]])
 
 
