@@ -1,6 +1,6 @@
 """Cleans and mixes a document corpus in stages, each written to storage before the next.
 
-In order: documents without any letter go, one document of each group of
+In order: documents without any letter go and missing languages are filled in, one document of each group of
 near duplicates stays, documents that contain benchmark items go, personal data is
 masked, and the rest is drawn so that the languages come closer together.
 
@@ -24,9 +24,13 @@ from barsmith.llm.storage import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any letter, null and empty ones included."""
+    """Drops documents without any letter, null and empty ones included, and names the language where ``lang`` is null."""
     found = identify_languages(docs, train_language_model(docs.where(~held_out())))
-    return docs.join(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    named = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))  # rows can share a doc_id
+    joined = docs.alias("doc").join(named.alias("named"), F.col("doc.doc_id") == F.col("named.doc_id"), "left")
+    known = joined.where(F.coalesce(F.col("named.lang_pred") != UNKNOWN, F.lit(True)))
+    filled = F.coalesce("doc.lang", "named.lang_pred").alias("lang")
+    return known.select(*[filled if c == "lang" else F.col(f"doc.{c}") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
