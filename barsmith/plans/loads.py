@@ -37,7 +37,7 @@ from barsmith.operators.bars import (
 from barsmith.operators.metrics import compute_metrics, metrics_sql
 from barsmith.operators.payloads import PAYLOAD_CTES, landed_bars, payload_verdicts, rejected_rows
 from barsmith.operators.universe import NAMED_SYMBOLS_SQL, named_symbols
-from barsmith.plans.scratch import written
+from barsmith.plans.scratch import new_folder, remove_own_folder, written
 from barsmith.plans.store import Appended, Store
 from barsmith.schemas import BAR_COLUMNS, KEY, METRIC_COLUMNS
 
@@ -138,7 +138,7 @@ def _ingest(store: Store, verdicts: DataFrame, universe: DataFrame | None, run_t
     """
     _quarantine(store, verdicts, run_ts)
     listed = _in_universe(verdicts, universe)
-    run_symbols = _accepted_symbols(listed)
+    run_symbols = written(_accepted_symbols(listed), "run-symbols")
     buckets = store.buckets_of(run_symbols)
     new = insert_new_bars(dedupe_landed_bars(landed_bars(listed)), store.bars(buckets))
     return store.append_bars(new, run_ts), run_symbols, buckets
@@ -343,7 +343,8 @@ def replay_landing_days(
     buckets = store.buckets_of(runs)
     first = first_landed_bars(landed_bars(listed)).join(store.bars(buckets).select(*KEY), KEY, "left_anti")
     arrived = first.select(store.free_ids("bars", F.monotonically_increasing_id()), *BAR_COLUMNS, timestamp_literal(run_ts).alias("ingested_at"), store.bucket("symbol").alias("bucket"), F.to_date("landed_at").alias("day"))
-    arrived = written(arrived.repartition("day", "bucket"), "replay-bars", "day")
+    work = [new_folder(spark, name) for name in ("replay-bars", "replay-metrics")]
+    arrived = written(arrived.repartition("day", "bucket"), "replay-bars", "day", path=work[0])
     history = store.bars(buckets).select("symbol", "date", "close").unionByName(
         arrived.select("symbol", "date", "close", F.col("day").alias("since")), allowMissingColumns=True
     )
@@ -351,7 +352,7 @@ def replay_landing_days(
     fresh = compute_metrics(known.select(F.struct("day", "symbol").alias("symbol"), "date", "close"))
     fresh = fresh.select("symbol.*", *[c for c in METRIC_COLUMNS if c != "symbol"])
     touched = runs.groupBy(store.bucket("symbol").alias("bucket")).agg(F.collect_set("day").alias("days"))
-    after = written(_stored_after_each_day(store, fresh, touched, run_ts).repartition("day", "bucket"), "replay-metrics", "day")
+    after = written(_stored_after_each_day(store, fresh, touched, run_ts).repartition("day", "bucket"), "replay-metrics", "day", path=work[1])
     per_day = (
         verdicts.groupBy("day")
         .agg(F.count_distinct("fetch_id").alias("payloads"))
@@ -367,6 +368,8 @@ def replay_landing_days(
             running = [both.submit(write, staged.where(F.col("day") == F.lit(row.day)).drop("day")) for write, staged, rows in steps if rows]
             for step in running:
                 step.result()
+    for path in work:
+        remove_own_folder(spark, path)
     return report
 
 
