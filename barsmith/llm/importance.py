@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.sampling import sample_of_each
 from barsmith.llm.storage import staged
 from barsmith.llm.wordhash import Runs, Words, text_slices
 
@@ -106,7 +107,7 @@ def row_at_rank(drawn: DataFrame, share: float):
 
 def target_sample(labels: DataFrame, size: int = TARGET_DOCUMENTS) -> np.ndarray:
     """The ids of at most ``size`` documents labelled good, spread evenly by hash."""
-    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    good = sample_of_each(labels.where("quality = 1 and doc_id is not null").select("doc_id", "quality"), "quality", size)
     return np.array([r.doc_id for r in good.collect()], np.int64)
 
 

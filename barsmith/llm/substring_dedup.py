@@ -10,15 +10,20 @@ steps avoid that and lose nothing:
    smallest hash. Equal windows pick equal anchors, so a window occurs at most as
    often as its anchor. Each task adds its anchors to a count-min sketch, the
    sketches are merged block by block, and the cells counted twice or more are
-   broadcast. Their size is fixed by ``SKETCH_BITS``, whatever the corpus.
+   broadcast as single bits. The sketch grows with the text, from 16 MB of bits to
+   256 MB for 32 GB of text and more.
 2. Only windows whose anchor is estimated to repeat are grouped exactly. The
    consecutive windows of one anchor form a run, and equal runs are settled as one
    row each.
 3. Windows at the edges of shared passages, whose runs differ but share an anchor,
    are grouped one by one.
 
-A corpus that outgrows the sketch sends more anchors to the exact steps. The
+A corpus that outgrows the largest sketch sends more anchors to the exact steps. The
 result stays the same.
+
+A passage that most documents share makes one key of these groups hot. Each group's
+rows are counted, and the few keys that hold a large share of all rows are joined by
+broadcast, so that no task gathers them.
 """
 
 from __future__ import annotations
@@ -36,8 +41,13 @@ from barsmith.llm.wordhash import Runs, Words, mix, text_slices
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 8
 SKETCH_ROWS = 2
-SKETCH_BITS = 26
+#: The least and the largest number of cells in a sketch row, as powers of two.
+SKETCH_BITS = (26, 30)
+#: Texts have about one anchor in 130 bytes, so that a row has about four cells for each.
+BYTES_PER_CELL = 32
 BLOCK_BITS = 19
+#: A key is hot if it holds more than one in so many rows. There are fewer hot keys than this.
+HOT_SHARE = 1000
 
 RUNS_SCHEMA = "doc_id long, first int, anchor long, span long, windows array<long>"
 
@@ -75,15 +85,21 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
     return text[head], starts[head] - words.first[text[head]], least[head], starts[head], starts[last] + 1, runs
 
 
-def sketch_cells(anchors: np.ndarray) -> Iterator[np.ndarray]:
-    """The cell of every anchor in each sketch row, numbered through all rows."""
+def sketch_bits(text_bytes: int) -> int:
+    """The size of a sketch row for a corpus, as a power of two."""
+    least, most = SKETCH_BITS
+    return min(most, max(least, (text_bytes // BYTES_PER_CELL).bit_length()))
+
+
+def sketch_cells(anchors: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The cell of every anchor in each sketch row of ``2**bits`` cells, numbered through all rows."""
     for row in range(SKETCH_ROWS):
-        cells = mix(anchors + np.uint64(row * 0x632BE59BD9B4E019 + 1)) >> np.uint64(64 - SKETCH_BITS)
-        yield cells.astype(np.int64) + (row << SKETCH_BITS)
+        cells = mix(anchors + np.uint64(row * 0x632BE59BD9B4E019 + 1)) >> np.uint64(64 - bits)
+        yield cells.astype(np.int64) + (row << bits)
 
 
-def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
-    """Bits of the merged count-min sketch: set where a cell was counted twice or more."""
+def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
+    """The merged count-min sketch as one bit a cell: set where it was counted twice or more."""
 
     def partition_sketch(batches):
         for batch in batches:
@@ -91,7 +107,7 @@ def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
                 found = anchor_runs(data, offsets, window)
                 if found is None:
                     continue
-                cells = np.sort(np.concatenate(list(sketch_cells(found[2]))))
+                cells = np.sort(np.concatenate(list(sketch_cells(found[2], bits))))
                 blocks, first = np.unique(cells >> BLOCK_BITS, return_index=True)
                 parts = np.split((cells & ((1 << BLOCK_BITS) - 1)).astype(np.uint32), first[1:])
                 yield pa.RecordBatch.from_arrays(
@@ -110,7 +126,7 @@ def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
                 [pa.array([block], pa.int32()), pa.array([np.packbits(held > 1).tobytes()], pa.binary())], ["block", "bits"]
             )
 
-    blocks = SKETCH_ROWS << (SKETCH_BITS - BLOCK_BITS)
+    blocks = SKETCH_ROWS << (bits - BLOCK_BITS)
     rows = (
         docs.select("text")
         .mapInArrow(partition_sketch, "block int, cells binary")
@@ -127,7 +143,8 @@ def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
 def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """One row per run of windows whose anchor is estimated to repeat, with the hash of each window."""
     spark = docs.sparkSession
-    bits = spark.sparkContext.broadcast(repeated_cells(docs, window))
+    size = sketch_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    repeated = spark.sparkContext.broadcast(repeated_cells(docs, window, size))
 
     def runs_of(batches):
         for batch in batches:
@@ -138,13 +155,13 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
                     continue
                 text, first, anchor, start, end, runs = found
                 keep = np.ones(len(anchor), dtype=bool)
-                for cells in sketch_cells(anchor):
-                    keep &= (bits.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
+                for cells in sketch_cells(anchor, size):
+                    keep &= (repeated.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
                 if not keep.any():
                     continue
                 text, first, anchor, start, end = (x[keep] for x in (text, first, anchor, start, end))
-                size = end - start
-                each = np.repeat(start - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
+                windows = end - start
+                each = np.repeat(start - np.append(0, np.cumsum(windows)[:-1]), windows) + np.arange(windows.sum())
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(row + text)),
@@ -152,7 +169,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
                         pa.array(anchor.view(np.int64)),
                         pa.array(runs.hashes(start, end - 1 + window).view(np.int64)),
                         pa.ListArray.from_arrays(
-                            pa.array(np.append(0, np.cumsum(size)).astype(np.int32)),
+                            pa.array(np.append(0, np.cumsum(windows)).astype(np.int32)),
                             pa.array(runs.hashes(each, each + window).view(np.int64)),
                         ),
                     ],
@@ -162,22 +179,33 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(runs_of, RUNS_SCHEMA)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``rows`` joined to ``groups``, which has one row a key and counts its rows in ``n``, of ``total`` in all.
+
+    Keys with more than one in ``HOT_SHARE`` of all rows are fewer than ``HOT_SHARE``. They are broadcast,
+    so their rows stay where they are; the others are shuffled.
+    """
+    hot = F.col("n") > total / HOT_SHARE
+    often = F.broadcast(groups.where(hot))
+    rest = rows.join(F.broadcast(groups.where(hot).select(keys)), keys, "left_anti")
+    return rows.join(often, keys).unionByName(rest.join(groups.where(~hot), keys)).drop("n")
+
+
 def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The word ranges to remove: ``doc_id, first, last`` (first to last word, both included)."""
     runs = staged(repeated_runs(docs, window), "window-runs")
-    owners = runs.groupBy("anchor", "span").agg(F.min("doc_id").alias("owner"))
-    whole = (
-        runs.join(owners, ["anchor", "span"])
-        .where("owner < doc_id")
-        .select("doc_id", "first", (F.col("first") + F.size("windows") + window - 2).alias("last"))
-    )
+    n_runs = runs.count()
+    owners = staged(runs.groupBy("anchor", "span").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")), "run-owners")
+    owned = join_groups(runs, owners, ["anchor", "span"], n_runs)
+    whole = owned.where("owner < doc_id").select("doc_id", "first", (F.col("first") + F.size("windows") + window - 2).alias("last"))
     # An owner's run can still share single windows with other documents' runs of the same anchor.
-    edges = owners.groupBy("anchor").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high").select("anchor")
-    open_runs = runs.join(owners, ["anchor", "span"]).where("owner = doc_id").join(edges, "anchor", "left_semi")
+    shared = owners.groupBy("anchor").agg(F.min("owner").alias("low"), F.max("owner").alias("high"), F.sum("n").alias("n"))
+    edges = shared.where("low < high").select("anchor", "n")
+    open_runs = join_groups(owned.where("owner = doc_id").drop("owner"), edges, ["anchor"], n_runs)
     single = staged(open_runs.select("doc_id", "first", "anchor", F.posexplode("windows").alias("at", "window")), "edge-windows")
-    firsts = single.groupBy("anchor", "window").agg(F.min("doc_id").alias("owner"))
+    firsts = single.groupBy("anchor", "window").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
     edge = (
-        single.join(firsts, ["anchor", "window"])
+        join_groups(single, firsts, ["anchor", "window"], single.count())
         .where("owner < doc_id")
         .select("doc_id", (F.col("first") + F.col("at")).alias("first"), (F.col("first") + F.col("at") + window - 1).alias("last"))
     )

@@ -4,7 +4,9 @@ Byte-pair encoding of a prefix is fixed by its last token and the encoding of wh
 comes before it, so one left-to-right pass over a word gives the token count of
 each of its prefixes. A text's counts are its words' counts on top of the running
 total. They answer how many tokens a cut text has, and how much text fits a budget,
-without encoding anything again.
+without encoding anything again. ``prefix_token_counts`` stores the count of every
+prefix. ``token_budgets`` keeps those at the ends of words, and looks inside only the one word
+that crosses the budget.
 
 The tokenizer file must describe byte-level pair merging with an end-of-word mark,
 NFC and lower-case normalisation, as a ``tokenizers`` JSON file. Prefixes are
@@ -18,7 +20,9 @@ import json
 import os
 import re
 import unicodedata
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ TOKEN_LIMIT = 2048
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept with their counts in each Python worker before the memory starts afresh.
 REMEMBERED_WORDS = 600_000
+#: Longer words, such as whole sentences of scripts without spaces, are counted each time, which bounds that memory.
+REMEMBERED_LENGTH = 48
 #: Words that begin with the same so many symbols share that part of their tables.
 HEAD_SYMBOLS = 5
 
@@ -84,6 +90,8 @@ class PrefixCounter:
 
     def _token_lengths(self, tail: str, closing: str) -> list[int]:
         """The lengths, longest first, of all tokens that can end in ``tail``, up to three symbols."""
+        if len(self.lengths) > REMEMBERED_WORDS:
+            self.lengths.clear()
         short = {n for n in range(1, min(3, len(tail) + 1)) if tail[-n:] + closing in self.left}
         found = self.lengths[tail + closing] = sorted(short | self.long_tokens.get(tail + closing, set()), reverse=True)
         return found
@@ -142,7 +150,9 @@ class PrefixCounter:
                 self.piece_totals.clear()
             line = piece if piece.isascii() and piece.isalpha() else "".join(map(self.symbols.__getitem__, piece.encode()))
             last, total = self._table(line)
-            found = self.piece_totals[piece] = total[self._token_before(line, len(line), last, self.end)[0]] + 1
+            found = total[self._token_before(line, len(line), last, self.end)[0]] + 1
+            if len(piece) <= REMEMBERED_LENGTH:
+                self.piece_totals[piece] = found
         return found
 
     def piece_counts(self, piece: str) -> np.ndarray:
@@ -190,23 +200,21 @@ class PrefixCounter:
         parts = self.special.split(word)
         return sum(self._count(normalised(part)) for part in parts) + len(parts) - 1
 
-    def total(self, text: str) -> int:
-        """Tokens of the whole text."""
+    def word_ends(self, text: str) -> list[int]:
+        """Tokens of the prefixes that end with each word of a text: the last one counts the whole text."""
         # str.split also splits at four control characters that the tokenizer reads as text.
         words = self.words.findall(text) if CONTROL_SEPARATORS.search(text) else text.split()
-        return sum(map(self.word_totals.__getitem__, words))
+        return list(accumulate(map(self.word_totals.__getitem__, words)))
 
-    def fitting(self, text: str, budget: int) -> int:
-        """Characters of the longest prefix of the normalised text that has at most ``budget`` tokens."""
-        total = length = end = 0
-        for word in self.words.finditer(text):
-            length += word.start() - end
-            tokens = self.word_totals[word[0]]
-            if total + tokens > budget:
-                inside = np.flatnonzero(self.word_counts(word[0]) <= budget - total)
-                return length + (int(inside[-1]) + 1 if len(inside) else 0)
-            total, length, end = total + tokens, length + len(normalised(word[0])), word.end()
-        return length + len(text) - end
+    def fitting(self, text: str, ends: list[int], budget: int) -> int:
+        """Characters of the longest prefix of the normalised text with at most ``budget`` tokens, by its ``word_ends``."""
+        whole = bisect_right(ends, budget)
+        if whole == len(ends):
+            return len(normalised(text))
+        word = next(islice(self.words.finditer(text), whole, None))
+        before = ends[whole - 1] if whole else 0
+        inside = np.flatnonzero(self.word_counts(word[0]) <= budget - before)
+        return len(normalised(text[: word.start()])) + (int(inside[-1]) + 1 if len(inside) else 0)
 
 
 class WordTotals(dict):
@@ -219,7 +227,9 @@ class WordTotals(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        total = self[word] = self.counter.word_total(word)
+        total = self.counter.word_total(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = total
         return total
 
 
@@ -264,9 +274,9 @@ def token_budgets(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT) ->
             rows = []
             for doc_id, text in zip(*batch.to_pydict().values(), strict=True):
                 text = text or ""
-                tokens = counter.total(text)
-                fitting = len(normalised(text)) if tokens <= limit else counter.fitting(text, limit)
-                rows.append((doc_id, len(text.encode()), tokens, tokens > limit, fitting))
+                ends = counter.word_ends(text)
+                tokens = ends[-1] if ends else 0
+                rows.append((doc_id, len(text.encode()), tokens, tokens > limit, counter.fitting(text, ends, limit)))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
             names = ["doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars"]

@@ -4,7 +4,7 @@ A lexicon of telling words and word beginnings is learned from labelled document
 Features are how densely a text uses it, plainly or disguised by digits and
 symbols, how close it stands to words that address the reader, and the rates of
 capitals, exclamation and punctuation. Isotonic calibration on documents kept out of
-the trees' training turns their margins into probabilities.
+both the lexicon and the trees' training turns margins into probabilities.
 
 Training takes a bounded number of documents of each label. Each counts for as many
 labelled documents as it stands for, so probabilities keep to the labels' real shares.
@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from barsmith.llm.boosting import BoostedTrees, isotonic
 from barsmith.llm.folds import held_out
+from barsmith.llm.sampling import sample_of_each
 from barsmith.llm.storage import staged
 
 TOXIC_FROM = 0.3
@@ -97,16 +98,20 @@ def text_features(text: str, kinds: WordKinds) -> list[float]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
-    """``doc_id, text, toxic, weight`` of at most ``per_label`` documents of each label, chosen by hash.
+    """``doc_id, text, toxic, weight, calibrating`` of at most ``per_label`` documents of each label, chosen by hash.
 
-    ``weight`` is how many labelled documents each chosen one stands for.
+    ``weight`` is how many labelled documents each chosen one stands for. Every third text of each label is
+    for calibrating; copies of a text are on the same side.
     """
     labels = labels.where("toxic in (0, 1)")
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.select("doc_id", "toxic", rank.alias("rank")).where(F.col("rank") <= per_label).drop("rank")
+    chosen = sample_of_each(labels.select("doc_id", "toxic"), "toxic", per_label)
     weights = labels.groupBy("toxic").agg((F.count("*") / F.least(F.count("*"), F.lit(per_label))).alias("weight"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return staged(texts.join(F.broadcast(chosen.join(F.broadcast(weights), "toxic")), "doc_id").select("doc_id", "text", "toxic", "weight"), "labelled-sample")
+    sample = texts.join(F.broadcast(chosen.join(F.broadcast(weights), "toxic")), "doc_id").select("doc_id", "text", "toxic", "weight")
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("key"))
+    sample = staged(sample.withColumn("key", F.xxhash64("text")), "labelled-sample")
+    sides = sample.select("toxic", "key").distinct().select("toxic", "key", (place % 3 == 0).alias("calibrating"))
+    return sample.join(F.broadcast(sides), ["toxic", "key"]).select("doc_id", "text", "toxic", "weight", "calibrating")
 
 
 def learn_lexicon(sample: DataFrame) -> frozenset[str]:
@@ -170,10 +175,9 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
 class ToxicityModel:
     """The lexicon, the trees and the calibration curve."""
 
-    def __init__(self, lexicon: frozenset[str], features: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+    def __init__(self, lexicon: frozenset[str], features: np.ndarray, labels: np.ndarray, weights: np.ndarray, calibrating: np.ndarray):
         weights = weights / weights.mean()
         self.lexicon = lexicon
-        calibrating = np.arange(len(labels)) % 3 == 0
         self.trees = BoostedTrees(features[~calibrating], labels[~calibrating], weights[~calibrating])
         self.curve = isotonic(self.trees.margins(features[calibrating]), labels[calibrating], weights[calibrating])
 
@@ -184,14 +188,15 @@ class ToxicityModel:
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """A model from a bounded sample of ``labels`` (``doc_id, toxic``); None if only one label occurs."""
+    """A model from a bounded sample of ``labels`` (``doc_id, toxic``); None unless each label has three different texts."""
     sample = labelled_sample(docs, labels)
-    lexicon = learn_lexicon(sample)
+    lexicon = learn_lexicon(sample.where("not calibrating"))
     rows = features_of(sample, lexicon).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
     targets = np.array([r.toxic for r in rows], float)
-    if len(set(targets)) < 2 or len(rows) < 12:
+    calibrating = np.array([r.calibrating for r in rows], bool)
+    if len(set(targets[calibrating])) < 2:
         return None
-    return ToxicityModel(lexicon, np.array([r.features for r in rows]), targets, np.array([r.weight for r in rows]))
+    return ToxicityModel(lexicon, np.array([r.features for r in rows]), targets, np.array([r.weight for r in rows]), calibrating)
 
 
 def features_of(sample: DataFrame, lexicon: frozenset[str]) -> DataFrame:
@@ -199,9 +204,9 @@ def features_of(sample: DataFrame, lexicon: frozenset[str]) -> DataFrame:
         kinds = WordKinds(lexicon)
         for batch in batches:
             values = [text_features(t, kinds) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), pa.array(values, pa.list_(pa.float64()))], ["doc_id", "toxic", "weight", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(values, pa.list_(pa.float64()))], ["doc_id", "toxic", "weight", "calibrating", "features"])
 
-    return sample.mapInArrow(measured, "doc_id long, toxic int, weight double, features array<double>")
+    return sample.mapInArrow(measured, "doc_id long, toxic int, weight double, calibrating boolean, features array<double>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -81,6 +81,17 @@ def test_repeated_passages_match_brute_force(spark):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(w), len(gone), kept)
 
 
+def test_hot_groups_join_like_the_others(spark):
+    rows = spark.createDataFrame([(0 if i % 2 else i, i) for i in range(5000)], "key long, at long")
+    groups = rows.groupBy("key").agg(substring_dedup.F.min("at").alias("first"), substring_dedup.F.count("*").alias("n")).where("key <> 4")
+    got = sorted(tuple(r) for r in substring_dedup.join_groups(rows, groups, ["key"], 5000).collect())
+    assert got == sorted((0, i, 0) if i % 2 or not i else (i, i, i) for i in range(5000) if i != 4)
+
+
+def test_the_sketch_grows_with_the_corpus_up_to_its_bound():
+    assert [substring_dedup.sketch_bits(n) for n in (0, 10**9, 4 * 10**9, 3 * 10**10, 10**14)] == [26, 26, 27, 30, 30]
+
+
 def test_fingerprint_groups_match_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(200)]
@@ -116,8 +127,26 @@ def test_token_counts_equal_the_library_at_every_prefix():
         text = "".join(rng.choices(parts, k=rng.randint(0, 8)))
         expected = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
         assert counter.prefix_counts(text).tolist() == expected
-        assert counter.total(text) == expected[-1]
-        assert counter.fitting(text, 3) == max(i for i, n in enumerate(expected) if n <= 3)
+        ends = counter.word_ends(text)
+        assert (ends or [0])[-1] == expected[-1]
+        assert counter.fitting(text, ends, 3) == max(i for i, n in enumerate(expected) if n <= 3)
+
+
+def test_stored_prefix_counts_answer_every_budget(spark):
+    docs = table(spark, [*ODD_TEXTS, "unspaced日本語" * 40])
+    vocabulary = token_counts.read_vocabulary()
+    stored = {r.doc_id: r.counts for r in token_counts.prefix_token_counts(docs, vocabulary).collect()}
+    for r in token_counts.token_budgets(docs, vocabulary, 7).collect():
+        counts = stored[r.doc_id]
+        assert (r.n_tokens, r.over_limit) == (counts[-1], counts[-1] > 7)
+        assert r.fitting_chars == max(i for i, n in enumerate(counts) if n <= 7)
+
+
+def test_long_words_are_not_remembered():
+    counter, rng = token_counts.PrefixCounter(token_counts.read_vocabulary()), random.Random(12)
+    for _ in range(50):
+        counter.word_ends("".join(rng.choices("天地玄黄宇宙洪荒", k=400)))
+    assert not counter.word_totals and not counter.piece_totals
 
 
 def test_quality_counts_and_votes(spark):
