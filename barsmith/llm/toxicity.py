@@ -3,8 +3,9 @@
 A lexicon of telling words and word beginnings is learned from labelled documents.
 Features are how densely a text uses it, plainly or disguised by digits and
 symbols, how close it stands to words that address the reader, and the rates of
-capitals, exclamation and punctuation. Isotonic calibration on documents kept out of
-both the lexicon and the trees' training turns margins into probabilities.
+capitals, exclamation and punctuation. Isotonic calibration turns the trees' margins into
+probabilities. It learns from margins of documents that neither the lexicon nor the trees
+behind them had seen: each third of the sample is judged by a model of the other two.
 
 Training takes a bounded number of documents of each label. Each counts for as many
 labelled documents as it stands for, so probabilities keep to the labels' real shares.
@@ -28,6 +29,7 @@ from barsmith.llm.storage import staged
 
 TOXIC_FROM = 0.3
 SAMPLE_PER_LABEL = 6000
+FOLDS = 3
 LEXICON_TERMS = 400
 CANDIDATE_TERMS = 4000
 CLEAN_USE_COST = 5
@@ -98,10 +100,10 @@ def text_features(text: str, kinds: WordKinds) -> list[float]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
-    """``doc_id, text, toxic, weight, calibrating`` of at most ``per_label`` documents of each label, chosen by hash.
+    """``doc_id, text, toxic, weight, fold`` of at most ``per_label`` documents of each label, chosen by hash.
 
-    ``weight`` is how many labelled documents each chosen one stands for. Every third text of each label is
-    for calibrating; copies of a text are on the same side.
+    ``weight`` is how many labelled documents each chosen one stands for. Each label's texts are
+    dealt evenly into ``FOLDS`` folds; copies of a text share one.
     """
     labels = labels.where("toxic in (0, 1)")
     chosen = sample_of_each(labels.select("doc_id", "toxic"), "toxic", per_label)
@@ -110,8 +112,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     sample = texts.join(F.broadcast(chosen.join(F.broadcast(weights), "toxic")), "doc_id").select("doc_id", "text", "toxic", "weight")
     place = F.row_number().over(Window.partitionBy("toxic").orderBy("key"))
     sample = staged(sample.withColumn("key", F.xxhash64("text")), "labelled-sample")
-    sides = sample.select("toxic", "key").distinct().select("toxic", "key", (place % 3 == 0).alias("calibrating"))
-    return sample.join(F.broadcast(sides), ["toxic", "key"]).select("doc_id", "text", "toxic", "weight", "calibrating")
+    folds = sample.select("toxic", "key").distinct().select("toxic", "key", (place % FOLDS).alias("fold"))
+    return sample.join(F.broadcast(folds), ["toxic", "key"]).select("doc_id", "text", "toxic", "weight", "fold")
 
 
 def learn_lexicon(sample: DataFrame) -> frozenset[str]:
@@ -175,11 +177,8 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
 class ToxicityModel:
     """The lexicon, the trees and the calibration curve."""
 
-    def __init__(self, lexicon: frozenset[str], features: np.ndarray, labels: np.ndarray, weights: np.ndarray, calibrating: np.ndarray):
-        weights = weights / weights.mean()
-        self.lexicon = lexicon
-        self.trees = BoostedTrees(features[~calibrating], labels[~calibrating], weights[~calibrating])
-        self.curve = isotonic(self.trees.margins(features[calibrating]), labels[calibrating], weights[calibrating])
+    def __init__(self, lexicon: frozenset[str], trees: BoostedTrees, curve: tuple[np.ndarray, np.ndarray]):
+        self.lexicon, self.trees, self.curve = lexicon, trees, curve
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Calibrated probabilities; a small part of the raw ones keeps the order within a step."""
@@ -188,15 +187,24 @@ class ToxicityModel:
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """A model from a bounded sample of ``labels`` (``doc_id, toxic``); None unless each label has three different texts."""
+    """A model from a bounded sample of ``labels`` (``doc_id, toxic``); None unless each label has a text in every fold."""
     sample = labelled_sample(docs, labels)
-    lexicon = learn_lexicon(sample.where("not calibrating"))
-    rows = features_of(sample, lexicon).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
-    targets = np.array([r.toxic for r in rows], float)
-    calibrating = np.array([r.calibrating for r in rows], bool)
-    if len(set(targets[calibrating])) < 2:
+    if sample.select("toxic", "fold").distinct().count() < 2 * FOLDS:
         return None
-    return ToxicityModel(lexicon, np.array([r.features for r in rows]), targets, np.array([r.weight for r in rows]), calibrating)
+
+    def fitted(unseen: int | None = None) -> tuple[frozenset[str], BoostedTrees, list[np.ndarray]]:
+        """The lexicon and trees of all folds but one; that one's margins, labels and weights."""
+        lexicon = learn_lexicon(sample if unseen is None else sample.where(F.col("fold") != unseen))
+        rows = features_of(sample, lexicon).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+        features, targets, weights = (np.array([r[name] for r in rows], float) for name in ("features", "toxic", "weight"))
+        out = np.array([r.fold == unseen for r in rows])
+        weights /= weights.mean()
+        trees = BoostedTrees(features[~out], targets[~out], weights[~out])
+        return lexicon, trees, [trees.margins(features[out]), targets[out], weights[out]]
+
+    judged = [fitted(fold)[2] for fold in range(FOLDS)]
+    lexicon, trees, _ = fitted()
+    return ToxicityModel(lexicon, trees, isotonic(*map(np.concatenate, zip(*judged, strict=True))))
 
 
 def features_of(sample: DataFrame, lexicon: frozenset[str]) -> DataFrame:
@@ -204,9 +212,9 @@ def features_of(sample: DataFrame, lexicon: frozenset[str]) -> DataFrame:
         kinds = WordKinds(lexicon)
         for batch in batches:
             values = [text_features(t, kinds) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(values, pa.list_(pa.float64()))], ["doc_id", "toxic", "weight", "calibrating", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(values, pa.list_(pa.float64()))], ["doc_id", "toxic", "weight", "fold", "features"])
 
-    return sample.mapInArrow(measured, "doc_id long, toxic int, weight double, calibrating boolean, features array<double>")
+    return sample.mapInArrow(measured, "doc_id long, toxic int, weight double, fold int, features array<double>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
