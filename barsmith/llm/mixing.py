@@ -24,6 +24,8 @@ SAMPLE_PER_DOMAIN = 1000
 #: A document's evidence counts as that of so many words at most, which keeps memberships soft.
 EVIDENCE_WORDS = 20
 FLATTENING = 0.7
+#: How the tokens of a mixed corpus are to be shared among languages.
+LANGUAGE_WEIGHTS = {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}
 STEPS = 25
 TOLERANCE = 1e-4
 
@@ -77,12 +79,27 @@ def memberships(docs: DataFrame, labelled: DataFrame) -> tuple[list[str], DataFr
     return domains, odds.select("doc_id", "copies", "n_tokens", *[(F.col(w) / total).alias(f"p{i}") for i, w in enumerate(names)])
 
 
-def fit_rates(members: DataFrame, shares: list[float] | None = None) -> DataFrame:
+def target_shares(present: list[float], weights: list[float | None] | None) -> list[float]:
+    """Each domain's target share of all tokens.
+
+    Domains without a weight keep their present share, and the others divide the rest by their weights.
+    Without any weights, the present shares are flattened by the power ``FLATTENING``.
+    """
+    if weights is None:
+        weights = [share**FLATTENING for share in present]
+    total = sum(w or 0.0 for w in weights)
+    if not total:
+        return present
+    rest = sum(share for share, w in zip(present, weights, strict=True) if w is not None)
+    return [share if w is None else rest * w / total for share, w in zip(present, weights, strict=True)]
+
+
+def fit_rates(members: DataFrame, weights: list[float | None] | None = None) -> DataFrame:
     """Adds ``rate`` to the memberships: how often to use each document, zero or more.
 
-    ``shares`` are the domains' target shares of all expected tokens, in the order of
-    the memberships. By default the present shares are flattened by the power
-    ``FLATTENING``. Rates start at one, so they stay near it where the targets allow.
+    ``weights`` are the domains' target weights in the order of the memberships (see
+    ``target_shares``). Rates start at one, so they stay near it where the targets allow.
+    ``gap`` is how far the expected share of any domain stays from its target at most.
     """
     chances = [F.col(c) for c in members.columns if c[0] == "p" and c[1:].isdigit()]
 
@@ -94,40 +111,43 @@ def fit_rates(members: DataFrame, shares: list[float] | None = None) -> DataFram
     now = start = tokens_by_domain(rate)
     total = sum(start)
     if not total:
-        return members.withColumn("rate", rate)
-    if shares is None:
-        flat = [(x / total) ** FLATTENING for x in start]
-        shares = [x / sum(flat) for x in flat]
+        return members.withColumn("rate", rate).withColumn("gap", F.lit(0.0))
+    shares = target_shares([x / total for x in start], weights)
+
+    def gap() -> float:
+        return max(abs(x / total - share) for x, share in zip(now, shares, strict=True))
+
     for _ in range(STEPS):
         # The squared error of each domain is weighted by its size, so a full step never overshoots.
         slope = [(x - share * total) / max(size, total * 1e-9) for x, share, size in zip(now, shares, start, strict=True)]
-        if max(abs(x - share * total) for x, share in zip(now, shares, strict=True)) <= TOLERANCE * total:
+        if gap() <= TOLERANCE:
             break
         rate = F.greatest(F.lit(0.0), rate - sum((p * s for p, s in zip(chances[1:], slope[1:], strict=True)), chances[0] * slope[0]))
         now = tokens_by_domain(rate)
-    return members.withColumn("rate", rate)
+    return members.withColumn("rate", rate).withColumn("gap", F.lit(gap()))
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float] | None = None) -> DataFrame:
-    """``doc_id, n_tokens, domain, membership, rate`` of every document; rows that share a ``doc_id`` are one document.
+def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """``doc_id, n_tokens, domain, membership, rate, gap`` of every document; rows that share a ``doc_id`` are one document.
 
     ``labelled`` has ``doc_id, text, domain``. ``membership`` maps each domain to its
-    probability and ``domain`` is the likeliest one. Without labelled documents every rate
-    is one, and ``domain`` is null.
+    probability and ``domain`` is the likeliest one. ``weights`` say how the domains are to share
+    the tokens, and ``gap`` how far the worst domain's expected share stays from that. Without
+    labelled documents every rate is one, and ``domain`` and ``gap`` are null.
     """
     if labelled.isEmpty():
         words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\t-\r]+"), lambda word: word != ""))
         counted = docs.groupBy("doc_id").agg(F.max(words).cast("long").alias("n_tokens"))
-        unknown = {"domain": F.lit(None).cast("string"), "membership": F.lit(None).cast("map<string,double>"), "rate": F.lit(1.0)}
+        unknown = {"domain": F.lit(None).cast("string"), "membership": F.lit(None).cast("map<string,double>"), "rate": F.lit(1.0), "gap": F.lit(None).cast("double")}
         return counted.select("doc_id", "n_tokens", *[value.alias(name) for name, value in unknown.items()])
     domains, members = memberships(docs, labelled)
     members = staged(members, "memberships")
-    rated = fit_rates(members, shares and [shares[d] for d in domains])
+    rated = fit_rates(members, None if weights is None else [weights.get(d) for d in domains])
     chances = [F.col(f"p{i}") for i in range(len(domains))]
     likeliest = F.array_max(F.array(*[F.struct(p.alias("chance"), F.lit(-i).alias("order"), F.lit(d).alias("domain")) for i, (p, d) in enumerate(zip(chances, domains, strict=True))]))["domain"]
     pairs = [x for p, d in zip(chances, domains, strict=True) for x in (F.lit(d), p)]
     n_tokens = F.floor(F.col("n_tokens") / F.col("copies")).alias("n_tokens")
-    return rated.select("doc_id", n_tokens, likeliest.alias("domain"), F.create_map(*pairs).alias("membership"), "rate")
+    return rated.select("doc_id", n_tokens, likeliest.alias("domain"), F.create_map(*pairs).alias("membership"), "rate", "gap")
 
 
 def draw_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -143,6 +163,6 @@ def draw_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates that bring the corpus's languages closer together, for every document."""
+    """Rates that bring the corpus's languages to their target shares of tokens, for every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return mixing_rates(docs, domain_sample(docs.where(~held_out()), F.col("lang")))
+    return mixing_rates(docs, domain_sample(docs.where(~held_out()), F.col("lang")), LANGUAGE_WEIGHTS)

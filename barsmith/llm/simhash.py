@@ -27,8 +27,9 @@ SHINGLE_WORDS = 4
 DISTANCE = 4
 BITS = 64
 MASK_SEED = 20
-#: Buckets with more fingerprints than this are split by a second set of masks.
+#: No task compares more than twice as many fingerprints with each other.
 LARGE_BUCKET = 2000
+PRINTS_PER_TASK = 100_000
 
 
 def text_fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -86,20 +87,34 @@ def links_within(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return found
 
 
-def close_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+def close_links(prints: DataFrame, distance: int = DISTANCE, bucket: int = LARGE_BUCKET) -> DataFrame:
     """``a, b``: links between distinct fingerprints that join all within ``distance`` bits of each other.
 
-    A bucket yields a spanning set of its links, never all its pairs. A bucket of
-    more than ``LARGE_BUCKET`` fingerprints is dealt into smaller ones by a second
-    set of masks, which again cover every close pair in it.
+    A bucket yields a spanning set of its links, never all its pairs. One of more than ``bucket``
+    fingerprints is dealt into blocks, and each two blocks are compared in a group of their own. Where
+    that would take more copies of a fingerprint than there are masks, a second set of masks, which again
+    covers every close pair, splits the bucket first.
     """
+    masks = {seed: covering_masks(distance, seed) for seed in (MASK_SEED, MASK_SEED + 1)}
+
+    def keys(rows: DataFrame) -> list[str]:
+        return [c for c in rows.columns if c not in ("print", "count")]
 
     def bucketed(rows: DataFrame, seed: int) -> DataFrame:
-        masks = F.array(*[F.lit(m) for m in covering_masks(distance, seed)])
-        keys = [c for c in rows.columns if c != "print"]
-        return rows.select(*keys, "print", F.posexplode(masks).alias(f"t{seed}", "mask")).select(
-            *keys, "print", f"t{seed}", F.col("print").bitwiseAND(F.col("mask")).alias(f"k{seed}")
-        )
+        table, key = f"t{seed}", f"k{seed}"
+        copies = rows.select(*keys(rows), "print", F.posexplode(F.array(*[F.lit(m) for m in masks[seed]])).alias(table, "mask"))
+        return copies.select(*keys(rows), "print", table, F.col("print").bitwiseAND(F.col("mask")).alias(key))
+
+    def large(rows: DataFrame) -> DataFrame:
+        return staged(rows.groupBy(*keys(rows)).count().where(F.col("count") > bucket), "large-buckets")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """Rows with their bucket's ``count``, once for each pair of blocks that their own block is in."""
+        blocks = F.ceil(F.col("count") / bucket).cast("int")
+        own = F.pmod(F.xxhash64("print"), blocks).cast("int")
+        other = F.explode(F.array_remove(F.sequence(F.lit(0), blocks - 1), own))
+        paired = rows.select(*keys(rows), "print", own.alias("own"), other.alias("other"))
+        return paired.select(*keys(rows), "print", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def linked(batches):
         for batch in batches:
@@ -109,15 +124,19 @@ def close_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     def within(rows: DataFrame) -> DataFrame:
-        keys = [c for c in rows.columns if c != "print"]
-        groups = rows.groupBy(*keys).agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
+        groups = rows.groupBy(*keys(rows)).agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
         return groups.select("prints").mapInArrow(linked, "a long, b long")
 
-    first = bucketed(prints, MASK_SEED)
-    keys = [c for c in first.columns if c != "print"]
-    large = staged(first.groupBy(*keys).count().where(F.col("count") > LARGE_BUCKET).select(*keys), "large-buckets")
-    small = within(first.join(large, keys, "left_anti"))
-    return small.union(within(bucketed(first.join(large, keys, "left_semi"), MASK_SEED + 1)))
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, prints.count() // PRINTS_PER_TASK)
+    first = bucketed(prints.repartition(tasks, "print"), MASK_SEED)
+    sizes = large(first)
+    huge = F.col("count") > bucket * len(masks[MASK_SEED])
+    found = within(first.join(sizes, keys(first), "left_anti")).union(within(dealt(first.join(sizes.where(~huge), keys(first)))))
+    if sizes.where(huge).isEmpty():
+        return found
+    second = bucketed(first.join(sizes.where(huge), keys(first), "left_semi"), MASK_SEED + 1)
+    sizes = large(second)
+    return found.union(within(second.join(sizes, keys(second), "left_anti"))).union(within(dealt(second.join(sizes, keys(second)))))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:

@@ -6,12 +6,16 @@ All texts are made up for these tests, personal data and insults included.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import struct
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from barsmith.llm import (
     decontamination,
@@ -111,6 +115,30 @@ def test_fingerprint_groups_match_brute_force(spark):
     assert len(set(group.values())) < len(texts) / 2
 
 
+def test_large_buckets_lose_no_link(spark):
+    rng = random.Random(13)
+    base = rng.getrandbits(63)
+    prints = sorted({base ^ rng.getrandbits(14) << 20 for _ in range(900)})
+    group = {p: p for p in prints}
+
+    def components(links):
+        for _ in prints:
+            before = dict(group)
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+            if group == before:
+                return set(group.items())
+
+    rows = spark.createDataFrame([(p,) for p in prints], "print long")
+    # With seven masks, buckets above 4 are dealt into blocks and those above 28 are masked again.
+    found = [tuple(r) for r in simhash.close_links(rows, distance=2, bucket=4).collect()]
+    assert all((a ^ b).bit_count() <= 2 for a, b in found)
+    got = components(found)
+    group = {p: p for p in prints}
+    assert got == components([(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2])
+    assert 1 < len({c for _, c in got}) < 300
+
+
 def test_covering_masks_hide_any_four_bits():
     masks, rng = [m & (1 << 64) - 1 for m in simhash.covering_masks(4)], random.Random(3)
     for _ in range(5000):
@@ -192,6 +220,30 @@ def test_leaked_items_are_found_despite_edits(spark):
     assert got[0, 0] == got[5, 1] == 0 < got[1, 2] <= 5
 
 
+def test_edit_distances_match_a_plain_table():
+    def least_distance(item, passage):
+        row = [0] * (len(passage) + 1)
+        for i, c in enumerate(item, 1):
+            above, row = row, [i]
+            for j, d in enumerate(passage, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (c != d)))
+        return min(row)
+
+    rng, found = random.Random(14), 0
+    for _ in range(60):
+        item = "".join(rng.choices("abcdef", k=rng.randint(32, 90)))
+        edited = list(item)
+        for _ in range(rng.randint(0, 7)):
+            at = rng.randrange(len(edited))
+            edited[at : at + 1] = rng.choice(["", "a", "bc", "f" + edited[at]])
+        text = "".join([*rng.choices("abcdef", k=40), *edited, *rng.choices("abcdef", k=40)])
+        budget, distance = int(len(item) * decontamination.ERROR_SHARE), least_distance(item, text)
+        expected = {5: (distance, budget)} if distance <= budget else {}
+        assert decontamination.matches(text, decontamination.piece_index(((5, item),))) == expected
+        found += len(expected)
+    assert 10 < found < 50
+
+
 def test_short_items_are_found_as_exact_whole_words(spark):
     items = ["Who wrote Faust?", "ice", "天空为什么是蓝色的", "?!", "…", " ", "cafe"]
     texts = ["Quiz: “who wrote FAUST” (1808)", "who wrote Fausts", "twice iced, nice … ?!", "Dry ice.", "请问天空为什么是蓝色的呢", "who wrote a Faust", "cafe\u0301", "ice-cafe"]
@@ -238,6 +290,48 @@ def test_mixing_meets_its_targets_and_draws_whole_copies(spark):
     assert sorted((r.doc_id, r.copy) for r in drawn) == [(0, 1), (0, 2), (2, 1)]
 
 
+def test_memberships_and_gap_match_plain_sums(spark):
+    rng = random.Random(15)
+    langs = [rng.choice(["aa", "bb", "cc"]) for _ in range(60)]
+    words = {"aa": ["red", "sea", "owl"], "bb": ["sea", "fir", "oak"], "cc": ["owl", "elm"]}
+    texts = [prose(rng, words[lang], rng.randint(1, 40)) for lang in langs]
+    docs = table(spark, texts, langs)
+    rows = mixing.mixing_rates(docs, mixing.domain_sample(docs, mixing.F.col("lang")), {"aa": 1.0, "bb": 3.0}).collect()
+    seen = {d: Counter(w for t, lang in zip(texts, langs, strict=True) if lang == d for w in t.split()) for d in words}
+    for r in rows:
+        text = texts[r.doc_id].split()
+        logs = [sum(math.log((seen[d][w] + 1) / (seen[d].total() + mixing.WORD_BUCKETS)) for w in text) * 20 / max(20, len(text)) for d in words]
+        odds = [math.exp(x - max(logs)) for x in logs]
+        assert [r.membership[d] for d in words] == pytest.approx([x / sum(odds) for x in odds])
+    total = sum(r.n_tokens for r in rows)
+    before, after = ([sum(r.n_tokens * rate(r) * r.membership[d] for r in rows) / total for d in words] for rate in (lambda r: 1, lambda r: r.rate))
+    targets = [(1 - before[2]) / 4, (1 - before[2]) * 3 / 4, before[2]]
+    assert rows[0].gap == pytest.approx(max(abs(x - y) for x, y in zip(after, targets, strict=True)), abs=1e-9)
+    assert rows[0].gap < 0.01 and min(r.rate for r in rows) >= 0
+
+
+def test_targets_out_of_reach_show_as_a_gap(spark):
+    docs = table(spark, ["red sea"] * 20, ["aa", "bb"] * 10)  # the texts can't tell the languages apart
+    rates = mixing.mixing_rates(docs, mixing.domain_sample(docs, mixing.F.col("lang")), {"aa": 9.0, "bb": 1.0}).collect()
+    assert all(r.gap == pytest.approx(0.4) for r in rates)
+
+
+def test_importance_weights_and_draws_match_plain_counts(spark):
+    rng = random.Random(16)
+    texts = [prose(rng, ["good", "fine", "junk", "noise"], rng.randint(0, 30)) for _ in range(50)]
+    target = set(range(0, 50, 3))
+    grams = [[*t.split(), *zip(t.split(), t.split()[1:], strict=False)] for t in texts]
+    raw, good = Counter(g for x in grams for g in x), Counter(g for i in target for g in grams[i])
+    chance = lambda counts, g: (counts[g] + 1) / (counts.total() + importance.BUCKETS)
+    expected = {}
+    for i, x in enumerate(grams):
+        noise = xxhash.xxh64_intdigest(b"gumbel", xxhash.xxh64_intdigest(struct.pack("<q", i), 42)) % (1 << 52)
+        expected[i] = sum(math.log(chance(good, g) / chance(raw, g)) for g in x) - math.log(-math.log((noise + 0.5) / (1 << 52)))
+    rows = importance.resample(table(spark, texts), np.array(sorted(target)), 0.3).collect()
+    assert {r.doc_id: r.draw for r in rows} == pytest.approx(expected)
+    assert {r.doc_id for r in rows if r.kept} == set(sorted(expected, key=expected.get)[-15:])
+
+
 def test_resampling_keeps_the_exact_share(spark):
     rng = random.Random(10)
     texts = [prose(rng, ["good", "fine", "clear"] if i % 2 else ["bad", "junk", "noise"], 50) for i in range(100)]
