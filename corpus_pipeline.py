@@ -2,7 +2,7 @@
 
 In order: documents without any letter go and missing languages are filled in, one document of each group of
 near duplicates stays, documents that contain benchmark items go, personal data is
-masked, and the rest is drawn so that the languages come closer together.
+masked, and the rest is drawn so that the languages reach their target shares.
 
 Every stage takes and returns a documents table (``doc_id, text, lang, source,
 n_chars``). The last one adds ``rate`` and ``copy``, and repeats documents whose rate is
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.decontamination import drop_contaminated
 from barsmith.llm.folds import held_out
 from barsmith.llm.language_id import UNKNOWN, identify_languages, train_language_model
-from barsmith.llm.mixing import domain_sample, draw_mixture, mixing_rates
+from barsmith.llm.mixing import LANGUAGE_WEIGHTS, domain_sample, draw_mixture, mixing_rates
 from barsmith.llm.personal_data import mask_personal_data
 from barsmith.llm.simhash import keep_one_per_group
 from barsmith.llm.storage import staged
@@ -51,7 +51,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws each document as often as its fitted rate says."""
-    return draw_mixture(docs, mixing_rates(docs, domain_sample(docs.where(~held_out()), F.col("lang"))))
+    return draw_mixture(docs, mixing_rates(docs, domain_sample(docs.where(~held_out()), F.col("lang")), LANGUAGE_WEIGHTS))
 
 
 STAGES = [
