@@ -207,8 +207,12 @@ class Store:
         return self._cluster(df.withColumn(BUCKET, bucket_of(F.col("symbol"), self.buckets)))
 
     def _cluster(self, df: DataFrame) -> DataFrame:
-        """One write task per bucket, rows sorted by key."""
-        return df.repartition(BUCKET).sortWithinPartitions(*KEY)
+        """Rows of a bucket together and sorted by key, so each folder gets few files.
+
+        A load can bring a bucket far more rows than the store was sized for. Rebalancing then
+        splits it over several write tasks, so none has to sort more than one advisory partition size.
+        """
+        return df.hint("rebalance", BUCKET).sortWithinPartitions(*KEY)
 
     def _first_free_id(self, layer: str, reader: DataFrame) -> int:
         """The next unused id of ``layer``: one scan, then this writer's own counter."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from barsmith.operators.metrics import compute_metrics
 from barsmith.plans import loads
 from barsmith.plans.scratch import new_folder
 from barsmith.plans.store import Store
-from barsmith.schemas import BULK_BARS, METRIC_COLUMNS
+from barsmith.schemas import BAR_COLUMNS, BARS, BULK_BARS, LANDING, METRIC_COLUMNS, METRICS
 from barsmith.sources import tables
 
 RUN1 = dt.datetime(2027, 1, 4, 18, 0, 0)
@@ -119,6 +120,31 @@ def test_replay_by_landing_day_equals_one_load(spark, sf0001):
     )
 
 
+@pytest.fixture
+def small_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    yield
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def many_keys(spark):
+    key = F.concat(F.lit("S"), F.col("id") % 500).alias("symbol"), F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") / 500).cast("int")).alias("date")
+    return spark.range(0, 200_000, 1, 8).select(*key)
+
+
+def rows_per_file(rows):
+    return [f["count"] for f in rows.groupBy(F.input_file_name()).count().collect()]
+
+
+def test_a_bucket_is_written_by_several_tasks(spark, small_partitions):
+    prices = [F.rand(i).cast("decimal(12,4)").alias(c) for i, c in enumerate(BAR_COLUMNS[2:6])]
+    store = Store(spark, new_folder(spark, "split"), buckets=1).create()
+    store.append_bars(many_keys(spark).select("*", *prices, F.lit(1).cast("bigint").alias("volume")), RUN1)
+    files = rows_per_file(store.bars())
+    assert sum(files) == 200_000 and max(files) < 100_000
+    assert store.bars().select("id").distinct().count() == 200_000
+
+
 def test_conform_rounds_and_gives_reasons(spark):
     # Made-up rows from some other source, with text prices and odd values.
     good = ("abc", "2024-01-02", "1.00005", "2", "1", "1.5", "100")
