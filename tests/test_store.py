@@ -120,6 +120,54 @@ def test_replay_by_landing_day_equals_one_load(spark, sf0001):
     )
 
 
+def landed(spark, responses):
+    """Landing rows of made-up vendor responses, each a landing day, a symbol and closes by date."""
+    rows = []
+    for i, (day, symbol, closes) in enumerate(responses):
+        entry = lambda c: {"1. open": c, "2. high": c, "3. low": c, "4. close": c, "5. volume": "1"}
+        body = json.dumps({"Time Series (Daily)": {str(d): entry(c) for d, c in closes.items()}})
+        at = dt.datetime(2026, 10, day, 12)
+        rows.append((i, symbol, "compact", at, at, body))
+    return spark.createDataFrame(rows, LANDING)
+
+
+def test_replay_leaves_what_each_day_leaves_and_stages_each_row_once(spark, monkeypatch):
+    first = dt.date(2026, 1, 1)
+    on = lambda *days: {first + dt.timedelta(d): str(10 + d % 7) for d in days}
+    stored = [(i, "AA", d, *[Decimal(c)] * 4, 1, RUN1) for i, (d, c) in enumerate(on(*range(10, 150), *range(160, 200)).items())]
+    odd = {n: first + dt.timedelta(n) for n in range(4)}
+    responses = [
+        (1, "AA", on(198, 199)), (2, "AA", on(199, 200)), (3, "AA", on(155, 201)), (4, "AA", on(5, 202)), (5, "AA", on(202)),
+        # A return too large for its column, until the bars around it arrive.
+        (1, "BB", {odd[1]: "1"}), (2, "BB", {odd[1]: "0.0001", odd[3]: "2000000"}), (3, "BB", {odd[0]: "100", odd[2]: "1000"}), (4, "BB", {}),
+    ]
+    payloads = landed(spark, responses)
+    stores = [Store(spark, new_folder(spark, "days"), buckets=1).load(spark.createDataFrame(stored, BARS), spark.createDataFrame([], METRICS)) for _ in range(2)]
+    content = lambda store: sorted(store.metrics().select(*METRIC_COLUMNS, "calculated_at").collect())
+    staged, states, put, write = {}, [], Store.put_metrics, loads.written
+
+    def put_and_look(store, rows):
+        put(store, rows)
+        states.append(content(store))
+
+    def write_and_count(df, name, *folders, **options):
+        out = write(df, name, *folders, **options)
+        staged[name] = out.count()
+        return out
+
+    monkeypatch.setattr(Store, "put_metrics", put_and_look)
+    monkeypatch.setattr(loads, "written", write_and_count)
+    loads.replay_landing_days(stores[0], payloads, None, RUN1)
+    monkeypatch.undo()
+    expected = []
+    for day in range(1, 6):
+        loads.daily_refresh(stores[1], payloads.where(F.dayofmonth("landed_at") == day), None, RUN1)
+        expected.append(content(stores[1]))
+    assert states == expected
+    # The history, once more from its new first bar on, 46 rows after the filled gap, and the other new bars.
+    assert staged["replay-metrics"] < 2.5 * len(stored)
+
+
 @pytest.fixture
 def small_partitions(spark):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
