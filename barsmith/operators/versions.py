@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.operators.metrics import latest_metrics_sql, metric_rows
+from barsmith.operators.metrics import latest_metrics_sql, matters, metric_rows, with_reach
 from barsmith.operators.payloads import PAYLOAD_CTES
 from barsmith.schemas import BAR_VALUES, KEY, METRIC_COLUMNS
 
@@ -42,14 +42,17 @@ def metrics_as_known(landed: DataFrame, versions: DataFrame) -> DataFrame:
     """Each symbol's latest metrics as they stood at the end of every day it was fetched on: ``symbol, known_on`` and the metrics.
 
     The bars known on a day are the versions valid at its end. Each (day, symbol) is a series of its own, so
-    one set of windows computes all days. A row is left out only if one of its own values
+    one set of windows computes all days. A series holds only the bars that its latest row looks at, so its length
+    doesn't grow with the history. A row is left out only if one of its own values
     doesn't fit its column.
     """
     days = landed.select("symbol", F.to_date("fetched_at").alias("known_on")).distinct()
     days = days.groupBy("symbol").agg(F.collect_set("known_on").alias("days"))  # bounded by the calendar
-    since, until = F.to_date("valid_from"), F.to_date("valid_to")
-    known_on = F.explode(F.filter("days", lambda day: (day >= since) & (F.col("valid_to").isNull() | (day < until))))
-    known = versions.join(days, "symbol").select("symbol", known_on.alias("known_on"), "date", "close")
+    version = F.struct(F.to_date("valid_from").alias("from"), F.to_date("valid_to").alias("until"), "close")
+    bars = versions.groupBy(*KEY).agg(F.min(F.to_date("valid_from")).alias("since"), F.collect_list(version).alias("versions"))
+    closes = with_reach(bars).select(*KEY, "covered", "preceded", F.inline("versions"))
+    known_on = F.explode(F.filter("days", lambda day: (day >= F.col("from")) & (F.col("until").isNull() | (day < F.col("until"))) & matters(day)))
+    known = closes.join(days, "symbol").select("symbol", known_on.alias("known_on"), "date", "close")
     rows = metric_rows(known.select(F.struct("symbol", "known_on").alias("symbol"), "date", "close"))
     latest = rows.withColumn("latest", F.max("date").over(Window.partitionBy("symbol"))).where("date = latest AND NOT unstorable")
     return latest.select("symbol.*", *[c for c in METRIC_COLUMNS if c != "symbol"])

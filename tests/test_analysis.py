@@ -7,13 +7,17 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from barsmith.operators import versions
 from barsmith.operators.history import clean_history
+from barsmith.operators.metrics import compute_metrics, metric_rows
 from barsmith.operators.outages import vendor_outages
 from barsmith.operators.risk import market_beta, max_drawdown
 from barsmith.operators.splits import split_adjusted_metrics
 from barsmith.operators.universe import plan_fetches
 from barsmith.operators.versions import bar_versions, metrics_as_known
+from barsmith.schemas import METRIC_COLUMNS
 
 T0 = dt.datetime(2026, 10, 1, 9, 58, 0)
 BARS = "symbol string, date date, open decimal(12,4), high decimal(12,4), low decimal(12,4), close decimal(12,4), volume long"
@@ -91,6 +95,21 @@ def test_a_value_that_returns_is_a_new_version_and_days_see_only_their_past(spar
     assert known == [(11, day(0), 2, None), (12, day(0), 2, None), (13, day(0), 1, None), (14, day(1), 3, Decimal("2.000000"))]
 
 
+def test_known_metrics_need_only_the_bars_that_the_latest_row_looks_at(spark, monkeypatch):
+    at = [dt.datetime(2026, 9, 10 + i, 18) for i in range(4)]
+    # Old bars, a gap and a correction arrive later than newer bars.
+    late = [(1, 300, "7", at[0]), (2, 0, "2", at[1]), (2, 270, "5", at[1]), (3, 301, "8", at[2]), (3, 290, "4", at[2]), (4, 280, "6", at[3])]
+    landed, stored = sightings(spark, late, [(n, str(3 + n % 5), at[0]) for n in range(1, 300) if n not in range(265, 275)])
+    history, asked = bar_versions(landed, stored), []
+    monkeypatch.setattr(versions, "metric_rows", lambda bars: asked.append(bars.count()) or metric_rows(bars))
+    got = {r.known_on: r for r in metrics_as_known(landed, history).collect()}
+    assert len(got) == 4 and asked[0] <= 4 * 62
+    for moment in at:
+        known = history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+        latest = compute_metrics(known).orderBy(F.desc("date")).first()
+        assert [got[moment.date()][c] for c in METRIC_COLUMNS] == [latest[c] for c in METRIC_COLUMNS]
+
+
 def test_clean_history_takes_the_best_source_of_each_day(spark):
     noon, night = dt.datetime(2026, 9, 8, 12), dt.datetime(2026, 9, 20, 12)
     landed = spark.createDataFrame(
