@@ -193,6 +193,15 @@ def test_a_bucket_is_written_by_several_tasks(spark, small_partitions):
     assert store.bars().select("id").distinct().count() == 200_000
 
 
+def test_an_upserted_bucket_is_sorted_by_several_tasks(spark, small_partitions, monkeypatch):
+    values = [F.rand(i).cast(METRICS[c].dataType).alias(c) for i, c in enumerate(METRIC_COLUMNS[2:])]
+    store, files, replace = Store(spark, new_folder(spark, "split"), buckets=1).create(), [], Store._replace_buckets
+    monkeypatch.setattr(Store, "_replace_buckets", lambda store, rows: files.extend(rows_per_file(rows)) or replace(store, rows))
+    assert store.upsert_metrics(many_keys(spark).select("*", *values), [0], RUN1).rows_written == 200_000
+    assert sum(files) == 200_000 and max(files) < 100_000
+    assert store.metrics().select("id").distinct().count() == 200_000
+
+
 def test_conform_rounds_and_gives_reasons(spark):
     # Made-up rows from some other source, with text prices and odd values.
     good = ("abc", "2024-01-02", "1.00005", "2", "1", "1.5", "100")
