@@ -37,16 +37,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def written(df: DataFrame, name: str, *folders: str, path: str | None = None) -> DataFrame:
+def written(df: DataFrame, name: str, *folders: str, path: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """``df`` written once as a table of its own under the checkpoint folder, and read back.
 
     With ``folders``, each value of these columns gets a folder, so a filter on them reads only that.
     ``path`` is a :func:`new_folder` to write to, for callers that remove it when done.
+    ``rows_per_file``, if given, is the most rows a file gets. A task then reads few rows even if they compress well.
 
     Several steps then share one computation, and a lost executor repeats none of it.
     """
     path = path or new_folder(df.sparkSession, name)
-    df.write.partitionBy(*folders).parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -202,6 +202,14 @@ def test_an_upserted_bucket_is_sorted_by_several_tasks(spark, small_partitions,
     assert store.metrics().select("id").distinct().count() == 200_000
 
 
+def test_verdicts_are_written_in_small_files(spark):
+    # Made-up empty responses, more for each task than one file may hold.
+    now = F.lit(RUN1).alias("fetched_at"), F.lit(RUN1).alias("landed_at")
+    rows = spark.range(0, 12_000, 1, 8).select(F.col("id").alias("fetch_id"), F.lit("ABC").alias("symbol"), F.lit("compact").alias("outputsize"), *now, F.lit("{}").alias("body"))
+    files = rows_per_file(loads.landed_verdicts(rows.repartition(4)))
+    assert sum(files) == 12_000 and max(files) <= loads.RESPONSES_PER_FILE
+
+
 def test_conform_rounds_and_gives_reasons(spark):
     # Made-up rows from some other source, with text prices and odd values.
     good = ("abc", "2024-01-02", "1.00005", "2", "1", "1.5", "100")
