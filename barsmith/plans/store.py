@@ -209,10 +209,13 @@ class Store:
     def _cluster(self, df: DataFrame) -> DataFrame:
         """Rows of a bucket together and sorted by key, so each folder gets few files.
 
+        The bucket leads the order, as a write into bucket folders needs it. Otherwise the write
+        would sort again, and hold a task's rows twice.
+
         A load can bring a bucket far more rows than the store was sized for. Rebalancing then
         splits it over several write tasks, so none has to sort more than one advisory partition size.
         """
-        return df.hint("rebalance", BUCKET).sortWithinPartitions(*KEY)
+        return df.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *KEY)
 
     def _first_free_id(self, layer: str, reader: DataFrame) -> int:
         """The next unused id of ``layer``: one scan, then this writer's own counter."""

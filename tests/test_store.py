@@ -202,6 +202,13 @@ def test_an_upserted_bucket_is_sorted_by_several_tasks(spark, small_partitions,
     assert store.metrics().select("id").distinct().count() == 200_000
 
 
+def test_a_write_into_buckets_needs_no_second_sort(spark, capsys):
+    store = Store(spark, new_folder(spark, "sorted-once"), buckets=4)
+    numbered = store._partitioned(many_keys(spark)).withColumn("id", F.monotonically_increasing_id())
+    numbered.sortWithinPartitions("bucket").explain()  # the order in which a write into folders takes its rows
+    assert capsys.readouterr().out.count("Sort [") == 1
+
+
 def test_verdicts_are_written_in_small_files(spark):
     # Made-up empty responses, more for each task than one file may hold.
     now = F.lit(RUN1).alias("fetched_at"), F.lit(RUN1).alias("landed_at")
